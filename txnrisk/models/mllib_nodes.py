@@ -1,0 +1,59 @@
+"""Turning MLlib's regression forests into rows of the ``model_nodes`` table."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import SparkSession
+
+from txnrisk.session import side_by_side
+from txnrisk.sources.workspace import scratch_folder
+
+
+def _saved_nodes(spark: SparkSession, forests: Sequence[RandomForestRegressionModel]) -> pd.DataFrame:
+    """MLlib shows covers and gains only in a saved model, whose nodes are numbered depth first from 0."""
+    folder, stages = scratch_folder(spark), range(len(forests))
+    side_by_side(spark, lambda stage: forests[stage].save(f"{folder}/{stage}"), stages)
+    nodes = spark.read.parquet(*(f"{folder}/{stage}/data" for stage in stages)).selectExpr(
+        "int(split_part(_metadata.file_path, '/', -3)) AS stage",
+        "treeID AS tree",
+        "nodeData.id AS id",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+        "nodeData.split.featureIndex AS feature",
+        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        "nodeData.prediction AS prediction",
+        "nodeData.impurityStats[0] AS cover",
+        "nodeData.gain AS gain",
+    )
+    return nodes.toArrow().to_pandas().sort_values(["stage", "tree", "id"], ignore_index=True)
+
+
+def node_table(
+    spark: SparkSession, forests: Sequence[RandomForestRegressionModel], feature_names: Sequence[str], scale: float
+) -> pa.Table:
+    """The nodes of all trees in order, with leaf values multiplied by ``scale``."""
+    nodes = _saved_nodes(spark, forests)
+    node_id, is_leaf = nodes.index.to_numpy(), (nodes["left"] < 0).to_numpy()
+    left_id, right_id = (np.where(is_leaf, node_id, node_id - nodes["id"] + nodes[side]) for side in ("left", "right"))
+    depth = np.zeros(len(nodes), np.int32)
+    for parent in node_id[~is_leaf]:
+        depth[[left_id[parent], right_id[parent]]] = depth[parent] + 1
+    return pa.table(
+        {
+            "node_id": node_id,
+            "tree_no": (np.cumsum(depth == 0) - 1).astype(np.int32),
+            "node_depth": depth,
+            "is_leaf": is_leaf,
+            "feature_name": np.where(is_leaf, "", np.array(feature_names)[nodes["feature"]]),
+            # MLlib goes left at or below its threshold; stored models go left strictly below theirs.
+            "threshold": np.where(is_leaf, 0.0, np.nextafter(nodes["threshold"], np.inf)),
+            "left_id": left_id,
+            "right_id": right_id,
+            "leaf_value": np.where(is_leaf, scale * nodes["prediction"], 0.0),
+            "cover": nodes["cover"],
+            "gain": np.where(is_leaf, 0.0, nodes["gain"] * nodes["cover"]),
+        }
+    )
