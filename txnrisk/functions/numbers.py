@@ -34,8 +34,13 @@ def parse_plain_number(text: Column, data_type: str) -> Column:
 
 
 def plain_decimal_text(value: Column) -> Column:
-    """A double written without an exponent and with at least one decimal; null if it is missing."""
-    return F.call_function("format_number", finite(value.cast("double")), F.lit(_ALL_DECIMALS))
+    """A double written without an exponent and with at least one decimal; null if it is missing.
+
+    A cast is much faster than a format, but switches to an exponent outside 0.001 to 10,000,000.
+    """
+    number = finite(value.cast("double"))
+    spelled_out = F.call_function("format_number", number, F.lit(_ALL_DECIMALS))
+    return F.when((F.abs(number) >= 1e-3) & (F.abs(number) < 1e7), number.cast("string")).otherwise(spelled_out)
 
 
 def seeded_hash(seed: int, purpose: str, *columns: Column | str) -> Column:

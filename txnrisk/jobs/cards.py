@@ -1,30 +1,34 @@
 """Loading the wide card data, and writing its prepared table and its graph features."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import quoted
-from txnrisk.models.card_features import KEY, CardPreparation, available_features, join_identity
+from txnrisk.models.card_features import KEY, CardPreparation, available_features
 from txnrisk.operators.graph import GRAPH_FEATURES, CardGraph, summary
 from txnrisk.operators.profiling import narrow, plan_narrowing
+from txnrisk.operators.wide import WideTable
 from txnrisk.sources import storage
 from txnrisk.sources.files import read_dataset, write_report
 from txnrisk.sources.workspace import store
 
 
-def read_card_files(spark: SparkSession, transactions: str, identity: str) -> tuple[DataFrame, DataFrame | None]:
+def read_card_files(spark: SparkSession, transactions: str, identity: str) -> WideTable:
     """Read both paths, as Parquet or CSV. The transactions must exist; the identity data need not."""
-    return read_dataset(spark, transactions), read_dataset(spark, identity) if storage.exists(spark, identity) else None
+    main = read_dataset(spark, transactions)
+    return WideTable(main, read_dataset(spark, identity) if storage.exists(spark, identity) else None, KEY)
 
 
-def with_completeness(transactions: DataFrame, identity: DataFrame | None) -> DataFrame:
-    """The wide table, with whether each row ``has_identity`` and its number of ``filled_cells``."""
-    if identity is None:
-        wide = transactions.withColumn("has_identity", F.lit(False))
+def with_completeness(wide: WideTable) -> DataFrame:
+    """The joined table, with whether each row ``has_identity`` and its number of ``filled_cells``."""
+    if wide.extra is None:
+        rows = wide.main.withColumn("has_identity", F.lit(False))
     else:
-        wide = join_identity(transactions, identity.withColumn("has_identity", F.lit(True)))
-    filled = ", ".join(f"{quoted(name)} IS NOT NULL" for name in wide.columns if name != "has_identity")
-    return wide.withColumns(
+        rows = replace(wide, extra=wide.extra.withColumn("has_identity", F.lit(True))).joined()
+    filled = ", ".join(f"{quoted(name)} IS NOT NULL" for name in wide.columns())
+    return rows.withColumns(
         {
             "has_identity": F.coalesce("has_identity", F.lit(False)),
             "filled_cells": F.size(F.array_remove(F.expr(f"array({filled})"), False)),
@@ -32,27 +36,27 @@ def with_completeness(transactions: DataFrame, identity: DataFrame | None) -> Da
     )
 
 
-def prepare_dataset(wide: DataFrame, folder: str) -> DataFrame:
+def prepare_dataset(wide: WideTable, folder: str) -> DataFrame:
     """Write the cleaned, encoded and narrowed table, its feature list and all that was learnt.
 
     Types are narrowed last, so that every feature is derived from the values at full precision. Returns
     the written table, with key and label in types that do not depend on the data.
     """
-    spark, preparation = wide.sparkSession, CardPreparation.fit(wide)
-    prepared = store(narrow(preparation.transform(wide), plan_narrowing(wide)), f"{folder}/table")
+    spark, preparation = wide.main.sparkSession, CardPreparation.fit(wide)
+    prepared = store(narrow(preparation.transform(wide).joined(), plan_narrowing(wide)), f"{folder}/table")
     preparation.save(spark, f"{folder}/preparation")
     write_report(spark, f"{folder}/features.json", {"features": available_features(prepared)})
     return prepared.withColumns({KEY: F.col(KEY).cast("bigint"), "is_fraud": F.col("is_fraud").cast("int")})
 
 
-def write_graph_features(wide: DataFrame, folder: str) -> DataFrame:
+def write_graph_features(transactions: DataFrame, folder: str) -> DataFrame:
     """Write and return every transaction's graph features, with a report on the graph and on each feature."""
-    graph = CardGraph.fit(wide)
-    features = store(graph.with_features(wide).select(KEY, *GRAPH_FEATURES), f"{folder}/features")
+    graph = CardGraph.fit(transactions)
+    features = store(graph.with_features(transactions).select(KEY, *GRAPH_FEATURES), f"{folder}/features")
     figures = (F.struct(F.avg(name).alias("mean"), F.max(name).alias("max")).alias(name) for name in GRAPH_FEATURES)
     report = {
         "graph": summary(graph.links).first().asDict(),
         "features": features.agg(*figures).first().asDict(recursive=True),
     }
-    write_report(wide.sparkSession, f"{folder}/report.json", report)
+    write_report(transactions.sparkSession, f"{folder}/report.json", report)
     return features

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.features import card_address_id, device_brand, feature_vector, relative_time_features
-from txnrisk.operators.encoding import FrequencyEncoder, LabelEncoder
+from txnrisk.operators.encoding import Encoder
 from txnrisk.operators.profiling import screen_columns
+from txnrisk.operators.wide import WideTable
 from txnrisk.sources.files import read_report, write_report
 
 KEY = "transaction_id"
@@ -41,22 +42,17 @@ CARD_FEATURES = (
     *_numbered("v", 258, 279, 280, 282, 283, 285, (287, 289), 294, (306, 318), 320, 321),
 )
 
-_SOURCE_COLUMNS = {KEY, "is_fraud", "transaction_dt", "device_info", *CARD_COLUMNS, *CATEGORY_COLUMNS, *CARD_FEATURES}
+_DERIVED_FROM = ("transaction_amt", "transaction_dt", "addr1", "device_info", *CARD_COLUMNS, *CATEGORY_COLUMNS)
 
 
-def join_identity(transactions: DataFrame, identity: DataFrame | None) -> DataFrame:
-    """The wide table: every transaction with its identity columns, if there are any."""
-    return transactions if identity is None else transactions.join(identity, KEY, "left")
+def feature_sources(wide: WideTable) -> WideTable:
+    """Only the label and the columns that the model's features come from."""
+    return wide.only({"is_fraud", *_DERIVED_FROM, *CARD_FEATURES})
 
 
-def feature_sources(wide: DataFrame) -> DataFrame:
-    """Only the columns that the model's features come from."""
-    return wide.selectExpr(*(name for name in wide.columns if name in _SOURCE_COLUMNS))
-
-
-def with_row_features(wide: DataFrame) -> DataFrame:
+def with_row_features(rows: DataFrame) -> DataFrame:
     """Add the features that need nothing but their own row."""
-    present = set(wide.columns)
+    present = set(rows.columns)
     derived: dict[str, Column] = {}
     if "transaction_amt" in present:
         derived["log_amount"] = F.log1p("transaction_amt").cast("float")
@@ -66,12 +62,14 @@ def with_row_features(wide: DataFrame) -> DataFrame:
         derived |= relative_time_features(F.col("transaction_dt"))
     if "device_info" in present:
         derived["device_brand"] = device_brand(F.col("device_info"))
-    return wide.withColumns(derived)
+    return rows.withColumns(derived)
 
 
-def fit_categories(wide: DataFrame) -> LabelEncoder:
-    """Learn sorted vocabularies of the categorical columns."""
-    return LabelEncoder.fit(wide, {name: UNKNOWN_CATEGORY for name in CATEGORY_COLUMNS if name in wide.columns})
+def fit_encoder(rows: DataFrame) -> Encoder:
+    """Learn the frequencies of the identifiers and the sorted vocabularies of the categories."""
+    present = set(rows.columns)
+    counted = [name for name in (*CARD_COLUMNS, "uid", "device_brand") if name in present]
+    return Encoder.fit(rows, counted, {name: UNKNOWN_CATEGORY for name in CATEGORY_COLUMNS if name in present})
 
 
 @dataclass(frozen=True)
@@ -80,36 +78,31 @@ class CardPreparation:
 
     sparse: Sequence[str]
     leaking: Sequence[str]
-    frequencies: FrequencyEncoder
-    categories: LabelEncoder
+    encoder: Encoder
 
     @classmethod
-    def fit(cls, wide: DataFrame) -> Self:
-        """Find the columns to drop, and fit the encoders on the others."""
+    def fit(cls, wide: WideTable) -> Self:
+        """Find the columns to drop, and fit the encoder on the others."""
         verdicts = screen_columns(wide).where(~F.col("column_name").isin(KEY, "is_fraud")).collect()
         sparse = sorted(row["column_name"] for row in verdicts if row["sparse"])
         leaking = sorted(row["column_name"] for row in verdicts if row["leaking"] and not row["sparse"])
-        kept = with_row_features(wide.drop(*sparse, *leaking))
-        counted = [name for name in (*CARD_COLUMNS, "uid", "device_brand") if name in kept.columns]
-        return cls(sparse, leaking, FrequencyEncoder.fit(kept, counted), fit_categories(kept))
+        sources = wide.only(_DERIVED_FROM).without([*sparse, *leaking]).joined()
+        return cls(sparse, leaking, fit_encoder(with_row_features(sources)))
 
-    def transform(self, wide: DataFrame) -> DataFrame:
+    def transform(self, wide: WideTable) -> WideTable:
         """The surviving columns and all derived ones."""
-        kept = with_row_features(wide.drop(*self.sparse, *self.leaking))
-        return self.categories.transform(self.frequencies.transform(kept))
+        kept = wide.without([*self.sparse, *self.leaking])
+        return kept.derive(_DERIVED_FROM, lambda rows: self.encoder.transform(with_row_features(rows)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the dropped columns and both encoders to a new folder."""
+        """Write the dropped columns and the encoder to a new folder."""
         write_report(spark, f"{path}/dropped_columns.json", {"sparse": self.sparse, "leaking": self.leaking})
-        self.frequencies.save(f"{path}/frequencies")
-        self.categories.save(f"{path}/categories")
+        self.encoder.save(f"{path}/encoder")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a saved preparation."""
-        dropped = read_report(spark, f"{path}/dropped_columns.json")
-        encoders = FrequencyEncoder.load(spark, f"{path}/frequencies"), LabelEncoder.load(spark, f"{path}/categories")
-        return cls(dropped["sparse"], dropped["leaking"], *encoders)
+        return cls(**read_report(spark, f"{path}/dropped_columns.json"), encoder=Encoder.load(spark, f"{path}/encoder"))
 
 
 def available_features(prepared: DataFrame) -> list[str]:

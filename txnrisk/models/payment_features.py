@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.clock import parse_request_clock, utc_clock
 from txnrisk.functions.features import amount_features, calendar_features, quoted, vocabulary_code
 from txnrisk.functions.numbers import finite
-from txnrisk.operators.encoding import LabelEncoder
+from txnrisk.operators.encoding import Encoder
 from txnrisk.operators.sampling import fraud_label
 from txnrisk.operators.velocity import point_in_time_signals
 
@@ -59,7 +59,7 @@ def training_features(payments: DataFrame, vocabulary: Sequence[str]) -> DataFra
     return _with_features(signals, utc_clock("event_ts"), {"is_fraud": fraud_label(), **_word_codes(vocabulary)})
 
 
-def exported_features(exported: DataFrame, encoder: LabelEncoder) -> DataFrame:
+def exported_features(exported: DataFrame, encoder: Encoder) -> DataFrame:
     """The label and features of exported training rows, which lack both ratios and the hourly count."""
     return _with_features(encoder.transform(exported), utc_clock("event_ts"), {"is_fraud": fraud_label()})
 

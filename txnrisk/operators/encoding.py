@@ -1,6 +1,6 @@
-"""Encoders that learn a code for each value of a column, and apply it to the same or to later data.
+"""Learning a code for each value of a column, and applying it to the same or to later data.
 
-What is learnt stays a table with a row per column and value, because a column such as a card number
+What is learnt stays a table with a row per feature and value, because a column such as a card number
 can have more values than any one machine holds.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
+from txnrisk.functions.features import quoted
 from txnrisk.functions.numbers import finite
 from txnrisk.operators.joins import Lookup, row_bytes
 from txnrisk.operators.running import with_rank
@@ -26,105 +27,68 @@ def _as_text(rows: DataFrame, name: str) -> Column:
     return F.col(name).cast("string")
 
 
-def _count_values(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """The row count of each non-null value of several columns, in one pass."""
-    cells = [F.struct(F.lit(name), value) for name, value in values.items()]
-    unpivoted = rows.select(F.inline(F.array(*cells).cast("array<struct<column_name: string, value: string>>")))
-    return materialize(unpivoted.where(F.col("value").isNotNull()).groupBy("column_name", "value").count())
-
-
 @dataclass(frozen=True)
-class _ColumnCodes:
-    """One column's part of a table of codes, with its number of values and the sum of its codes."""
-
-    lookup: Lookup
-    values: int
-    total: int
-
-    def attach(self, rows: DataFrame, value: Column, spread_by: str) -> DataFrame:
-        """Add ``_code``, which is null for a value that was not learnt."""
-        return self.lookup.attach(rows.withColumn("_value", value), spread_by).drop("_value")
-
-
-def _split_by_column(codes: DataFrame, code: str, names: Sequence[str]) -> dict[str, _ColumnCodes]:
-    measured = codes.groupBy("column_name").agg(F.sum(row_bytes(codes)), F.count("*"), F.sum(code))
-    sizes = {name: figures for name, *figures in measured.collect()}
-
-    def part(name: str) -> _ColumnCodes:
-        size_bytes, values, total = sizes.get(name, (0, 0, 0))
-        table = codes.where(F.col("column_name") == name).selectExpr("value AS _value", f"{code} AS _code")
-        return _ColumnCodes(Lookup(table, ["_value"], size_bytes), values, total)
+class Encoder:
+    """Codes columns in two ways, both learnt in one pass.
 
-    return {name: part(name) for name in names}
-
-
-@dataclass(frozen=True)
-class FrequencyEncoder:
-    """Codes a value by its share of the rows in which its column is filled."""
-
-    counts: DataFrame
-    columns: Sequence[str]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
-        """Count the values of the columns."""
-        return cls(_count_values(rows, {name: _as_text(rows, name) for name in columns}), columns)
-
-    def transform(self, rows: DataFrame, spread_by: str = "transaction_id") -> DataFrame:
-        """Add ``<column>_freq``, which is null for missing and unseen values."""
-        encoded = rows
-        for name, codes in _split_by_column(self.counts, "count", self.columns).items():
-            share = F.try_divide("_code", F.lit(codes.total)).cast("float")
-            encoded = codes.attach(encoded, _as_text(rows, name), spread_by)
-            encoded = encoded.withColumn(f"{name}_freq", share).drop("_code")
-        return encoded
-
-    def save(self, path: str) -> None:
-        """Write what was learnt to a new folder."""
-        self.counts.write.parquet(f"{path}/counts")
-        write_report(self.counts.sparkSession, f"{path}/encoder.json", {"columns": list(self.columns)})
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read a saved encoder."""
-        return cls(spark.read.parquet(f"{path}/counts"), read_report(spark, f"{path}/encoder.json")["columns"])
-
-
-@dataclass(frozen=True)
-class LabelEncoder:
-    """Codes a value by its position, from 0, among its column's values in code point order.
+    A ``by_frequency`` column gives ``<column>_freq``: the value's share of the rows in which the column is
+    filled, and null for a missing or unseen value.
 
-    ``fallbacks`` names each column and the word that stands in for its null and unseen values. A fallback
-    that never occurred while fitting takes the first unused code.
+    A ``by_position`` column gives ``<column>_enc``: the value's position, from 0, among the column's values
+    in code point order. The mapping names the word that stands in for null and unseen values; if that word
+    never occurred while fitting, it takes the first unused code.
     """
 
-    vocabulary: DataFrame
-    fallbacks: Mapping[str, str]
+    codes: DataFrame
+    by_frequency: Sequence[str]
+    by_position: Mapping[str, str]
 
     @classmethod
-    def fit(cls, rows: DataFrame, fallbacks: Mapping[str, str]) -> Self:
-        """Sort the values of the columns."""
-        values = {name: F.coalesce(_as_text(rows, name), F.lit(word)) for name, word in fallbacks.items()}
-        ranked = with_rank(_count_values(rows, values), ["column_name"], ["value"], "rank")
-        return cls(materialize(ranked.selectExpr("column_name", "value", "int(rank - 1) AS code")), fallbacks)
+    def fit(
+        cls, rows: DataFrame, by_frequency: Sequence[str] = (), by_position: Mapping[str, str] | None = None
+    ) -> Self:
+        """Count the values of all columns, and sort those of the ``by_position`` ones."""
+        fallbacks = dict(by_position or {})
+        cells = [F.struct(F.lit(f"{name}_freq"), _as_text(rows, name), F.lit(False)) for name in by_frequency]
+        for name, word in fallbacks.items():
+            value = F.coalesce(_as_text(rows, name), F.lit(word))
+            cells.append(F.struct(F.lit(f"{name}_enc"), value, value == word))
+        layout = "array<struct<feature: string, value: string, is_fallback: boolean>>"
+        filled = rows.select(F.inline(F.array(*cells).cast(layout))).where(F.col("value").isNotNull())
+        codes = materialize(filled.groupBy("feature", "value", "is_fallback").agg(F.count("*").alias("code")))
+        if fallbacks:
+            is_sorted = F.col("feature").endswith("_enc")
+            ranked = with_rank(codes.where(is_sorted), ["feature"], ["value"], "code")
+            codes = materialize(codes.where(~is_sorted).unionByName(ranked.withColumn("code", F.col("code") - 1)))
+        return cls(codes, list(by_frequency), fallbacks)
 
     def transform(self, rows: DataFrame, spread_by: str = "transaction_id") -> DataFrame:
-        """Add ``<column>_enc``, which is never null."""
-        stand_ins = self.vocabulary.where(F.col("value").isin(list(self.fallbacks.values()))).collect()
-        learnt = {name: code for name, word, code in stand_ins if word == self.fallbacks[name]}
-        encoded = rows
-        for name, codes in _split_by_column(self.vocabulary, "code", list(self.fallbacks)).items():
-            code = F.coalesce("_code", F.lit(learnt.get(name, codes.values)))
-            encoded = codes.attach(encoded, _as_text(rows, name), spread_by)
-            encoded = encoded.withColumn(f"{name}_enc", code).drop("_code")
-        return encoded
+        """Add the coded columns, with one lookup for each."""
+        fallback_code = F.coalesce(F.max(F.when(F.col("is_fallback"), F.col("code"))), F.count("*"))
+        measured = self.codes.groupBy("feature").agg(F.sum(row_bytes(self.codes)), F.sum("code"), fallback_code)
+        figures = {feature: rest for feature, *rest in measured.collect()}
+        sources = {f"{name}_freq": name for name in self.by_frequency}
+        sources |= {f"{name}_enc": name for name in self.by_position}
+
+        joined = rows.withColumns({f"_{feature}": _as_text(rows, name) for feature, name in sources.items()})
+        results = []
+        for feature in sources:
+            size_bytes, filled_rows, fallback = figures.get(feature, (0, 0, 0))
+            table = self.codes.where(F.col("feature") == feature).select("value", "code").toDF(f"_{feature}", feature)
+            joined = Lookup(table, [f"_{feature}"], size_bytes).attach(joined, spread_by)
+            if feature.endswith("_freq"):
+                results.append(F.try_divide(feature, F.lit(filled_rows)).cast("float").alias(feature))
+            else:
+                results.append(F.coalesce(feature, F.lit(fallback)).cast("int").alias(feature))
+        return joined.select(*map(quoted, rows.columns), *results)
 
     def save(self, path: str) -> None:
         """Write what was learnt to a new folder."""
-        self.vocabulary.write.parquet(f"{path}/vocabulary")
-        write_report(self.vocabulary.sparkSession, f"{path}/encoder.json", {"fallbacks": dict(self.fallbacks)})
+        self.codes.write.parquet(f"{path}/codes")
+        columns = {"by_frequency": self.by_frequency, "by_position": self.by_position}
+        write_report(self.codes.sparkSession, f"{path}/columns.json", columns)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a saved encoder."""
-        return cls(spark.read.parquet(f"{path}/vocabulary"), read_report(spark, f"{path}/encoder.json")["fallbacks"])
+        return cls(spark.read.parquet(f"{path}/codes"), **read_report(spark, f"{path}/columns.json"))

@@ -18,8 +18,8 @@ SAMPLE_SIZE = 10_000
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    columns = (KEY, "is_fraud", "transaction_dt", "transaction_amt", graph.CARD, graph.DEVICE)
-    return wide_table(spark, data_dir).select(*columns)
+    columns = ("is_fraud", "transaction_dt", "transaction_amt", graph.CARD, graph.DEVICE)
+    return wide_table(spark, data_dir).only(columns).joined()
 
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.jobs.cards import read_card_files
-from txnrisk.models.card_features import join_identity
 from txnrisk.models.payment_features import training_features
 from txnrisk.models.responses import request_inputs
 from txnrisk.models.trees import ModelCard, TreeModel
 from txnrisk.operators.feature_store import serving_snapshot
 from txnrisk.operators.timeline import newest_time
+from txnrisk.operators.wide import WideTable
 from txnrisk.sources.tables import read_table, spread, table_path
 
 PRODUCTION_MODEL = "baseline"
@@ -27,10 +27,10 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "txn_messages"))
 
 
-def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_table(spark: SparkSession, data_dir: str) -> WideTable:
     """The card transactions with their identity columns, if the folder has any."""
     paths = (table_path(data_dir, name) for name in ("card_txns", "card_identity"))
-    return join_identity(*read_card_files(spark, *paths))
+    return read_card_files(spark, *paths)
 
 
 def production_card(spark: SparkSession, data_dir: str) -> ModelCard:

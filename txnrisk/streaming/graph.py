@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions.clock import MINUTE
-from txnrisk.models.card_features import KEY, join_identity
+from txnrisk.models.card_features import KEY
 from txnrisk.operators import graph
 from txnrisk.operators.joins import Lookup
 from txnrisk.sources.batch_tables import KeyedTable
@@ -48,5 +48,5 @@ def start_graph(
         devices.upsert(graph.device_stats(touched.prune(edges.read())).withColumns(graph.ring_flags()))
 
     cards = transactions.select(KEY, graph.CARD, "transaction_amt", "is_fraud")
-    links = graph.edges(join_identity(cards, identity.select(KEY, graph.DEVICE)))
+    links = graph.edges(cards.join(identity.select(KEY, graph.DEVICE), KEY))
     return start(links, update, checkpoint, GRAPH_TRIGGER if live else None)
