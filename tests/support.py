@@ -84,7 +84,7 @@ def session_conf(spark, settings):
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:
