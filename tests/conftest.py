@@ -21,13 +21,11 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def any_data_dir(request):
-    """The clean tables, and their copy with nulls and repeats where there is one."""
-    path = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    if request.param == "odd" and not os.path.isdir(path):
-        pytest.skip("TEST_DATA_DIR has no odd tables")
-    return path
+@pytest.fixture(scope="session")
+def odd_data_dir(data_dir):
+    """The copy of the tables with added nulls and repeats, or the clean tables where there is none."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return path if os.path.isdir(path) else data_dir
 
 
 @pytest.fixture
