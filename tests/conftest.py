@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tests.support import session_conf
-from txnrisk.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
+from txnrisk.session import MAX_BROADCAST_BYTES, MAX_REMAINDER_EDGES, MIN_BUSY_KEY_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +31,7 @@ def odd_data_dir(data_dir):
 @pytest.fixture
 def as_if_large(spark):
     """Limits so low that a few dozen rows take the paths meant for very large data."""
-    with session_conf(spark, {MIN_SLICE_ROWS: "8", MAX_BROADCAST_BYTES: "0"}):
+    with session_conf(spark, {MIN_BUSY_KEY_ROWS: "8", MAX_BROADCAST_BYTES: "0", MAX_REMAINDER_EDGES: "8"}):
         yield
 
 

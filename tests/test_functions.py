@@ -46,7 +46,8 @@ def test_wire_times_need_a_zone_without_a_colon(evaluate):
 
 def test_wire_times_survive_a_round_trip_through_daylight_saving(evaluate):
     instants = [at("2026-03-08 02:30"), at("2026-11-01 04:00:00.000010"), at("1969-12-31 23:59:59.999999")]
-    assert evaluate(lambda value: clock.parse_wire_time(clock.format_wire_time(value)), "timestamp", instants) == instants
+    texts = evaluate(clock.format_wire_time, "timestamp", instants)
+    assert evaluate(clock.parse_wire_time, "string", texts) == instants
 
 
 def test_request_times_keep_the_clock_as_written(evaluate):
@@ -93,18 +94,21 @@ def test_plain_numbers_round_half_away_from_zero(evaluate):
 
 
 def test_card_address_ids_have_no_exponent(evaluate):
-    expected = {100.0: "7_100.0", 1.25e7: "7_12500000.0", 2.5e-5: "7_0.000025", 0.0: "7_0.0", NAN: "7_nan", None: "7_nan"}
+    expected = {100.0: "7_100.0", 1.25e7: "7_12500000.0", 2.5e-5: "7_0.000025", 0.0: "7_0.0"}
+    expected |= dict.fromkeys([NAN, None], "7_nan")
     assert evaluate(lambda value: features.card_address_id(F.lit(7), value), "double", expected) == [*expected.values()]
 
 
 def test_the_later_listed_brand_wins_even_inside_a_word(evaluate):
-    expected = {"LG by Samsung": "lg", "Bulgaria": "lg", "IPHONE": "iphone", "Sóny": "other", "": "other", None: "other"}
+    expected = {"LG by Samsung": "lg", "Bulgaria": "lg", "IPHONE": "iphone"}
+    expected |= dict.fromkeys(["Sóny", "", None], "other")
     assert evaluate(features.device_brand, "string", expected) == list(expected.values())
 
 
 def test_unlisted_words_take_the_fallback_code(evaluate):
     words = ["AE", "in", "IN", "IN ", None]
-    assert evaluate(lambda word: features.vocabulary_code(word, ["AE", "IN", "XX"], "XX"), "string", words) == [0, 2, 1, 2, 2]
+    codes = evaluate(lambda word: features.vocabulary_code(word, ["AE", "IN", "XX"], "XX"), "string", words)
+    assert codes == [0, 2, 1, 2, 2]
 
 
 def test_feature_vectors_have_no_gaps(evaluate):

@@ -64,6 +64,7 @@ def test_only_sampled_rows_get_the_features_of_the_whole_graph(spark, data_dir):
         rows = records(graph_features_sampled(spark, data_dir, size))
         sampled = [row for row in rows if row["sampled"]]
         assert (len(rows), len(sampled)) == (len(whole), min(size, len(whole)))
-        assert sum(row["is_fraud"] for row in sampled) == len(sampled) * sum(row["is_fraud"] for row in rows) // len(rows)
+        frauds = sum(row["is_fraud"] for row in rows)
+        assert sum(row["is_fraud"] for row in sampled) == len(sampled) * frauds // len(rows)
         for row in rows:
             assert all(row[name] == whole[row["transaction_id"]][name] * row["sampled"] for name in GRAPH_FEATURES)

@@ -55,7 +55,8 @@ def test_delivered_lines_are_judged_and_loaded_once(spark, tmp_path, stored):
 
     loading.load_lines(delivery, stored, rejected)
     assert records(stored.read(), "transaction_id", "event_ts") == loaded
-    assert records(rejected.read(), "line_id") == records(delivery.distinct().where("line_id = 6 OR line_id > 7"), "line_id")
+    faulty = delivery.distinct().where("line_id = 6 OR line_id > 7")
+    assert records(rejected.read(), "line_id") == records(faulty, "line_id")
 
 
 def test_the_first_fitting_event_of_a_new_key_is_stored(spark, stored):
@@ -129,12 +130,14 @@ def test_the_command_line_runs_queries_and_batch_jobs(spark, small_data_dir, tmp
     assert feature_tables.hourly_stats_table(spark, str(tmp_path / "rollup")).read().count() > 0
 
 
-def test_the_command_line_streams_a_backlog(spark, tmp_path):
+def test_the_command_line_streams_a_backlog_and_compacts_its_table(spark, tmp_path, capsys):
     topic, target, checkpoint = (str(tmp_path / name) for name in ("topic", "table", "checkpoint"))
     for time in ("2026-01-10T12:00:00Z", "1969-01-10T12:00:00Z"):
         FolderTopic(topic).publish(messages(spark, [event(timestamp=time)]))
     paths = ["--folder", topic, "--table", target, "--checkpoint", checkpoint]
     cli.main(["stream-velocity", *paths, "--backlog", "--batch-limit", "1"])
+    cli.main(["compact", "--kind", "velocity", "--table", target])
+    assert len(capsys.readouterr().out.splitlines()) == 1
     assert velocity_table(spark, target).read().count() == 20
 
 

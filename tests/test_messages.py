@@ -62,7 +62,8 @@ def test_a_mistyped_number_spoils_only_its_own_field(spark, name, values):
 def test_valid_events_keep_odd_but_legal_values(spark):
     odd = event(user_id=" Zoë ", merchant_id=17, merchant_cat="", amount=-3, timestamp="2026-01-10T17:30:00+0530")
     values = [b" \n" + odd + b"\n", event(timestamp="2026-01-10T12:00:00"), event(country=None)]
-    found = tuples(valid_events(messages(spark, values)), "user_id", "merchant_id", "merchant_cat", "amount", "event_ts")
+    events = valid_events(messages(spark, values))
+    found = tuples(events, "user_id", "merchant_id", "merchant_cat", "amount", "event_ts")
     assert found == [(" Zoë ", "17", "", -3.0, at("12:00"))]
 
 

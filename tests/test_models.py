@@ -78,7 +78,8 @@ def test_attributions_are_shapley_values(tiny_model, vectors):
         values = dict(zip(tiny_model.card.feature_names, row["features"], strict=True))
         assert row["values"] == pytest.approx(brute_force_shapley(tiny_model, values))
     means = np.abs([row["values"] for row in found]).mean(axis=0)
-    assert tuples(attribution.global_importance(vectors, tiny_model), "importance_rank", "feature", "mean_abs_shap") == [
+    importance = attribution.global_importance(vectors, tiny_model)
+    assert tuples(importance, "importance_rank", "feature", "mean_abs_shap") == [
         (1, "a", pytest.approx(means[1])),
         (2, "b", pytest.approx(means[2])),
         (3, "unused", 0),
@@ -116,7 +117,8 @@ def test_explanations_name_the_three_largest_attributions(spark, data_dir, reque
     for row in explained:
         values, verdict = request_attributions[row["request_id"]], verdicts[row["request_id"]]
         ranking = sorted(card.feature_names, key={name: -abs(value) for name, value in values.items()}.get)
-        assert (row["feature"], row["shap_value"]) == (ranking[row["factor_rank"] - 1], round(values[row["feature"]], 4))
+        assert row["feature"] == ranking[row["factor_rank"] - 1]
+        assert row["shap_value"] == round(values[row["feature"]], 4)
         assert row["direction"].startswith("increases") == (values[row["feature"]] > 0)
         assert (row["summary"], row["model_version"]) == (f"Score driven primarily by {ranking[0]}", card.version)
         assert (row["fraud_probability"], row["risk_level"]) == (verdict["fraud_probability"], verdict["risk_level"])

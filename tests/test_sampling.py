@@ -12,7 +12,8 @@ from txnrisk.sources.tables import local_table, read_table
 
 
 def points(spark, vectors):
-    return local_table(spark, list(enumerate(np.asarray(vectors, np.float32).tolist())), "id bigint, features array<float>")
+    numbered = list(enumerate(np.asarray(vectors, np.float32).tolist()))
+    return local_table(spark, numbered, "id bigint, features array<float>")
 
 
 def brute_force_neighbours(vectors, count):

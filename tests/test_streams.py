@@ -131,7 +131,8 @@ def test_quality_counts_survive_a_replay(spark, small_data_dir, tmp_path, inbox)
 
 
 def test_alert_rates_survive_a_replay(spark, small_data_dir, tmp_path, inbox):
-    target, log = metrics.alert_rate_table(spark, str(tmp_path / "table")), read_table(spark, small_data_dir, "score_log")
+    target = metrics.alert_rate_table(spark, str(tmp_path / "table"))
+    log = read_table(spark, small_data_dir, "score_log")
     inbox.feed_with_a_replay(log, lambda rows, path: metrics.start_alert_rate(rows, target, path, False))
     assert_same_rows(target.read().toArrow(), service_metrics.alert_rate(log).toArrow())
 
@@ -202,5 +203,6 @@ def test_a_replay_of_both_streams_gives_each_request_the_window_of_its_time(spar
         WHERE request_id IN (SELECT request_id FROM ({scoring_sql.SERVING_FEATURES}))
     """
     answers = scoring.live_score_stream(spark, data_dir)
-    assert_same_rows(answers.select("request_id", "window_start", "txn_count_10m").toArrow(), run_sql(expected, data_dir))
+    windows_seen = answers.select("request_id", "window_start", "txn_count_10m")
+    assert_same_rows(windows_seen.toArrow(), run_sql(expected, data_dir))
     assert all(0 <= row["fraud_probability"] <= 1 for row in records(answers))

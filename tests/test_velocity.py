@@ -7,6 +7,7 @@ from txnrisk.functions.clock import DAY, HOUR, MICROSECOND, MINUTE
 from txnrisk.operators import baselines, feature_store, rollups, velocity
 from txnrisk.operators.messages import valid_events
 from txnrisk.sources import schemas
+from txnrisk.sources.tables import local_table
 
 NOW = at("12:00")
 YESTERDAY = "2026-01-09 08:00"
@@ -54,9 +55,10 @@ def test_a_request_gets_the_baseline_of_its_own_moment(spark, any_size):
     stored = payments(spark, [payment("ana", time, number - 3) for number, time in enumerate(times)])
     moments = [NOW, NOW - MICROSECOND, at("01:00"), at("00:00"), NOW - 20 * DAY, NOW + 29 * DAY, NOW + 40 * DAY]
     calls = [("ana", moment) for moment in moments] + [("Ana", NOW), (None, NOW)]
-    requests = [{"request_id": number, "user_id": user, "received_at": time} for number, (user, time) in enumerate(calls)]
+    schema = "request_id bigint, user_id string, received_at timestamp"
+    requests = local_table(spark, [(number, *call) for number, call in enumerate(calls)], schema)
 
-    found = records(baselines.baseline_per_request(table(spark, schemas.SCORE_REQUESTS, requests), stored), "request_id")
+    found = records(baselines.baseline_per_request(requests, stored), "request_id")
     assert [row["found"] for row in found] == [True] * 6 + [False] * 3
     for row, moment in zip(found[:6], moments, strict=False):
         (expected,) = records(baselines.historical_baseline(stored, moment))
@@ -65,7 +67,8 @@ def test_a_request_gets_the_baseline_of_its_own_moment(spark, any_size):
 
 def test_equal_times_count_each_other(spark):
     rows = payments(spark, [payment("ana", time) for time in ("10:00", "11:00", "11:00", "11:00:00.000001")])
-    assert [row["txn_count_1h"] for row in records(velocity.with_rolling_counts(rows), "transaction_id")] == [1, 3, 3, 3]
+    counts = records(velocity.with_rolling_counts(rows), "transaction_id")
+    assert [row["txn_count_1h"] for row in counts] == [1, 3, 3, 3]
     gaps = records(velocity.with_seconds_since_last(rows), "transaction_id")
     assert [row["seconds_since_last"] for row in gaps] == [None, 3600, 0, 1e-6]
 

@@ -47,7 +47,8 @@ def test_narrowing_changes_no_integer(spark, wide):
     narrowed = profiling.narrow(wide.joined(), plan)
     expected = {"transaction_id": "tinyint", "card1": "int", "v13": "bigint", "id_01": "smallint", "card2": "float"}
     assert expected.items() <= dict(narrowed.dtypes).items()
-    assert tuples(narrowed, "transaction_id", "card1", "id_01") == tuples(wide.joined(), "transaction_id", "card1", "id_01")
+    integers = ("transaction_id", "card1", "id_01")
+    assert tuples(narrowed, *integers) == tuples(wide.joined(), *integers)
 
     bounds = local_table(spark, [(-128, -129, 2**63 - 1), (127, 0, 0)], "transaction_id bigint, a bigint, b bigint")
     assert [step[2:] for step in profiling.plan_narrowing(WideTable(bounds))] == [

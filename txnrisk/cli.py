@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from txnrisk.jobs import export, feature_tables, promotion
+from txnrisk.jobs import export, feature_tables, loading, promotion
 from txnrisk.models.trees import TreeModel
 from txnrisk.plans import (
     cards,
@@ -35,6 +35,12 @@ QUERIES = {
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_MAINTAINED_TABLES = {
+    "payments": loading.payments_table,
+    "velocity": velocity_table,
+    "rollup": feature_tables.hourly_stats_table,
+}
+
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = QUERIES[options.name](spark, options.data)
@@ -66,11 +72,17 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Judge a candidate model against the one in production on a labelled Parquet or CSV holdout."""
+    """Compare a candidate model with the one in production on a labelled Parquet or CSV holdout."""
     candidate, baseline = (TreeModel.load(spark, *model) for model in (options.candidate, options.baseline))
     promotion.compare_models(spark, candidate, baseline, options.holdout, options.report)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a maintained table's batches, and print the folders that may be deleted afterwards."""
+    for folder in _MAINTAINED_TABLES[options.kind](spark, options.table).compact():
+        print(folder)
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -103,12 +115,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--batch-limit", type=int, help="the most Kafka records, or files, in one batch")
     stream.add_argument("--backlog", action="store_true", help="take what is there, however late, and stop")
 
-    for job in (command("refresh-rollup", _refresh_rollup, "data", "table"), command("export", _export, "data", "output")):
+    refresh = command("refresh-rollup", _refresh_rollup, "data", "table")
+    for job in (refresh, command("export", _export, "data", "output")):
         job.add_argument("--now", type=_instant, default=datetime.now(UTC), help="an ISO time; UTC if it has no zone")
 
     compare = command("compare", _compare, "holdout", "report")
     for role in ("candidate", "baseline"):
         compare.add_argument(f"--{role}", nargs=2, required=True, metavar=("FOLDER", "NAME"))
+
+    command("compact", _compact, "table").add_argument("--kind", required=True, choices=_MAINTAINED_TABLES)
     return parser
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.conform import PAYMENT_KEY, conform_events, conform_lines, first_per_key
+from txnrisk.operators.joins import Lookup
 from txnrisk.sources import schemas
 from txnrisk.sources.batch_tables import AppendTable, KeyedTable
 from txnrisk.sources.workspace import materialize
@@ -20,9 +21,11 @@ def rejected_lines_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def _insert_new(table: AppendTable, payments: DataFrame, order: list[str]) -> DataFrame:
-    """Add and return the first payment of each key that the table lacks. Only their days are searched."""
-    stored = table.read(table.days_of(payments)).select(*PAYMENT_KEY)
-    new = materialize(first_per_key(payments, order).join(stored, PAYMENT_KEY, "left_anti"))
+    """Add and return the first payment of each key that the table lacks."""
+    candidates = Lookup.of(first_per_key(payments, order), PAYMENT_KEY)
+    # Only the candidates' days are read, and for a small batch only their keys are shuffled.
+    stored = candidates.prune(table.read(table.days_of(candidates.table)).select(*PAYMENT_KEY))
+    new = materialize(candidates.table.join(stored, PAYMENT_KEY, "left_anti"))
     if not new.isEmpty():
         table.append(new)
     return new

@@ -7,6 +7,7 @@ from txnrisk.models.payment_features import invalid_requests
 from txnrisk.models.responses import request_inputs, responses
 from txnrisk.models.trees import ModelCard, TreeModel
 from txnrisk.operators.feature_store import serving_snapshot
+from txnrisk.sources.tables import spread
 from txnrisk.sources.workspace import store
 
 
@@ -15,7 +16,7 @@ def answer_requests(
 ) -> DataFrame:
     """Write the tables ``responses`` and ``invalid_requests`` into a new folder, and return the former."""
     invalid_requests(requests).write.parquet(f"{folder}/invalid_requests")
-    inputs = request_inputs(requests, serving_snapshot(windows), model.card)
+    inputs = request_inputs(spread(requests) if explain else requests, serving_snapshot(windows), model.card)
     return store(responses(inputs, model, explain), f"{folder}/responses")
 
 

@@ -106,8 +106,9 @@ def baseline_per_request(requests: DataFrame, payments: DataFrame) -> DataFrame:
     )
     history = payments.where(in_reach)
     first, last = F.col("before_first"), F.col("up_to_last")
-    ends = materialize(_totals_at_range_ends(requests, history)).withColumn("block", floor_div(first["day"], _BLOCK_DAYS))
-    with_days = Lookup.of(_days_by_block(history), ["user_id", "block"]).attach(ends, spread_by="request_id")
+    ends = materialize(_totals_at_range_ends(requests, history))
+    located = ends.withColumn("block", floor_div(first["day"], _BLOCK_DAYS))
+    with_days = Lookup.of(_days_by_block(history), ["user_id", "block"]).attach(located, spread_by="request_id")
 
     def clip(day: Column) -> Column:
         rest = _day(day["day"], day["daily_count"] - first["daily_count"], day["daily_amount"] - first["daily_amount"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.numbers import seeded_hash
 from txnrisk.operators.joins import Lookup
-from txnrisk.session import MIN_SLICE_ROWS, size_limit
+from txnrisk.session import MAX_REMAINDER_EDGES, size_limit
 from txnrisk.sources.workspace import materialize
 
 
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> Lookup:
     """
     passes = []
     edges = _simplified(edges)
-    while edges.count() > size_limit(edges.sparkSession, MIN_SLICE_ROWS):
+    while edges.count() > size_limit(edges.sparkSession, MAX_REMAINDER_EDGES):
         leaders = _choose_leaders(edges, seed=len(passes))
         half_led = follow(edges, "left", leaders, spread_by="right")
         edges = _simplified(follow(half_led, "right", leaders, spread_by="left"))

@@ -14,9 +14,17 @@ WINDOW_COLUMNS = ("window_start", "window_end", *MEASURES)
 TRAINING_SPAN = 30 * DAY
 
 
-def latest_windows(store: DataFrame) -> DataFrame:
-    """Each user's window with the greatest start. Spark keeps one per user and task before the shuffle."""
-    age = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("window_start")))
+def latest_windows(store: DataFrame, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    """Each user's window with the greatest start, optionally among those starting in ``[since, until)``.
+
+    Spark keeps one window per user and task before the shuffle, so a busy user costs no more than others.
+    """
+    start = F.col("window_start")
+    if since is not None:
+        store = store.where(start >= since)
+    if until is not None:
+        store = store.where(start < until)
+    age = F.row_number().over(Window.partitionBy("user_id").orderBy(start.desc()))
     return store.withColumn("_age", age).where("_age = 1").select("user_id", *WINDOW_COLUMNS)
 
 

@@ -65,7 +65,8 @@ class Lookup:
         if not slices:
             return rows.join(self.table, keys, "left")
         dealt = slices.with_count(hashed).withColumn(SLICE, F.pmod(SLICE, SLICE_COUNT))
-        repeated = slices.with_count(self.table).withColumn(SLICE, F.explode(F.sequence(F.lit(0), F.col(SLICE_COUNT) - 1)))
+        every_slice = F.explode(F.sequence(F.lit(0), F.col(SLICE_COUNT) - 1))
+        repeated = slices.with_count(self.table).withColumn(SLICE, every_slice)
         return dealt.drop(SLICE_COUNT).join(repeated.drop(SLICE_COUNT), [*keys, SLICE], "left").drop(SLICE)
 
     def prune(self, rows: DataFrame) -> DataFrame:

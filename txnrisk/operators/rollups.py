@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import HOUR, MINUTE, interval_text, period_start, utc_date
@@ -44,8 +44,8 @@ def _velocity_windows(rows: DataFrame, count: Column, distinct: Callable[[str],
         "unique_merchants_10m": distinct("merchant_cat").cast("bigint"),
         "unique_countries_10m": distinct("country").cast("bigint"),
     }
-    window = F.window("event_ts", interval_text(VELOCITY_WINDOW), interval_text(VELOCITY_SLIDE))
-    windows = rows.groupBy("user_id", window).agg(*(measure.alias(name) for name, measure in measures.items()))
+    copies = rows.withColumn("window", F.window("event_ts", *map(interval_text, (VELOCITY_WINDOW, VELOCITY_SLIDE))))
+    windows = copies.groupBy("user_id", "window").agg(*(measure.alias(name) for name, measure in measures.items()))
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
     return windows.select("user_id", *bounds, *measures)
 
@@ -53,12 +53,21 @@ def _velocity_windows(rows: DataFrame, count: Column, distinct: Callable[[str],
 def sliding_velocity(events: DataFrame) -> DataFrame:
     """Per user, ten-minute windows that start every minute: count, total, distinct categories and countries.
 
-    Events are merged per minute first, so a burst is copied into its ten windows as a few rows.
+    Events are merged per minute first, so a burst of any size is a few rows from then on. A value is counted
+    only at its first sighting in a window, which turns the distinct counts into plain counts.
     """
     minutes = events.groupBy(
         "user_id", period_start("event_ts", VELOCITY_SLIDE).alias("event_ts"), "merchant_cat", "country"
     ).agg(F.count("*").alias("events"), F.sum("amount").alias("amount"))
-    return _velocity_windows(minutes, F.sum("events"), F.count_distinct)
+    sightings = {
+        f"{name}_last_seen": F.lag("event_ts").over(Window.partitionBy("user_id", name).orderBy("event_ts"))
+        for name in ("merchant_cat", "country")
+    }
+
+    def first_sightings(name: str) -> Column:
+        return F.count("*") - F.count_if(F.col(f"{name}_last_seen") >= F.col("window.start"))
+
+    return _velocity_windows(minutes.withColumns(sightings), F.sum("events"), first_sightings)
 
 
 def _set_size(name: str) -> Column:

@@ -1,8 +1,9 @@
 """Finding the keys that are too busy for one task, and cutting them into slices of similar size.
 
-A sample decides where the cuts go. It shapes the distribution of work only: every row is processed,
-and any choice of cuts gives the same results. There are at most ``_SLICES_PER_TASK`` cuts per shuffle
-partition over all keys together, however large the data, which is what makes them safe to broadcast.
+A key is busy if it holds more than one task's fair share of the rows. A sample finds those keys and
+decides where their cuts go. It shapes the distribution of work only: every row is processed, and any
+choice of cuts gives the same results. The sample has about 256 rows and yields at most about four cuts
+per shuffle partition, however large the data, which is what makes the cuts safe to broadcast.
 """
 
 import math
@@ -14,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.session import MIN_SLICE_ROWS, parallelism, size_limit
+from txnrisk.session import MIN_BUSY_KEY_ROWS, parallelism, size_limit
 
 SLICE = "_slice"
 SLICE_COUNT = "_slice_count"
 
 _CUTS = "_cuts"
 _SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SLICE = 64
 
 
 @dataclass(frozen=True)
@@ -35,14 +36,15 @@ class Slices:
     def fit(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Self:
         """Choose cuts along ``position``. This reads the rows twice, so they should be cheap to read."""
         spark, total = rows.sparkSession, rows.count()
-        slice_rows = max(size_limit(spark, MIN_SLICE_ROWS), math.ceil(total / (_SLICES_PER_TASK * parallelism(spark))))
-        if total <= slice_rows:
+        fair_share = max(size_limit(spark, MIN_BUSY_KEY_ROWS), math.ceil(total / parallelism(spark)))
+        if total <= fair_share:
             return cls(tuple(keys), None)
+        slice_rows = math.ceil(fair_share / _SLICES_PER_TASK)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         sample = rows.select(*keys, F.col(position).alias(_CUTS)).sample(stride / slice_rows, seed=0)
-        ordered = F.sort_array(F.collect_list(_CUTS))
-        cuts = F.array_distinct(F.filter(ordered, lambda _, index: (index > 0) & (index % stride == 0)))
-        found = sample.groupBy(*keys).agg(cuts.alias(_CUTS)).where(F.size(_CUTS) > 0).toArrow()
+        positions = sample.groupBy(*keys).agg(F.sort_array(F.collect_list(_CUTS)).alias(_CUTS))
+        cuts = F.array_distinct(F.filter(_CUTS, lambda _, index: (index > 0) & (index % stride == 0)))
+        found = positions.where(F.size(_CUTS) > stride * _SLICES_PER_TASK).withColumn(_CUTS, cuts).toArrow()
         return cls(tuple(keys), found if found.num_rows else None)
 
     def __bool__(self) -> bool:

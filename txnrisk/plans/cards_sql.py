@@ -16,9 +16,10 @@ _FILLED_CELLS = f"""(
 )"""
 
 COLUMN_PROFILE = f"""
-SELECT column_name, count(cell) AS filled_count, count(cell) / {_ROWS} AS filled_share, avg(number) AS mean,
-       stddev_samp(number) AS stddev, min(number) AS min_value, quantile_cont(number, 0.25) AS q25,
-       quantile_cont(number, 0.5) AS q50, quantile_cont(number, 0.75) AS q75, max(number) AS max_value
+SELECT column_name, count(cell) AS filled_count, count(cell) / nullif({_ROWS}, 0) AS filled_share,
+       avg(number) AS mean, stddev_samp(number) AS stddev, min(number) AS min_value,
+       quantile_cont(number, 0.25) AS q25, quantile_cont(number, 0.5) AS q50, quantile_cont(number, 0.75) AS q75,
+       max(number) AS max_value
 FROM {_COLUMNS} LEFT JOIN {_FILLED_CELLS} USING (column_name) GROUP BY column_name
 """
 
@@ -27,7 +28,8 @@ WITH counted AS (
     SELECT column_name, {_ROWS} AS total, {_ROWS} - count(cell) AS missing_count
     FROM {_COLUMNS} LEFT JOIN {_FILLED_CELLS} USING (column_name) GROUP BY column_name
 )
-SELECT column_name, missing_count, missing_count / total AS missing_share, 10 * missing_count > 9 * total AS dropped
+SELECT column_name, missing_count, missing_count / nullif(total, 0) AS missing_share,
+       10 * missing_count > 9 * total AS dropped
 FROM counted
 """
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import HOUR, period_start
+from txnrisk.functions.clock import HOUR, parse_wire_time, period_start
 from txnrisk.jobs.loading import load_lines, payments_table, rejected_lines_table
 from txnrisk.operators import messages
 from txnrisk.operators.velocity import ANALYSIS_SPAN
@@ -53,8 +53,9 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored payments onto a folder topic, and show the messages as a consumer finds them."""
     topic = FolderTopic(new_folder(spark, "publish_transactions"))
     topic.publish(messages.to_messages(spread(read_table(spark, data_dir, "payments"))))
-    texts = (F.col(name).cast("string") for name in ("msg_key", "msg_value"))
-    return messages.classify(topic.read(spark)).select("transaction_id", "event_ts", *texts)
+    texts = topic.read(spark).select(F.col("msg_key").cast("string"), F.col("msg_value").cast("string"))
+    named = texts.select("*", F.json_tuple("msg_value", "transaction_id", "timestamp").alias("transaction_id", "time"))
+    return named.select("transaction_id", parse_wire_time(F.col("time")).alias("event_ts"), *texts.columns)
 
 
 def _writable_payments(spark: SparkSession, data_dir: str, folder: str) -> AppendTable:

@@ -11,7 +11,7 @@ from txnrisk.models.payment_features import PAYMENT_FEATURES
 from txnrisk.models.responses import with_vector, with_verdict
 from txnrisk.operators.conform import PAYMENT_KEY
 from txnrisk.plans.inputs import payment_features, production_card, production_model, request_features
-from txnrisk.sources.tables import read_table, stream_table
+from txnrisk.sources.tables import read_table, spread, stream_table
 from txnrisk.sources.workspace import new_folder
 from txnrisk.streaming.features import velocity_table
 from txnrisk.streaming.runner import run
@@ -53,7 +53,7 @@ def explain_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature adds to or takes from the log-odds of each valid request."""
     model = production_model(spark, data_dir)
-    return attribution.attribution_rows(request_features(spark, data_dir, model.card), model, "request_id")
+    return attribution.attribution_rows(spread(request_features(spark, data_dir, model.card)), model, "request_id")
 
 
 def global_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:

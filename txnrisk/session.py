@@ -6,12 +6,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MIN_SLICE_ROWS = "spark.txnrisk.minSliceRows"
+MIN_BUSY_KEY_ROWS = "spark.txnrisk.minBusyKeyRows"
 MAX_BROADCAST_BYTES = "spark.txnrisk.maxBroadcastBytes"
+MAX_REMAINDER_EDGES = "spark.txnrisk.maxRemainderEdges"
 
 _LIMITS = {
-    MIN_SLICE_ROWS: 25_000,
+    MIN_BUSY_KEY_ROWS: 2_000,
     MAX_BROADCAST_BYTES: 64 * 1024 * 1024,
+    MAX_REMAINDER_EDGES: 20_000,
 }
 
 _CONCURRENT_JOBS = 8
@@ -37,7 +39,7 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
 
 
 def size_limit(spark: SparkSession, name: str) -> int:
-    """The session's value of ``MIN_SLICE_ROWS`` or ``MAX_BROADCAST_BYTES``."""
+    """The session's value of one of the ``spark.txnrisk`` limits."""
     return int(spark.conf.get(name, str(_LIMITS[name])))
 
 

@@ -42,9 +42,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, once: str | None = None) -> None:
         """Add rows. A batch that carries the ``once`` label of a stored batch is a replay, and is skipped."""
-        stored = self._batches()
-        if not any(batch.label == once for batch in stored):
-            self._write(self._conform(rows), stored, once or "changes")
+        self._add(self._conform(rows), once)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The table's rows, or those of the given UTC dates without opening any other file."""
@@ -55,12 +53,16 @@ class AppendTable:
         return [day for (day,) in rows.select(utc_date(self.time_column)).distinct().collect()]
 
     def compact(self) -> list[str]:
-        """Rewrite the table as one batch, and return the folders that readers no longer need."""
+        """Rewrite all batches so far as one, and return the folders that new readers no longer need.
+
+        The snapshot takes the number of the last batch in it, so the writer can carry on meanwhile. That
+        batch is not returned, because a replay of it is recognised by its label.
+        """
         stored = self._batches()
-        if len(self._live(stored)) > 1:
-            self._write(self._conform(self.read()), stored, _SNAPSHOT)
-            stored = self._batches()
-        return [batch.folder for batch in stored[:-1]]
+        live = self._live(stored)
+        if len(live) > 1:
+            self._write(self._read(live, None), live[-1].number, _SNAPSHOT)
+        return [batch.folder for batch in stored if batch.number < live[-1].number]
 
     def _batches(self) -> list[_Batch]:
         batches = []
@@ -71,14 +73,21 @@ class AppendTable:
 
     @staticmethod
     def _live(batches: list[_Batch]) -> list[_Batch]:
-        newest_snapshot = max((batch.number for batch in batches if batch.label == _SNAPSHOT), default=0)
-        return [batch for batch in batches if batch.number >= newest_snapshot]
+        """The newest snapshot, if there is one, and all batches after it."""
+        snapshots = [batch for batch in batches if batch.label == _SNAPSHOT]
+        if not snapshots:
+            return batches
+        return [snapshots[-1], *(batch for batch in batches if batch.number > snapshots[-1].number)]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
 
-    def _write(self, rows: DataFrame, stored: list[_Batch], label: str) -> None:
-        number = stored[-1].number + 1 if stored else 1
+    def _add(self, rows: DataFrame, once: str | None = None) -> None:
+        stored = self._batches()
+        if not any(batch.label == once for batch in stored):
+            self._write(rows, stored[-1].number + 1 if stored else 1, once or "changes")
+
+    def _write(self, rows: DataFrame, number: int, label: str) -> None:
         folder = f"{self.path}/{_BATCH}={number:010d}_{uuid.uuid4().hex}_{label}"
         if self.time_column is None:
             rows.write.parquet(folder)
@@ -93,7 +102,7 @@ class AppendTable:
             return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(batch.folder for batch in batches))
-        return rows if days is None else rows.where(F.col(_DAY).isin(list(days)))
+        return rows if days is None else rows.where(F.col(_DAY).cast("string").isin([str(day) for day in days]))
 
     def _read(self, batches: list[_Batch], days: Sequence[date] | None) -> DataFrame:
         return self._scan(batches, days).drop(_REMOVED, _BATCH, _DAY)
@@ -113,7 +122,7 @@ class KeyedTable(AppendTable):
         """Make ``rows`` the only rows that meet the condition, which lie within ``days`` if that is given."""
         gone = self.read(days).where(condition).join(rows, list(self.key), "left_anti")
         changes = self._conform(rows).unionByName(gone.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
-        self._write(changes, self._batches(), "changes")
+        self._add(changes)
 
     def _read(self, batches: list[_Batch], days: Sequence[date] | None) -> DataFrame:
         rows = self._scan(batches[:1], days)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ _CSV_DIALECT = {
 _CSV_LAYOUT = {"lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # While the marker for null is the empty string, the reader also turns a quoted "" into null.
-_UNUSED_NULL_MARKER = "￾"
+_UNUSED_NULL_MARKER = uuid.uuid4().hex
 
 
 def read_dataset(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

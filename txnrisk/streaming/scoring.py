@@ -2,16 +2,19 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
+from functools import lru_cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.functions.clock import SECOND
+from txnrisk.functions.clock import DAY, SECOND, utc_date
 from txnrisk.models.payment_features import invalid_requests, serving_features, valid_requests
 from txnrisk.models.responses import with_verdict
 from txnrisk.models.trees import TreeModel
-from txnrisk.operators.feature_store import serving_snapshot, with_latest_window, with_started_window
+from txnrisk.operators.feature_store import latest_windows, serving_snapshot, with_latest_window, with_started_window
 from txnrisk.operators.joins import Lookup
 from txnrisk.sources import schemas
 from txnrisk.sources.batch_tables import AppendTable, KeyedTable
@@ -83,15 +86,25 @@ def start_live_scoring(
     checkpoint: str,
     live: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Run the velocity stream, and beside it a scoring stream that reads its table anew for every batch.
+    """Run the velocity stream, and beside it a scoring stream that reads its latest days anew for every batch.
 
     A request gets its user's newest window that had started when it was received, so neither a replay nor
     an event dated in the future hands it a later one. On a backlog the features catch up first.
     """
 
+    @lru_cache(maxsize=1)
+    def settled_before(day: date) -> DataFrame:
+        """Older days no longer change, so they are reduced once a day to one window per user."""
+        return materialize(latest_windows(windows.read(), until=datetime(day.year, day.month, day.day, tzinfo=UTC)))
+
     def with_fresh_window(batch: DataFrame) -> DataFrame:
+        first, last = batch.agg(F.min(utc_date("received_at")) - 1, F.max(utc_date("received_at"))).first()
+        if first is None:
+            return with_started_window(batch, windows.read(days=[]), time="received_at")
+        recent = windows.read([first + offset * DAY for offset in range((last - first).days + 1)])
         callers = Lookup.of(batch.select("user_id").distinct(), ["user_id"])
-        return with_started_window(batch, materialize(callers.prune(windows.read())), time="received_at")
+        known = materialize(callers.prune(recent.unionByName(settled_before(first))))
+        return with_started_window(batch, known, time="received_at")
 
     features = start_velocity(messages, windows, f"{checkpoint}/features", live)
     try:
