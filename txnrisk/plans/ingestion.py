@@ -10,7 +10,7 @@ from txnrisk.operators.velocity import ANALYSIS_SPAN
 from txnrisk.plans import inputs
 from txnrisk.sources import hourly_chunks
 from txnrisk.sources.batch_tables import AppendTable
-from txnrisk.sources.tables import read_table, spread, stream_table
+from txnrisk.sources.tables import read_table, spread
 from txnrisk.sources.topics import FolderTopic
 from txnrisk.sources.workspace import new_folder
 from txnrisk.streaming.ingestion import accepted_table, quarantine_table, start_payments_load, start_quarantine
@@ -36,7 +36,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the topic into accepted and quarantined messages, and list why each of the latter was refused."""
     folder = new_folder(spark, "message_quarantine")
     accepted, quarantine = accepted_table(spark, f"{folder}/accepted"), quarantine_table(spark, f"{folder}/quarantine")
-    topic = stream_table(spark, data_dir, "txn_messages")
+    topic = inputs.message_stream(spark, data_dir)
     run(start_quarantine(topic, accepted, quarantine, f"{folder}/checkpoint", live=False))
     return quarantine.read().select(*_PLACE, "reason", "missing_fields")
 
@@ -45,7 +45,7 @@ def event_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table of its health: broken, valid and late messages per minute."""
     folder = new_folder(spark, "event_quality_stream")
     table = event_quality_table(spark, f"{folder}/table")
-    run(start_event_quality(stream_table(spark, data_dir, "txn_messages"), table, f"{folder}/checkpoint", live=False))
+    run(start_event_quality(inputs.message_stream(spark, data_dir), table, f"{folder}/checkpoint", live=False))
     return table.read()
 
 
@@ -69,7 +69,7 @@ def payments_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments table after the topic's new transactions have been streamed into it."""
     folder = new_folder(spark, "payments_stream_load")
     table = _writable_payments(spark, data_dir, folder)
-    run(start_payments_load(stream_table(spark, data_dir, "txn_messages"), table, f"{folder}/checkpoint", live=False))
+    run(start_payments_load(inputs.message_stream(spark, data_dir), table, f"{folder}/checkpoint", live=False))
     return table.read()
 
 

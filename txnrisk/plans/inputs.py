@@ -11,7 +11,7 @@ from txnrisk.models.trees import ModelCard, TreeModel
 from txnrisk.operators.feature_store import serving_snapshot
 from txnrisk.operators.timeline import newest_time
 from txnrisk.operators.wide import WideTable
-from txnrisk.sources.tables import read_table, spread, table_path
+from txnrisk.sources.tables import read_table, spread, stream_table, table_path
 
 PRODUCTION_MODEL = "baseline"
 
@@ -27,6 +27,11 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "txn_messages"))
 
 
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as a stream."""
+    return spread(stream_table(spark, data_dir, "txn_messages"), like=read_table(spark, data_dir, "txn_messages"))
+
+
 def wide_table(spark: SparkSession, data_dir: str) -> WideTable:
     """The card transactions with their identity columns, if the folder has any."""
     paths = (table_path(data_dir, name) for name in ("card_txns", "card_identity"))

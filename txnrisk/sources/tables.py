@@ -37,7 +37,11 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input with few files, ahead of work that costs more than a shuffle."""
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of an input with few files, ahead of work that costs more than a shuffle.
+
+    A stream cannot list its files, so it is spread if the table ``like`` would be.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    files = (rows if like is None else like).inputFiles()
+    return rows.repartition(cores) if 0 < len(files) < cores else rows
