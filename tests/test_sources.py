@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, payment, payments, plan_text, records, session_conf, tuples
 from txnrisk.functions.clock import DAY, HOUR, MINUTE
 from txnrisk.jobs.export import extract_payments
-from txnrisk.sources import files, hourly_chunks, schemas, workspace
+from txnrisk.sources import files, hourly_chunks, schemas, storage, workspace
 from txnrisk.sources.batch_tables import AppendTable, KeyedTable
 from txnrisk.sources.database import DatabaseTable, embedded_database
 from txnrisk.sources.tables import local_table
@@ -143,3 +143,11 @@ def test_scratch_tables_go_into_the_shared_folder(spark, tmp_path):
         stored = workspace.materialize(spark.range(3))
     assert stored.count() == 3
     assert all(str(tmp_path) in file for file in stored.inputFiles())
+
+
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    outside = workspace.materialize(spark.range(3))
+    with workspace.scratch_scope():
+        inside = workspace.materialize(outside).inputFiles()
+    assert inside and not any(storage.exists(spark, file) for file in inside)
+    assert outside.count() == 3

@@ -14,7 +14,7 @@ from txnrisk.sources.workspace import scratch_folder
 
 def _saved_nodes(spark: SparkSession, forests: Sequence[RandomForestRegressionModel]) -> pd.DataFrame:
     """MLlib shows covers and gains only in a saved model, whose nodes are numbered depth first from 0."""
-    folder, stages = scratch_folder(spark), range(len(forests))
+    folder, stages = scratch_folder(spark).path, range(len(forests))
     side_by_side(spark, lambda stage: forests[stage].save(f"{folder}/{stage}"), stages)
     nodes = spark.read.parquet(*(f"{folder}/{stage}/data" for stage in stages)).selectExpr(
         "int(split_part(_metadata.file_path, '/', -3)) AS stage",

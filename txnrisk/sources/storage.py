@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any Hadoop-compatible file system."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -45,10 +47,16 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def create_until_exit(spark: SparkSession, path: str) -> None:
-    """Make a new folder that is removed when the application ends. An existing path is an error."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+class TemporaryFolder:
+    """A uniquely named folder that this object makes, and that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.session import is_local
-from txnrisk.sources import storage
+from txnrisk.sources.storage import TemporaryFolder
+
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,11 +30,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/txnrisk/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate results, which lasts as long as the application."""
-    path = new_folder(spark, "scratch")
-    storage.create_until_exit(spark, path)
-    return path
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder for intermediate results. It lasts to the end of the ``scratch_scope``, or of the application."""
+    folder = TemporaryFolder(spark, f"{_shared_folder(spark)}/txnrisk")
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end, as a long-running application must."""
+    folders: list[TemporaryFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -44,4 +62,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors and cuts the lineage; its readers get
     column pruning, and its row count comes from the file footers.
     """
-    return store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return store(rows, f"{scratch_folder(rows.sparkSession).path}/rows")

@@ -1,5 +1,6 @@
 """Streams that score requests as they arrive."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -18,7 +19,7 @@ from txnrisk.operators.feature_store import latest_windows, serving_snapshot, wi
 from txnrisk.operators.joins import Lookup
 from txnrisk.sources import schemas
 from txnrisk.sources.batch_tables import AppendTable, KeyedTable
-from txnrisk.sources.workspace import materialize
+from txnrisk.sources.workspace import materialize, scratch_folder, store
 from txnrisk.streaming.features import start_velocity
 from txnrisk.streaming.runner import run, start
 
@@ -91,11 +92,13 @@ def start_live_scoring(
     A request gets its user's newest window that had started when it was received, so neither a replay nor
     an event dated in the future hands it a later one. On a backlog the features catch up first.
     """
+    snapshots = scratch_folder(windows.spark).path
 
     @lru_cache(maxsize=1)
     def settled_before(day: date) -> DataFrame:
         """Older days no longer change, so they are reduced once a day to one window per user."""
-        return materialize(latest_windows(windows.read(), until=datetime(day.year, day.month, day.day, tzinfo=UTC)))
+        latest = latest_windows(windows.read(), until=datetime(day.year, day.month, day.day, tzinfo=UTC))
+        return store(latest, f"{snapshots}/{uuid.uuid4().hex}")
 
     def with_fresh_window(batch: DataFrame) -> DataFrame:
         first, last = batch.agg(F.min(utc_date("received_at")) - 1, F.max(utc_date("received_at"))).first()
