@@ -86,6 +86,24 @@ def test_attributions_are_shapley_values(tiny_model, vectors):
     ]
 
 
+def test_bands_gather_rows_by_their_attribution(tiny_model, vectors):
+    names, expected = tiny_model.card.feature_names, {}
+    for row in records(vectors):
+        values = dict(zip(names, row["features"], strict=True))
+        for name, shapley in zip(names, brute_force_shapley(tiny_model, values), strict=True):
+            expected.setdefault((name, math.floor(shapley)), []).append(values[name])
+    bands = attribution.attribution_bands(vectors, tiny_model, width=1.0)
+    assert tuples(bands, *bands.columns) == [
+        (name, band, band + 1, len(values), min(values), pytest.approx(np.mean(values)), max(values))
+        for (name, band), values in sorted(expected.items())
+    ]
+
+
+def test_the_beeswarm_holds_every_payment_once_per_feature(spark, small_data_dir):
+    totals = scoring.shap_beeswarm(spark, small_data_dir).groupBy("feature").sum("row_count")
+    assert tuples(totals, "sum(row_count)") == [(read_table(spark, small_data_dir, "payments").count(),)] * 16
+
+
 @pytest.fixture(scope="module")
 def request_attributions(spark, data_dir):
     found = {}

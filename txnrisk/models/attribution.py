@@ -16,6 +16,8 @@ from txnrisk.functions.arrow import to_lists, to_matrix
 from txnrisk.functions.risk import strongest_first
 from txnrisk.models.trees import Forest, TreeModel
 
+BAND_WIDTH = 0.05
+
 _Quadrature = tuple[np.ndarray, np.ndarray]
 
 
@@ -70,10 +72,14 @@ def attributions(model: TreeModel, features: Column | str) -> Column:
     return shapley_values(features)
 
 
+def _feature_name(model: TreeModel) -> Column:
+    return F.get(F.lit(list(model.card.feature_names)), "position").alias("feature")
+
+
 def attribution_rows(rows: DataFrame, model: TreeModel, *keys: str) -> DataFrame:
     """One row per input row and feature: the keys, the ``feature`` and its ``shap_value``."""
     cells = rows.select(*keys, F.posexplode(attributions(model, "features")).alias("position", "shap_value"))
-    return cells.select(*keys, F.get(F.lit(list(model.card.feature_names)), "position").alias("feature"), "shap_value")
+    return cells.select(*keys, _feature_name(model), "shap_value")
 
 
 def global_importance(rows: DataFrame, model: TreeModel) -> DataFrame:
@@ -83,7 +89,32 @@ def global_importance(rows: DataFrame, model: TreeModel) -> DataFrame:
     overall = rows.select(attributions(model, "features").alias("values")).agg(means.alias("means"))
     ranked = overall.select("means", F.posexplode(strongest_first(F.col("means"))).alias("place", "position"))
     return ranked.select(
-        F.get(F.lit(list(names)), "position").alias("feature"),
+        _feature_name(model),
         F.get("means", "position").alias("mean_abs_shap"),
         (F.col("place") + 1).alias("importance_rank"),
     )
+
+
+def attribution_bands(rows: DataFrame, model: TreeModel, width: float = BAND_WIDTH) -> DataFrame:
+    """Per feature and band of attributions, the number of rows in it and the feature's values there.
+
+    This is a beeswarm plot without its single points: position, thickness and colour, for any number of rows.
+    """
+    attributed = rows.select("features", attributions(model, "features").alias("values"))
+    cells = attributed.select(F.posexplode_outer(F.arrays_zip("features", "values")).alias("position", "cell"))
+    value = F.col("cell.features").cast("double")
+    bands = cells.groupBy("position", F.floor(F.col("cell.values") / width).alias("band")).agg(
+        F.count("*").alias("row_count"),
+        F.min(value).alias("min_value"),
+        F.avg(value).alias("mean_value"),
+        F.max(value).alias("max_value"),
+    )
+    return bands.select(
+        _feature_name(model),
+        (F.col("band") * width).alias("shap_from"),
+        ((F.col("band") + 1) * width).alias("shap_to"),
+        "row_count",
+        "min_value",
+        "mean_value",
+        "max_value",
+    )

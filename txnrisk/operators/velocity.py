@@ -1,6 +1,7 @@
 """Velocity signals: how a user's last minutes compare with their habits."""
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,6 @@ from txnrisk.operators.timeline import lookback
 from txnrisk.operators.trailing import Distinct, Total, with_trailing
 
 WINDOWS_PER_DAY = DAY // VELOCITY_WINDOW
-HIGH_VELOCITY_RATIO = 10
-AMOUNT_SPIKE_RATIO = 5
 
 # Per-payment statistics cover a day and an hour, so that the last hour has a full day behind it.
 ANALYSIS_SPAN = 25 * HOUR
@@ -24,6 +23,16 @@ ANALYSIS_SPAN = 25 * HOUR
 _RECENT_MEASURES = ("txn_count_10m", "total_amount_10m", "unique_merchants_10m", "unique_countries_10m")
 
 
+class BurstLimits(NamedTuple):
+    """The ratios above which ten minutes of activity are flagged."""
+
+    velocity_ratio: int
+    amount_spike_ratio: int
+
+
+BURST_LIMITS = BurstLimits(velocity_ratio=10, amount_spike_ratio=5)
+
+
 def recent_activity(payments: DataFrame, now: datetime) -> DataFrame:
     """Per user active in the last ten minutes: count, amounts, and distinct merchants, countries and devices."""
     return (
@@ -41,29 +50,30 @@ def recent_activity(payments: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def _against_history() -> dict[str, Column]:
-    """Daily averages and ratios, from the ten-minute measures and the history's count, amount and days."""
-    daily_count = F.try_divide("history_count", "history_days")
-    daily_amount = F.try_divide(F.col("history_amount").cast("double"), "history_days")
-    return {
-        "avg_daily_txn_count": daily_count,
-        "avg_daily_amount": daily_amount,
-        "velocity_ratio": F.try_divide(F.col("txn_count_10m") * WINDOWS_PER_DAY, daily_count),
-        "amount_spike_ratio": F.try_divide(F.col("total_amount_10m").cast("double"), daily_amount),
-    }
-
-
 def _ratio_exceeds(dividend: Column, divisor: Column, limit: int) -> Column:
     """Compare without dividing, so that a ratio exactly at the limit is never flagged."""
     return flag(F.when(divisor > 0, dividend > divisor * limit).when(divisor < 0, dividend < divisor * limit))
 
 
-def velocity_signals(
-    payments: DataFrame,
-    now: datetime,
-    high_velocity: int = HIGH_VELOCITY_RATIO,
-    amount_spike: int = AMOUNT_SPIKE_RATIO,
-) -> DataFrame:
+def _against_history(measured: DataFrame, limits: BurstLimits) -> DataFrame:
+    """Turn the history's count, amount and days into daily averages, and ratios and flags for the ten minutes."""
+    count, amount = F.col("txn_count_10m") * WINDOWS_PER_DAY, F.col("total_amount_10m").cast("decimal(22,2)")
+    usual_count, usual_amount = F.col("history_count"), F.col("history_amount").cast("decimal(22,2)")
+    days = F.col("history_days").cast("int")
+    daily_count, daily_amount = F.try_divide(usual_count, days), F.try_divide(usual_amount.cast("double"), days)
+    signals = {
+        "total_amount_10m": amount,
+        "avg_daily_txn_count": daily_count,
+        "avg_daily_amount": daily_amount,
+        "velocity_ratio": F.try_divide(count, daily_count),
+        "amount_spike_ratio": F.try_divide(amount.cast("double"), daily_amount),
+        "high_velocity_flag": _ratio_exceeds(count * days, usual_count, limits.velocity_ratio),
+        "amount_spike_flag": _ratio_exceeds(amount * days, usual_amount, limits.amount_spike_ratio),
+    }
+    return measured.withColumns(signals).drop("history_count", "history_amount", "history_days")
+
+
+def velocity_signals(payments: DataFrame, now: datetime, limits: BurstLimits = BURST_LIMITS) -> DataFrame:
     """Per user active in the last ten minutes: that activity against their 30-day habits, with burst flags."""
     recent = Lookup.of(recent_activity(payments, now).select("user_id", *_RECENT_MEASURES), ["user_id"])
     history = (
@@ -71,21 +81,14 @@ def velocity_signals(
         .groupBy("user_id")
         .agg(
             F.sum("daily_count").alias("history_count"),
-            F.sum("daily_amount").cast("decimal(24,2)").alias("history_amount"),
-            F.count("*").cast("int").alias("history_days"),
+            F.sum("daily_amount").alias("history_amount"),
+            F.count("*").alias("history_days"),
         )
     )
-    count, amount, days = F.col("txn_count_10m"), F.col("total_amount_10m"), F.col("history_days")
-    flags = {
-        "high_velocity_flag": _ratio_exceeds(count * WINDOWS_PER_DAY * days, F.col("history_count"), high_velocity),
-        "amount_spike_flag": _ratio_exceeds(amount * days, F.col("history_amount"), amount_spike),
-    }
-    compared = recent.table.join(history, "user_id", "left").withColumns(_against_history() | flags)
-    return compared.drop("history_count", "history_amount", "history_days")
+    return _against_history(recent.table.join(history, "user_id", "left"), limits)
 
 
-def point_in_time_signals(payments: DataFrame) -> DataFrame:
-    """Add the velocity signals as they stood at each payment's own time. Later payments never change a row."""
+def _signals_at_own_time(payments: DataFrame, limits: BurstLimits) -> DataFrame:
     one, amount = F.lit(1), F.col("amount")
     measures = {
         "txn_count_10m": Total(one, VELOCITY_WINDOW),
@@ -97,11 +100,32 @@ def point_in_time_signals(payments: DataFrame) -> DataFrame:
         "history_amount": Total(amount, HISTORY, HISTORY_GAP),
         "history_days": Distinct(period_number("event_ts", DAY), HISTORY, HISTORY_GAP),
     }
-    measured = with_trailing(payments, "user_id", "event_ts", measures)
-    signals = _against_history() | {"total_amount_10m": F.col("total_amount_10m").cast("decimal(22,2)")}
-    return measured.withColumns(signals).select(
-        *payments.columns, *_RECENT_MEASURES, "txn_count_1h", "velocity_ratio", "amount_spike_ratio"
-    )
+    return _against_history(with_trailing(payments, "user_id", "event_ts", measures), limits)
+
+
+def point_in_time_signals(payments: DataFrame) -> DataFrame:
+    """Add the velocity signals as they stood at each payment's own time. Later payments never change a row."""
+    added = (*_RECENT_MEASURES, "txn_count_1h", "velocity_ratio", "amount_spike_ratio")
+    return _signals_at_own_time(payments, BURST_LIMITS).select(*payments.columns, *added)
+
+
+def backtest_flags(payments: DataFrame, limits: BurstLimits = BURST_LIMITS) -> DataFrame:
+    """For each burst flag, how often it would have been raised on the labelled payments, and how rightly."""
+    fraud, labelled = F.col("is_fraud") == 1, F.col("is_fraud").isNotNull()
+
+    def outcome(name: str) -> Column:
+        flagged, caught = F.count_if(labelled & (F.col(name) == 1)), F.count_if(fraud & (F.col(name) == 1))
+        return F.struct(
+            F.lit(name).alias("flag"),
+            flagged.alias("flagged"),
+            caught.alias("caught"),
+            F.try_divide(flagged, F.count_if(labelled)).alias("flagged_share"),
+            F.try_divide(caught, flagged).alias("precision"),
+            F.try_divide(caught, F.count_if(fraud)).alias("recall"),
+        )
+
+    outcomes = F.array(outcome("high_velocity_flag"), outcome("amount_spike_flag")).alias("outcomes")
+    return _signals_at_own_time(payments, limits).agg(outcomes).select(F.inline("outcomes"))
 
 
 def recent_signals(payments: DataFrame, now: datetime, span: timedelta) -> DataFrame:

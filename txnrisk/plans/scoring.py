@@ -62,6 +62,12 @@ def global_shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.global_importance(with_vector(payment_features(spark, data_dir, model.card), model.card), model)
 
 
+def shap_beeswarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values of each feature push scores up and which down, over all stored payments."""
+    model = production_model(spark, data_dir)
+    return attribution.attribution_bands(with_vector(payment_features(spark, data_dir, model.card), model.card), model)
+
+
 def top_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 features of each deployed model whose splits did most to lower its training loss."""
     return trees.top_feature_gain(read_table(spark, data_dir, "model_nodes"))

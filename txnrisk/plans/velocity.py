@@ -76,3 +76,8 @@ def point_in_time_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The velocity signals that each payment would have had at its own moment, for training without leaks."""
     payments = read_table(spark, data_dir, "payments").select(*_PAYMENT, "amount", "merchant_id", "country")
     return velocity.point_in_time_signals(payments).drop("merchant_id", "country")
+
+
+def velocity_flag_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much fraud the two burst flags would have caught over all history, and at what rate of false alarms."""
+    return velocity.backtest_flags(read_table(spark, data_dir, "payments"))

@@ -48,6 +48,11 @@ SELECT request_id, user_id, count(day) > 0 AS found, {_BASELINE}
 FROM score_requests LEFT JOIN days USING (request_id) GROUP BY request_id, user_id
 """
 
+_FLAGS = """
+    (txn_count_10m * 144 * days > 10 * payments)::INT AS high_velocity_flag,
+    (nullif(sign(total), 0) * sign(total_amount_10m * days::INT - 5 * total) > 0)::INT AS amount_spike_flag
+"""
+
 VELOCITY_SIGNALS = f"""
 WITH history AS (
     SELECT user_id, count(*) AS days, sum(payments) AS payments, sum(total) AS total FROM ({_HISTORY_DAYS}) GROUP BY 1
@@ -56,8 +61,7 @@ SELECT user_id, txn_count_10m, total_amount_10m, unique_merchants_10m, unique_co
        payments / days AS avg_daily_txn_count, total::DOUBLE / days AS avg_daily_amount,
        txn_count_10m * 144 / avg_daily_txn_count AS velocity_ratio,
        total_amount_10m::DOUBLE / nullif(avg_daily_amount, 0) AS amount_spike_ratio,
-       (txn_count_10m * 144 * days > 10 * payments)::INT AS high_velocity_flag,
-       (nullif(sign(total), 0) * sign(total_amount_10m * days::INT - 5 * total) > 0)::INT AS amount_spike_flag
+       {_FLAGS}
 FROM ({RECENT_ACTIVITY}) LEFT JOIN history USING (user_id)
 """
 
@@ -81,9 +85,8 @@ SELECT transaction_id, event_ts, user_id,
 FROM {_LAST_25_HOURS} WINDOW in_time AS (PARTITION BY user_id ORDER BY event_ts, transaction_id)
 """
 
-POINT_IN_TIME_SIGNALS = f"""
-WITH measured AS (
-    SELECT transaction_id, event_ts, user_id, amount,
+_MEASURED = f"""(
+    SELECT transaction_id, event_ts, user_id, amount, is_fraud,
            count(*) OVER recent AS txn_count_10m, (sum(amount) OVER recent)::DECIMAL(22,2) AS total_amount_10m,
            count(DISTINCT merchant_id) OVER recent AS unique_merchants_10m,
            count(DISTINCT country) OVER recent AS unique_countries_10m, count(*) OVER last_hour AS txn_count_1h,
@@ -94,8 +97,22 @@ WITH measured AS (
            last_hour AS (PARTITION BY user_id ORDER BY event_ts RANGE INTERVAL 1 HOUR PRECEDING),
            history AS (PARTITION BY user_id ORDER BY event_ts
                        RANGE BETWEEN INTERVAL 720 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING)
-)
-SELECT * EXCLUDE (payments, total, days), txn_count_10m * 144 / (payments / days) AS velocity_ratio,
+)"""
+
+POINT_IN_TIME_SIGNALS = f"""
+SELECT * EXCLUDE (is_fraud, payments, total, days), txn_count_10m * 144 / (payments / days) AS velocity_ratio,
        total_amount_10m::DOUBLE / (nullif(total, 0)::DOUBLE / days) AS amount_spike_ratio
-FROM measured
+FROM {_MEASURED}
+"""
+
+FLAG_OUTCOMES = f"""
+WITH flags AS (
+    SELECT is_fraud = 1 AS fraud, unnest(['high_velocity_flag', 'amount_spike_flag']) AS flag,
+           unnest([high_velocity_flag, amount_spike_flag]) = 1 AS raised
+    FROM (SELECT is_fraud, {_FLAGS} FROM {_MEASURED}) WHERE is_fraud IS NOT NULL
+)
+SELECT flag, count(*) FILTER (raised) AS flagged, count(*) FILTER (raised AND fraud) AS caught,
+       flagged / count(*) AS flagged_share, caught / nullif(flagged, 0) AS precision,
+       caught / nullif(count(*) FILTER (fraud), 0) AS recall
+FROM flags GROUP BY flag
 """
