@@ -146,3 +146,15 @@ def test_only_drift_leads_to_a_new_current_model(spark, small_data_dir, tmp_path
     assert outcome._replace(baseline_auprc=None) == (drifted, 600, 121, None, 1.0 if drifted else None, drifted)
     assert json.loads((tmp_path / "report.json").read_text())["promote"] is drifted
     assert (current_model(spark, registry) is not None) is drifted
+
+
+def test_both_models_of_the_lift_study_rank_later_frauds_high(spark, data_dir):
+    scores = training.graph_feature_lift(spark, data_dir)
+    assert min(lift(scores, "plain_probability"), lift(scores, "graph_probability")) >= 4
+
+
+def test_retraining_without_a_holdout_fraud_promotes_nothing(spark, small_data_dir):
+    outcome = training.retrain_on_drift(spark, small_data_dir).first()
+    stored, now = inputs.payments_and_now(spark, small_data_dir)
+    assert stored.where((F.col("event_ts") >= now - 5 * DAY) & (F.col("is_fraud") == 1)).isEmpty()
+    assert (outcome["drifted"], outcome["candidate_auprc"], outcome["promote"]) == (True, None, False)
