@@ -124,7 +124,3 @@ def assert_same_rows(actual, expected):
     order = [(field.name, "ascending") for field in exact if not pa.types.is_list(field.type)]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist(), strict=True):
         assert _same(list(got.values()), list(wanted.values())), f"{got} != {wanted}"
-
-
-def assert_matches_sql(frame, sql, data_dir):
-    assert_same_rows(frame.toArrow(), run_sql(sql, data_dir))

@@ -17,17 +17,22 @@ from txnrisk.models.trees import ModelCard, TreeModel
 from txnrisk.operators.ranking import average_precisions
 from txnrisk.operators.wide import WideTable
 from txnrisk.plans import inputs, training
+from txnrisk.session import side_by_side
 from txnrisk.sources import schemas
 from txnrisk.sources.tables import local_table
 
 CARD = ModelCard("trial", "1", ["x", "y"])
 
 
-@pytest.fixture
-def outputs(tmp_path, monkeypatch):
-    """The folder into which the training queries write."""
-    monkeypatch.setattr(training, "new_folder", lambda _spark, _purpose: str(tmp_path))
-    return tmp_path
+@pytest.fixture(scope="module")
+def trained(spark, data_dir, tmp_path_factory):
+    """The scores and the output folder of each training query, run side by side with its full settings."""
+    folder = tmp_path_factory.mktemp("trained")
+    names = ["train_base_model", "train_wide_model", "train_from_export", "graph_feature_lift"]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "new_folder", lambda _spark, purpose: str(folder / purpose))
+        results = side_by_side(spark, lambda name: getattr(training, name)(spark, data_dir), names)
+    return {name: (scores, folder / name) for name, scores in zip(names, results, strict=True)}
 
 
 def grid(spark, rule):
@@ -78,8 +83,8 @@ def test_a_candidate_may_be_slightly_worse(candidate, promote):
     assert Comparison.of(candidate, 0.5).promote is promote
 
 
-def test_the_payment_model_ranks_unseen_frauds_high_and_reloads(spark, data_dir, outputs):
-    scores = training.train_base_model(spark, data_dir)
+def test_the_payment_model_ranks_unseen_frauds_high_and_reloads(spark, data_dir, trained):
+    scores, outputs = trained["train_base_model"]
     assert lift(scores) >= 15
     assert_even_folds(scores)
 
@@ -91,8 +96,8 @@ def test_the_payment_model_ranks_unseen_frauds_high_and_reloads(spark, data_dir,
     assert all(row["again"] == row["probability"] for row in both if row["fold"] == 5)
 
 
-def test_the_card_model_ranks_unseen_frauds_high_and_keeps_its_best_fold(spark, data_dir, outputs):
-    scores = training.train_wide_model(spark, data_dir)
+def test_the_card_model_ranks_unseen_frauds_high_and_keeps_its_best_fold(spark, trained):
+    scores, outputs = trained["train_wide_model"]
     assert lift(scores) >= 4
     assert_even_folds(scores)
 
@@ -104,8 +109,8 @@ def test_the_card_model_ranks_unseen_frauds_high_and_keeps_its_best_fold(spark,
     assert TreeModel.load(spark, str(outputs), jobs.CANDIDATE).card.feature_names == features
 
 
-def test_a_model_from_the_export_ranks_later_frauds_high(spark, data_dir):
-    scores = training.train_from_export(spark, data_dir)
+def test_a_model_from_the_export_ranks_later_frauds_high(spark, data_dir, trained):
+    scores, _ = trained["train_from_export"]
     stored, now = inputs.payments_and_now(spark, data_dir)
     assert scores.count() == stored.where(F.col("event_ts") >= now - 5 * DAY).count()
     assert lift(scores) >= 4
@@ -148,8 +153,8 @@ def test_only_drift_leads_to_a_new_current_model(spark, small_data_dir, tmp_path
     assert (current_model(spark, registry) is not None) is drifted
 
 
-def test_both_models_of_the_lift_study_rank_later_frauds_high(spark, data_dir):
-    scores = training.graph_feature_lift(spark, data_dir)
+def test_both_models_of_the_lift_study_rank_later_frauds_high(trained):
+    scores, _ = trained["graph_feature_lift"]
     assert min(lift(scores, "plain_probability"), lift(scores, "graph_probability")) >= 4
 
 

@@ -28,6 +28,11 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def from_micros(since_epoch: int) -> datetime:
+    """An instant in UTC. Collecting a timestamp itself would give it in the machine's own zone."""
+    return EPOCH + since_epoch * MICROSECOND
+
+
 def interval_text(span: timedelta) -> str:
     """A span of time as Spark's windows, watermarks and triggers expect it."""
     return f"{micros(span) // 1000} milliseconds"

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The probabilities above which a payment is of high and of medium risk.
 HIGH_RISK = 0.7
 MEDIUM_RISK = 0.3
+
 REPORTED_DECIMALS = 4
 
 

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import DAY, HOUR, micros, period_number, shift
+from txnrisk.functions.clock import DAY, HOUR, period_number, shift
 from txnrisk.functions.numbers import array_mean, array_quantile, array_stddev, floor_div
 from txnrisk.operators.joins import Lookup
 from txnrisk.operators.rollups import daily_stats
 from txnrisk.operators.running import Running, running
-from txnrisk.operators.timeline import lookback
+from txnrisk.operators.timeline import lookback, time_range
 from txnrisk.sources.workspace import materialize
 
 # History ends an hour early, so that an attack in progress does not become its own baseline.
@@ -99,14 +99,11 @@ def baseline_per_request(requests: DataFrame, payments: DataFrame) -> DataFrame:
     A request is never paired with payments. It meets one short array of its user's daily totals, in which
     the two days that its range cuts through are corrected from running totals.
     """
-    oldest, newest = requests.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-    in_reach = F.col("event_ts").between(
-        F.timestamp_micros(F.lit((oldest or 0) - micros(HISTORY))),
-        F.timestamp_micros(F.lit((newest or 0) - micros(HISTORY_GAP))),
-    )
-    history = payments.where(in_reach)
+    oldest, newest = time_range(requests, "received_at")
+    history = payments.where(F.col("event_ts").between(oldest - HISTORY, newest - HISTORY_GAP))
+    on_cut_days = history.where(~F.col("event_ts").between(newest - HISTORY, oldest - HISTORY_GAP - DAY))
     first, last = F.col("before_first"), F.col("up_to_last")
-    ends = materialize(_totals_at_range_ends(requests, history))
+    ends = materialize(_totals_at_range_ends(requests, on_cut_days))
     located = ends.withColumn("block", floor_div(first["day"], _BLOCK_DAYS))
     with_days = Lookup.of(_days_by_block(history), ["user_id", "block"]).attach(located, spread_by="request_id")
 

@@ -18,10 +18,14 @@ from txnrisk.sources.tables import local_table
 from txnrisk.sources.workspace import materialize
 
 MONITORED_FEATURES = ("amount", "txn_count_10m", "velocity_ratio")
+
+# The index's number of bins, the share that stands in for an empty one, and where its bands begin.
 BINS = 10
 EMPTY_BIN_SHARE = 1e-6
 MODERATE_DRIFT = 0.1
 MAJOR_DRIFT = 0.2
+
+# How much a check sees, how often one runs, and how long a high reading stands before its alert fires.
 CHECK_SPAN = HOUR
 CHECK_EVERY = 30 * MINUTE
 ALERT_HOLD = 5 * MINUTE
@@ -51,7 +55,7 @@ def _usable(values: DataFrame) -> DataFrame:
 
 
 def _binned(values: DataFrame, ranges: DataFrame, bins: int) -> DataFrame:
-    """Add ``bin``, the number of inner edges at or below the value; null for a feature without a range."""
+    """Add ``bin``, the number of inner edges at or below the value. The outer bins are unbounded."""
     passed = " + ".join(f"int(value >= low + {edge} * width)" for edge in range(1, bins))
     edges = F.broadcast(ranges.select("feature", "low", "width"))
     return _usable(values).join(edges, "feature").withColumn("bin", F.expr(passed))

@@ -51,7 +51,7 @@ class Lookup:
     def _fits_broadcast(self) -> bool:
         return self.size_bytes <= size_limit(self.table.sparkSession, MAX_BROADCAST_BYTES)
 
-    def attach(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def attach(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Left-join the table to ``rows``.
 
         A small table is broadcast. Otherwise the rows of each busy key, null included, are dealt out by
@@ -61,7 +61,7 @@ class Lookup:
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), keys, "left")
         hashed = rows.withColumn(SLICE, F.xxhash64(spread_by))
-        slices = Slices.fit(hashed, keys, SLICE)
+        slices = Slices.fit(hashed, keys, [SLICE])
         if not slices:
             return rows.join(self.table, keys, "left")
         dealt = slices.with_count(hashed).withColumn(SLICE, F.pmod(SLICE, SLICE_COUNT))
@@ -85,9 +85,11 @@ def asof_join(rows: DataFrame, history: DataFrame, key: str, time: str, history_
     added = [name for name in history.columns if name != key]
     ranked = F.struct(*history_order, *(name for name in added if name not in history_order))
     versions = history.where(F.col(key).isNotNull() & F.col(history_order[0]).isNotNull())
-    timeline = rows.withColumns({"_at": F.unix_micros(time), "_own": F.lit(True)}).unionByName(
+    # History rows have no tie-breaker, so they sort first. It lets a crowd of rows at one instant be sliced.
+    timeline = rows.withColumns({"_at": F.unix_micros(time), "_tie": F.hash(*rows.columns)}).unionByName(
         versions.select(key, F.unix_micros(history_order[0]).alias("_at"), ranked.alias("_match")),
         allowMissingColumns=True,
     )
-    matched = running(timeline, [key], ["_at"], {"_match": Running(F.max, F.col("_match"))})
-    return matched.where("_own").select(*rows.columns, *(F.col("_match")[name].alias(name) for name in added))
+    matched = running(timeline, [key], ["_at", "_tie"], {"_match": Running(F.max, F.col("_match"))})
+    own = matched.where(F.col("_tie").isNotNull())
+    return own.select(*rows.columns, *(F.col("_match")[name].alias(name) for name in added))

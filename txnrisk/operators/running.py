@@ -30,10 +30,10 @@ def running(
 
     With ``include_current`` the row and its ties count; without it only rows before it do.
 
-    Busy keys are cut along the first order column. Each slice is summarised by a partial aggregate, and
+    Busy keys are cut into slices along the order. Each slice is summarised by a partial aggregate, and
     starts with one extra row that carries the summaries of the slices before it.
     """
-    slices = Slices.fit(rows, keys, order[0]) if slices is None else slices
+    slices = Slices.fit(rows, keys, order) if slices is None else slices
     values = rows.withColumns({name: aggregate.value for name, aggregate in aggregates.items()})
 
     def accumulate(frame: DataFrame, partition: Sequence[str], by: Sequence[Column | str], inclusive: bool):
@@ -44,7 +44,7 @@ def running(
     if not slices:
         return accumulate(values, keys, order, include_current)
 
-    sliced = slices.assign(values, order[0])
+    sliced = slices.assign(values, order)
     summaries = (
         sliced.where(F.col(SLICE_COUNT) > 1)
         .groupBy(*keys, SLICE)

@@ -38,6 +38,7 @@ class ShareRule(NamedTuple):
     hold: timedelta
 
 
+# The rules that page someone: over 1% of answers slower than 20 ms, and over 5% of calls scored as high risk.
 SERVICE_RULES = (
     ShareRule("HighInferenceLatency", "warning", "latency_ms > 20", "latency_ms IS NOT NULL", 1, 2 * MINUTE),
     ShareRule("FraudRateSpike", "critical", f"score > {HIGH_RISK}D", "true", 5, 3 * MINUTE),

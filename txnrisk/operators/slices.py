@@ -9,6 +9,7 @@ per shuffle partition, however large the data, which is what makes the cuts safe
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from operator import add
 from typing import Self
 
 import pyarrow as pa
@@ -21,27 +22,28 @@ SLICE = "_slice"
 SLICE_COUNT = "_slice_count"
 
 _CUTS = "_cuts"
+_PLACE = "_place"
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 64
 
 
 @dataclass(frozen=True)
 class Slices:
-    """For each busy key, the positions at which its next slice begins. Other keys are one slice."""
+    """For each busy key, the places in its order at which the next slice begins. Other keys are one slice."""
 
     keys: tuple[str, ...]
     cuts: pa.Table | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Self:
-        """Choose cuts along ``position``. This reads the rows twice, so they should be cheap to read."""
+    def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Choose cuts along the ``order`` columns. This reads the rows twice, so they should be cheap to read."""
         spark, total = rows.sparkSession, rows.count()
         fair_share = max(size_limit(spark, MIN_BUSY_KEY_ROWS), math.ceil(total / parallelism(spark)))
         if total <= fair_share:
             return cls(tuple(keys), None)
         slice_rows = math.ceil(fair_share / _SLICES_PER_TASK)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*keys, F.col(position).alias(_CUTS)).sample(stride / slice_rows, seed=0)
+        sample = rows.select(*keys, F.struct(*order).alias(_CUTS)).sample(stride / slice_rows, seed=0)
         positions = sample.groupBy(*keys).agg(F.sort_array(F.collect_list(_CUTS)).alias(_CUTS))
         cuts = F.array_distinct(F.filter(_CUTS, lambda _, index: (index > 0) & (index % stride == 0)))
         found = positions.where(F.size(_CUTS) > stride * _SLICES_PER_TASK).withColumn(_CUTS, cuts).toArrow()
@@ -54,24 +56,28 @@ class Slices:
         """The values that a key column takes among the busy keys."""
         return self.cuts[key].to_pylist() if self else []
 
-    def repeated_at(self, offsets: Sequence[int]) -> Self:
-        """Cuts that also balance copies of the rows whose positions are moved by these offsets."""
-        moved = [sorted({cut + offset for cut in cuts for offset in offsets}) for cuts in self.cuts[_CUTS].to_pylist()]
-        return replace(self, cuts=self.cuts.drop_columns(_CUTS).append_column(_CUTS, pa.array(moved)))
+    def moved_by(self, offsets: Sequence[tuple[int, ...]]) -> Self:
+        """Cuts for copies of the rows that lie at these offsets, each with one number per order column."""
+
+        def moved(cuts: list[dict]) -> list[tuple]:
+            return sorted({tuple(map(add, cut.values(), offset)) for cut in cuts for offset in offsets})
+
+        column = pa.array([moved(cuts) for cuts in self.cuts[_CUTS].to_pylist()], self.cuts[_CUTS].type)
+        return replace(self, cuts=self.cuts.drop_columns(_CUTS).append_column(_CUTS, column))
 
     def with_count(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE_COUNT``, the number of slices of each row's key."""
         counts = self._table(rows).withColumn(_CUTS, F.size(_CUTS))
         return self._attach(rows, counts).withColumn(SLICE_COUNT, F.coalesce(_CUTS, F.lit(0)) + 1).drop(_CUTS)
 
-    def assign(self, rows: DataFrame, position: str) -> DataFrame:
-        """Add ``SLICE_COUNT`` and ``SLICE``, which counts from 0 and never falls as the position rises."""
-        sliced = self._attach(rows, self._table(rows)).withColumn(SLICE, F.lit(0))
+    def assign(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add ``SLICE_COUNT`` and ``SLICE``, which counts from 0 and never falls along the order."""
+        sliced = self._attach(rows, self._table(rows)).withColumns({SLICE: F.lit(0), _PLACE: F.struct(*order)})
         # A binary search, unrolled into projections so that it stays inside generated code.
         for bit in reversed(range(max(map(len, self.cuts[_CUTS])).bit_length())):
-            passed = F.get(_CUTS, F.col(SLICE) + (2**bit - 1)) <= F.col(position)
+            passed = F.get(_CUTS, F.col(SLICE) + (2**bit - 1)) <= F.col(_PLACE)
             sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**bit).otherwise(0))
-        return sliced.withColumn(SLICE_COUNT, F.coalesce(F.array_size(_CUTS), F.lit(0)) + 1).drop(_CUTS)
+        return sliced.withColumn(SLICE_COUNT, F.coalesce(F.array_size(_CUTS), F.lit(0)) + 1).drop(_CUTS, _PLACE)
 
     def _table(self, rows: DataFrame) -> DataFrame:
         return rows.sparkSession.createDataFrame(self.cuts)

@@ -6,15 +6,21 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import EPOCH, MICROSECOND, micros, period_number
+from txnrisk.functions.clock import from_micros, micros, period_number
 
 
-def newest_time(rows: DataFrame, time: str = "event_ts") -> datetime:
-    """The greatest time in a table, or the epoch if it is empty.
+def time_range(rows: DataFrame, time: str = "event_ts") -> tuple[datetime, datetime]:
+    """The least and the greatest time in a table; the epoch twice if it is empty.
 
-    As a plain value it reaches the scans of later filters, which then skip files and row groups.
+    As plain values they reach the scans of later filters, which then skip files and row groups.
     """
-    return EPOCH + (rows.agg(F.unix_micros(F.max(time))).first()[0] or 0) * MICROSECOND
+    oldest, newest = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return from_micros(oldest or 0), from_micros(newest or 0)
+
+
+def newest_time(rows: DataFrame, time: str = "event_ts") -> datetime:
+    """The greatest time in a table."""
+    return time_range(rows, time)[1]
 
 
 def lookback(

@@ -100,7 +100,7 @@ def _signals_at_own_time(payments: DataFrame, limits: BurstLimits) -> DataFrame:
         "history_amount": Total(amount, HISTORY, HISTORY_GAP),
         "history_days": Distinct(period_number("event_ts", DAY), HISTORY, HISTORY_GAP),
     }
-    return _against_history(with_trailing(payments, "user_id", "event_ts", measures), limits)
+    return _against_history(with_trailing(payments, "user_id", "event_ts", measures, "transaction_id"), limits)
 
 
 def point_in_time_signals(payments: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def recent_signals(payments: DataFrame, now: datetime, span: timedelta) -> DataF
 def with_rolling_counts(payments: DataFrame) -> DataFrame:
     """Add the user's number of payments in the hour and the day up to each payment, itself included."""
     counts = {"txn_count_1h": Total(F.lit(1), HOUR), "txn_count_24h": Total(F.lit(1), DAY)}
-    return with_trailing(payments, "user_id", "event_ts", counts)
+    return with_trailing(payments, "user_id", "event_ts", counts, spread_by="transaction_id")
 
 
 def with_amount_zscore(payments: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def with_amount_zscore(payments: DataFrame) -> DataFrame:
     """
     spread = F.when(F.min("amount") < F.max("amount"), F.stddev_samp("amount"))
     users = payments.groupBy("user_id").agg(mean_amount().alias("_mean"), spread.alias("_spread"))
-    joined = Lookup.of(users, ["user_id"]).attach(payments, spread_by="transaction_id")
+    joined = Lookup.of(users, ["user_id"]).attach(payments, spread_by=F.struct("transaction_id", "event_ts"))
     zscore = F.try_divide(F.col("amount").cast("double") - F.col("_mean"), "_spread")
     return joined.select(*payments.columns, zscore.alias("amount_zscore"))
 

@@ -22,7 +22,7 @@ def write_chunks(payments: DataFrame, path: str) -> None:
 
     Range partitioning gives a quiet hour one file, and cuts a busy hour or user into several.
     """
-    order = [F.col(_CHUNK), F.col("user_id"), F.desc("event_ts")]
+    order = [F.col(_CHUNK), F.col("user_id"), F.desc("event_ts"), F.col("transaction_id")]
     chunked = payments.withColumn(_CHUNK, _chunk_name(F.col("event_ts")))
     tasks = parallelism(payments.sparkSession)
     chunked.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.partitionBy(_CHUNK).parquet(path)
