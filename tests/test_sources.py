@@ -57,6 +57,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed, rows):
     assert tuples(keyed.read(), "value") == [(2,)]
 
 
+def test_batches_count_even_where_the_cluster_writes_no_success_markers(spark, keyed, rows):
+    with session_conf(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        keyed.load(rows(("a", NOON, 1)))
+    assert (keyed.read().count(), keyed.read(days=[]).count()) == (1, 0)
+
+
 def test_replacing_a_range_drops_its_other_rows(keyed, rows):
     keyed.upsert(rows(("a", NOON, 1), ("b", NOON, 2), ("b", NOON + HOUR, 3)))
     keyed.replace_where(rows(("a", NOON, 5)), F.col("seen") == NOON)

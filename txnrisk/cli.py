@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -56,7 +57,9 @@ def _stream_velocity(spark: SparkSession, options: argparse.Namespace) -> None:
         messages = KafkaTopic(options.kafka).stream(spark, max_records_per_batch=options.batch_limit)
     else:
         messages = FolderTopic(options.folder).stream(spark, max_files_per_batch=options.batch_limit)
-    run(start_velocity(messages, velocity_table(spark, options.table), options.checkpoint, live=not options.backlog))
+    table = velocity_table(spark, options.table)
+    with suppress(KeyboardInterrupt):
+        run(start_velocity(messages, table, options.checkpoint, live=not options.backlog))
 
 
 def _refresh_rollup(spark: SparkSession, options: argparse.Namespace) -> None:

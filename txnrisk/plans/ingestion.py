@@ -61,7 +61,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _writable_payments(spark: SparkSession, data_dir: str, folder: str) -> AppendTable:
     """A data folder is never written to, so a load continues its payments in a table of its own."""
     table = payments_table(spark, f"{folder}/payments")
-    table.append(read_table(spark, data_dir, "payments"))
+    table.load(read_table(spark, data_dir, "payments"))
     return table
 
 

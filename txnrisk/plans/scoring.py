@@ -99,7 +99,7 @@ def live_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "live_score_stream")
     tables, model = ScoringTables.in_folder(spark, folder), production_model(spark, data_dir)
     windows = velocity_table(spark, f"{folder}/windows")
-    windows.upsert(read_table(spark, data_dir, "velocity_store"))
+    windows.load(read_table(spark, data_dir, "velocity_store"))
     messages, requests = (stream_table(spark, data_dir, name) for name in ("txn_messages", "score_requests"))
     run(*start_live_scoring(messages, requests, windows, model, tables, f"{folder}/checkpoint", live=False))
     return tables.responses.read()

@@ -44,6 +44,10 @@ class AppendTable:
         """Add rows. A batch that carries the ``once`` label of a stored batch is a replay, and is skipped."""
         self._add(self._conform(rows), once)
 
+    def load(self, rows: DataFrame) -> None:
+        """Add a batch that spans many days, such as the table's first rows."""
+        self._add(self._clustered(self._conform(rows)))
+
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The table's rows, or those of the given UTC dates without opening any other file."""
         return self._read(self._live(self._batches()), days)
@@ -61,7 +65,7 @@ class AppendTable:
         stored = self._batches()
         live = self._live(stored)
         if len(live) > 1:
-            self._write(self._read(live, None), live[-1].number, _SNAPSHOT)
+            self._write(self._clustered(self._read(live, None)), live[-1].number, _SNAPSHOT)
         return [batch.folder for batch in stored if batch.number < live[-1].number]
 
     def _batches(self) -> list[_Batch]:
@@ -82,6 +86,10 @@ class AppendTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Give each task an equal stretch of rows in time order, so it writes few files and a busy day is split."""
+        return rows.repartitionByRange(self.time_column, rows.columns[0]) if self.time_column else rows
+
     def _add(self, rows: DataFrame, once: str | None = None) -> None:
         stored = self._batches()
         if not any(batch.label == once for batch in stored):
@@ -90,11 +98,10 @@ class AppendTable:
     def _write(self, rows: DataFrame, number: int, label: str) -> None:
         folder = f"{self.path}/{_BATCH}={number:010d}_{uuid.uuid4().hex}_{label}"
         if self.time_column is None:
-            rows.write.parquet(folder)
+            writer = rows.write
         else:
-            # Rebalancing gathers a quiet day into one file and splits a busy day over many tasks.
-            by_day = rows.withColumn(_DAY, utc_date(self.time_column)).hint("rebalance", _DAY)
-            by_day.write.partitionBy(_DAY).parquet(folder)
+            writer = rows.withColumn(_DAY, utc_date(self.time_column)).write.partitionBy(_DAY)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
     def _scan(self, batches: list[_Batch], days: Sequence[date] | None) -> DataFrame:
         schema = f"{self.schema}, {_REMOVED} boolean, {_BATCH} string, {_DAY} date"
@@ -102,7 +109,10 @@ class AppendTable:
             return local_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(batch.folder for batch in batches))
-        return rows if days is None else rows.where(F.col(_DAY).cast("string").isin([str(day) for day in days]))
+        if days is None:
+            return rows
+        dates = ", ".join(f"DATE '{day}'" for day in days)
+        return rows.where(f"{_DAY} IN ({dates})" if dates else "false")
 
     def _read(self, batches: list[_Batch], days: Sequence[date] | None) -> DataFrame:
         return self._scan(batches, days).drop(_REMOVED, _BATCH, _DAY)

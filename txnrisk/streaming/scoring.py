@@ -90,7 +90,8 @@ def start_live_scoring(
     """Run the velocity stream, and beside it a scoring stream that reads its latest days anew for every batch.
 
     A request gets its user's newest window that had started when it was received, so neither a replay nor
-    an event dated in the future hands it a later one. On a backlog the features catch up first.
+    an event dated in the future hands it a later one. On a backlog the features catch up first, so that
+    window is complete, and may hold events from the minutes after the request.
     """
     snapshots = scratch_folder(windows.spark).path
 
