@@ -1,7 +1,10 @@
 """Streams give the batch result however their input is cut up, stopped and replayed."""
 
+import os
+import signal
 import time
 from pathlib import Path
+from threading import Timer
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +19,7 @@ from txnrisk.plans import feature_store, feature_store_sql, graph_sql, ingestion
 from txnrisk.sources import schemas
 from txnrisk.sources.tables import read_table
 from txnrisk.streaming import features, graph, ingestion, metrics
-from txnrisk.streaming.runner import run, start
+from txnrisk.streaming.runner import run, start, stop_request
 from txnrisk.streaming.scoring import ScoringTables, start_live_scoring, start_scoring
 
 
@@ -108,6 +111,15 @@ def test_a_failing_sink_stops_the_stream_and_gets_the_same_batch_again(spark, in
     assert labels == [f"{query.id}-0"] * 2
 
 
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_stops_a_live_stream_cleanly(spark, inbox, number):
+    query = start(inbox.deliver(spark.range(3)), lambda _batch, _label: None, inbox.checkpoint, MINUTE)
+    with stop_request() as stopped:
+        Timer(2, os.kill, (os.getpid(), number)).start()
+        run(query, until=stopped)
+    assert not query.isActive and query.exception() is None
+
+
 def test_every_message_is_accepted_or_quarantined_once(spark, small_data_dir, tmp_path, inbox):
     topic = read_table(spark, small_data_dir, "txn_messages")
     accepted = ingestion.accepted_table(spark, str(tmp_path / "accepted"))

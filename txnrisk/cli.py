@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -27,7 +26,7 @@ from txnrisk.session import build_session
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.topics import FolderTopic, KafkaTopic
 from txnrisk.streaming.features import start_velocity, velocity_table
-from txnrisk.streaming.runner import run
+from txnrisk.streaming.runner import run, stop_request
 
 QUERIES = {
     name: query
@@ -58,8 +57,8 @@ def _stream_velocity(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         messages = FolderTopic(options.folder).stream(spark, max_files_per_batch=options.batch_limit)
     table = velocity_table(spark, options.table)
-    with suppress(KeyboardInterrupt):
-        run(start_velocity(messages, table, options.checkpoint, live=not options.backlog))
+    with stop_request() as stopped:
+        run(start_velocity(messages, table, options.checkpoint, live=not options.backlog), until=stopped)
 
 
 def _refresh_rollup(spark: SparkSession, options: argparse.Namespace) -> None:
