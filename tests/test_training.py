@@ -52,13 +52,14 @@ def assert_even_folds(scores):
         assert 0 < min(counts) >= max(counts) - 1
 
 
-def test_each_tree_takes_a_newton_step_on_the_weighted_logistic_loss(spark):
+def test_each_tree_takes_a_newton_step_even_if_the_cache_is_lost_after_every_stage(spark, monkeypatch):
+    monkeypatch.setattr("txnrisk.models.boosting.logger.info", lambda *_: spark.catalog.clearCache())
     rows = grid(spark, "x > 25 AND y % 3 = 0")
-    settings = replace(PAYMENT_MODEL, max_depth=1, max_trees=6, trees_per_stage=1, row_share=1.0, feature_share=1.0)
+    settings = replace(PAYMENT_MODEL, max_depth=1, max_trees=11, trees_per_stage=1, row_share=1.0, feature_share=1.0)
     model = boost(rows, rows.limit(0), 4.0, CARD, settings)
 
     frauds, legitimate, margin = 4.0 * 14 * 14, 14 * 26, 0.0
-    for _ in range(6):
+    for _ in range(11):
         probability = 1 / (1 + np.exp(-margin))
         margin += 0.05 * (frauds / (frauds + legitimate) - probability) / (probability * (1 - probability))
     assert tuples(rows.where("features[0] > 25").select(model.margin("features").alias("m")).distinct(), "m") == [

@@ -70,12 +70,12 @@ class Encoder:
         sources = {f"{name}_freq": name for name in self.by_frequency}
         sources |= {f"{name}_enc": name for name in self.by_position}
 
-        joined = rows.withColumns({f"_{feature}": _as_text(rows, name) for feature, name in sources.items()})
-        results = []
+        keyed = rows.withColumns({f"_{feature}": _as_text(rows, name) for feature, name in sources.items()})
+        joined, results = keyed, []
         for feature in sources:
             size_bytes, filled_rows, fallback = figures.get(feature, (0, 0, 0))
             table = self.codes.where(F.col("feature") == feature).select("value", "code").toDF(f"_{feature}", feature)
-            joined = Lookup(table, [f"_{feature}"], size_bytes).attach(joined, spread_by)
+            joined = Lookup(table, [f"_{feature}"], size_bytes).attach(joined, spread_by, unjoined=keyed)
             if feature.endswith("_freq"):
                 results.append(F.try_divide(feature, F.lit(filled_rows)).cast("float").alias(feature))
             else:

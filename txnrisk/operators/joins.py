@@ -51,20 +51,20 @@ class Lookup:
     def _fits_broadcast(self) -> bool:
         return self.size_bytes <= size_limit(self.table.sparkSession, MAX_BROADCAST_BYTES)
 
-    def attach(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+    def attach(self, rows: DataFrame, spread_by: Column | str, unjoined: DataFrame | None = None) -> DataFrame:
         """Left-join the table to ``rows``.
 
         A small table is broadcast. Otherwise the rows of each busy key, null included, are dealt out by
-        the hash of ``spread_by``, and only that key's table row is repeated to meet them.
+        the hash of ``spread_by``, and only that key's table row is repeated to meet them. In a chain of
+        lookups, busy keys are looked for in the ``unjoined`` rows, so that no earlier join runs twice.
         """
-        keys = list(self.keys)
+        keys, source = list(self.keys), rows if unjoined is None else unjoined
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), keys, "left")
-        hashed = rows.withColumn(SLICE, F.xxhash64(spread_by))
-        slices = Slices.fit(hashed, keys, [SLICE])
+        slices = Slices.fit(source.withColumn(SLICE, F.xxhash64(spread_by)), keys, [SLICE])
         if not slices:
             return rows.join(self.table, keys, "left")
-        dealt = slices.with_count(hashed).withColumn(SLICE, F.pmod(SLICE, SLICE_COUNT))
+        dealt = slices.with_count(rows).withColumn(SLICE, F.pmod(F.xxhash64(spread_by), SLICE_COUNT))
         every_slice = F.explode(F.sequence(F.lit(0), F.col(SLICE_COUNT) - 1))
         repeated = slices.with_count(self.table).withColumn(SLICE, every_slice)
         return dealt.drop(SLICE_COUNT).join(repeated.drop(SLICE_COUNT), [*keys, SLICE], "left").drop(SLICE)
