@@ -24,7 +24,7 @@ def _insert_new(table: AppendTable, payments: DataFrame, order: list[str]) -> Da
     """Add and return the first payment of each key that the table lacks."""
     candidates = Lookup.of(first_per_key(payments, order), PAYMENT_KEY)
     # Only the candidates' days are read, and for a small batch only their keys are shuffled.
-    stored = candidates.prune(table.read(table.days_of(candidates.table)).select(*PAYMENT_KEY))
+    stored = candidates.prune(table.read(table.days_of(candidates.table)).select(*PAYMENT_KEY), "event_ts")
     new = materialize(candidates.table.join(stored, PAYMENT_KEY, "left_anti"))
     if not new.isEmpty():
         table.append(new)

@@ -58,22 +58,27 @@ class Lookup:
         the hash of ``spread_by``, and only that key's table row is repeated to meet them. In a chain of
         lookups, busy keys are looked for in the ``unjoined`` rows, so that no earlier join runs twice.
         """
-        keys, source = list(self.keys), rows if unjoined is None else unjoined
+        return self._join(rows, "left", spread_by, rows if unjoined is None else unjoined)
+
+    def prune(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+        """Keep the rows that match a key. Busy keys are dealt out as in ``attach``."""
+        return self._join(rows, "left_semi", spread_by, rows)
+
+    def exclude(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+        """Keep the rows that match no key. Busy keys are dealt out as in ``attach``."""
+        return self._join(rows, "left_anti", spread_by, rows)
+
+    def _join(self, rows: DataFrame, how: str, spread_by: Column | str, source: DataFrame) -> DataFrame:
+        keys = list(self.keys)
         if self._fits_broadcast:
-            return rows.join(F.broadcast(self.table), keys, "left")
+            return rows.join(F.broadcast(self.table), keys, how)
         slices = Slices.fit(source.withColumn(SLICE, F.xxhash64(spread_by)), keys, [SLICE])
         if not slices:
-            return rows.join(self.table, keys, "left")
+            return rows.join(self.table, keys, how)
         dealt = slices.with_count(rows).withColumn(SLICE, F.pmod(F.xxhash64(spread_by), SLICE_COUNT))
         every_slice = F.explode(F.sequence(F.lit(0), F.col(SLICE_COUNT) - 1))
         repeated = slices.with_count(self.table).withColumn(SLICE, every_slice)
-        return dealt.drop(SLICE_COUNT).join(repeated.drop(SLICE_COUNT), [*keys, SLICE], "left").drop(SLICE)
-
-    def prune(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows that match no key if that needs no shuffle; otherwise leave them to a later join."""
-        if not self._fits_broadcast:
-            return rows
-        return rows.join(F.broadcast(self.table.select(*self.keys)), list(self.keys), "left_semi")
+        return dealt.drop(SLICE_COUNT).join(repeated.drop(SLICE_COUNT), [*keys, SLICE], how).drop(SLICE)
 
 
 def asof_join(rows: DataFrame, history: DataFrame, key: str, time: str, history_order: Sequence[str]) -> DataFrame:

@@ -77,7 +77,7 @@ def velocity_signals(payments: DataFrame, now: datetime, limits: BurstLimits = B
     """Per user active in the last ten minutes: that activity against their 30-day habits, with burst flags."""
     recent = Lookup.of(recent_activity(payments, now).select("user_id", *_RECENT_MEASURES), ["user_id"])
     history = (
-        active_days(recent.prune(payments), now)
+        active_days(recent.prune(payments, spread_by="event_ts"), now)
         .groupBy("user_id")
         .agg(
             F.sum("daily_count").alias("history_count"),
@@ -131,7 +131,8 @@ def backtest_flags(payments: DataFrame, limits: BurstLimits = BURST_LIMITS) -> D
 def recent_signals(payments: DataFrame, now: datetime, span: timedelta) -> DataFrame:
     """``point_in_time_signals`` of the last ``span`` only, from just the history that those payments need."""
     active = Lookup.of(lookback(payments, now, span).select("user_id").distinct(), ["user_id"])
-    return lookback(point_in_time_signals(active.prune(lookback(payments, now, span + HISTORY))), now, span)
+    history = active.prune(lookback(payments, now, span + HISTORY), spread_by="transaction_id")
+    return lookback(point_in_time_signals(history), now, span)
 
 
 def with_rolling_counts(payments: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def start_graph(
     def update(changed: DataFrame, _label: str) -> None:
         edges.upsert(changed)
         touched = Lookup.of(changed.select(graph.DEVICE).distinct(), [graph.DEVICE])
-        devices.upsert(graph.device_stats(touched.prune(edges.read())).withColumns(graph.ring_flags()))
+        devices.upsert(graph.device_stats(touched.prune(edges.read(), "card1")).withColumns(graph.ring_flags()))
 
     cards = transactions.select(KEY, graph.CARD, "transaction_amt", "is_fraud")
     links = graph.edges(cards.join(identity.select(KEY, graph.DEVICE), KEY))

@@ -107,7 +107,7 @@ def start_live_scoring(
             return with_started_window(batch, windows.read(days=[]), time="received_at")
         recent = windows.read([first + offset * DAY for offset in range((last - first).days + 1)])
         callers = Lookup.of(batch.select("user_id").distinct(), ["user_id"])
-        known = materialize(callers.prune(recent.unionByName(settled_before(first))))
+        known = materialize(callers.prune(recent.unionByName(settled_before(first)), spread_by="window_start"))
         return with_started_window(batch, known, time="received_at")
 
     features = start_velocity(messages, windows, f"{checkpoint}/features", live)
