@@ -2,15 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.session import is_local
 from txnrisk.sources.storage import TemporaryFolder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
@@ -63,3 +66,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     column pruning, and its row count comes from the file footers.
     """
     return store(rows, f"{scratch_folder(rows.sparkSession).path}/rows")
+
+
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of many steps, whose first argument is a DataFrame, run at once and store its result.
+
+    Each step's shuffle files are released when the step ends, and the job's scratch tables when the job
+    does, so the disk that it needs is that of its largest step rather than the sum.
+    """
+
+    @wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = rows.sparkSession
+        folder, setting = scratch_folder(spark), spark.conf.get(_RELEASE_SHUFFLES)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            with scratch_scope():
+                return store(job(rows, *args, **kwargs), f"{folder.path}/rows")
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, setting)
+
+    return run
