@@ -9,6 +9,7 @@ text or one without words has none, and links with nothing. Rows without a ``doc
 of rows that share one the greatest text counts.
 """
 
+import sys
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -76,13 +77,12 @@ def keep_one_per_group(
 
 @dataclass(frozen=True)
 class _Corpus:
-    """The classes of equal sets, and the prefixes and segments of those that share enough to have a link."""
+    """The classes of equal sets, and the keys and prefixes of those that share enough to have a link."""
 
     min_percent: int
     members: DataFrame
+    sets: DataFrame
     prefixes: DataFrame
-    outlines: Lookup
-    segments: Lookup
 
     @classmethod
     def of(cls, docs: DataFrame, min_percent: int, shingle_words: int) -> Self:
@@ -96,21 +96,13 @@ class _Corpus:
         members = materialize(_with_smallest_id(sized, "fingerprint", "class_id"))
 
         size, keys = F.col("n_shingles"), F.col("keys")
-        shared = shared_keys(texts, shingle_words, members.agg(F.sum(size)).first()[0] or 0)
-        leading = shared.join(members.where("doc_id = class_id").drop("class_id"), "doc_id")
-        sets = materialize(leading.where(100 * F.size(keys).cast("bigint") >= min_percent * size))
-        outlines = sets.withColumn("fragments", F.array_distinct(F.transform(keys, _fragment)))
-        cut = outlines.select("doc_id", F.explode("fragments").alias("fragment"), keys)
-        segments = cut.withColumn("keys", F.filter(keys, lambda key: _fragment(key) == F.col("fragment")))
+        min_keys = (floor_div(min_percent * size - 1, 100) + 1).alias("min_keys")
+        leading = members.where("doc_id = class_id AND n_shingles > 0").select("doc_id", size, min_keys)
+        sets = materialize(shared_keys(texts, shingle_words, members.agg(F.sum(size)).first()[0] or 0, leading))
         # Shingles that no other document holds come first in the order, and use up part of the prefix.
-        prefix = F.slice(keys, 1, (F.size(keys) - floor_div(min_percent * size - 1, 100)).cast("int"))
-        return cls(
-            min_percent,
-            members,
-            sets.select("doc_id", size, _reaches(prefix, min_percent).alias("prefix")),
-            Lookup.of(outlines.select("doc_id", "fragments"), ["doc_id"]),
-            Lookup.of(segments, ["doc_id", "fragment"]),
-        )
+        prefix = F.slice(keys, 1, (F.size(keys) - F.col("min_keys") + 1).cast("int"))
+        prefixes = sets.select("doc_id", size, _reaches(prefix, min_percent).alias("prefix"))
+        return cls(min_percent, members, sets, prefixes)
 
     def links_among(self, candidates: DataFrame) -> DataFrame:
         """Count the candidates' overlaps fragment by fragment, sum them, and keep the pairs that are similar."""
@@ -119,11 +111,14 @@ class _Corpus:
             F.greatest("one.doc_id", "other.doc_id").alias("right"),
             (F.col("one.n_shingles") + F.col("other.n_shingles")).alias("sizes"),
         )
-        outlined = self.outlines.attach(materialize(pairs.distinct()).withColumn("doc_id", F.col("left")), "right")
+        pairs = materialize(pairs.distinct())
+        involved = Lookup.of(pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct(), ["doc_id"])
+        outlines, segments = _cut_into_segments(involved.prune(self.sets, spread_by="doc_id"))
+        outlined = outlines.attach(pairs.withColumn("doc_id", F.col("left")), spread_by="right")
         joined = parts = materialize(outlined.select(*pairs.columns, F.explode("fragments").alias("fragment")))
         for side, partner in (("left", "right"), ("right", "left")):
             rows, unjoined = (frame.withColumn("doc_id", F.col(side)) for frame in (joined, parts))
-            joined = self.segments.attach(rows, partner, unjoined).withColumnRenamed("keys", f"{side}_keys")
+            joined = segments.attach(rows, partner, unjoined).withColumnRenamed("keys", f"{side}_keys")
         partial_overlap = F.array_size(F.array_intersect("left_keys", "right_keys"))
         summed = joined.groupBy(*pairs.columns).agg(F.sum(partial_overlap).alias("overlap"))
         overlap, union = F.col("overlap"), F.col("sizes") - F.col("overlap")
@@ -131,8 +126,17 @@ class _Corpus:
         return similar.select("left", "right", overlap, (overlap / union).alias("jaccard"))
 
 
-def _fragment(key: Column) -> Column:
-    return F.shiftright(key, HASH_BITS - _FRAGMENT_BITS)
+def _cut_into_segments(sets: DataFrame) -> tuple[Lookup, Lookup]:
+    """The ``fragments`` that each document has keys in, and its ``keys`` in each. The latter are never broadcast."""
+
+    def fragment(key: Column) -> Column:
+        return F.shiftright(key, HASH_BITS - _FRAGMENT_BITS)
+
+    outlines = sets.withColumn("fragments", F.array_distinct(F.transform("keys", fragment)))
+    cut = outlines.select("doc_id", F.explode("fragments").alias("fragment"), "keys")
+    segments = materialize(cut.withColumn("keys", F.filter("keys", lambda key: fragment(key) == F.col("fragment"))))
+    by_document = Lookup.of(segments.groupBy("doc_id").agg(F.collect_list("fragment").alias("fragments")), ["doc_id"])
+    return by_document, Lookup(segments, ["doc_id", "fragment"], size_bytes=sys.maxsize)
 
 
 def _reaches(prefix: Column, min_percent: int) -> Column:

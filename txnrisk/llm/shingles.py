@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.arrow import to_lists
 from txnrisk.llm.documents import shares
-from txnrisk.llm.texts import CHUNK_BYTES, begins_run, chunks, grouped, map_chunks, mixed, window_hashes, words
+from txnrisk.llm.texts import CHUNK_BYTES, begins_run, chunks, grouped, map_chunks, ranges, window_hashes, words
 from txnrisk.session import MIN_BUSY_KEY_ROWS, size_limit
 
 HASH_BITS = 57
@@ -24,6 +24,7 @@ SHARD_ENTRIES = 1 << 20
 MAX_BUSY_SHINGLES = 1 << 20
 
 _SAMPLED_PER_BUSY_SHINGLE = 8
+_PRIME, _MULTIPLIER = 2**31 - 1, 1_327_217_885
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -53,12 +54,14 @@ def holder_bound(key: Column) -> Column:
     return F.pow(2, F.shiftright(key, HASH_BITS) + 1)
 
 
-def shared_keys(texts: DataFrame, size: int, n_entries: int) -> DataFrame:
-    """``doc_id`` and the sorted ``keys`` of those of its shingles that another document holds too.
+def shared_keys(texts: DataFrame, size: int, n_entries: int, wanted: DataFrame) -> DataFrame:
+    """Add to the ``wanted`` documents the sorted ``keys`` of those of their shingles that another document holds too.
+
+    ``wanted`` has a unique ``doc_id`` and ``min_keys``; a document with fewer keys than that is left out.
 
     The ``n_entries`` pairs of a document and a shingle are dealt into shards by shingle and counted there.
     Busy shingles are dealt by document instead, so that none fills a shard; their counts are estimates,
-    which only decide their place in the order.
+    which only decide their place in the order. The shared entries are then dealt back by document.
     """
     n_shards = shares(texts.sparkSession, n_entries, SHARD_ENTRIES)
     busy_shingles, busy_counts = _busy_shingles(texts, size)
@@ -68,8 +71,9 @@ def shared_keys(texts: DataFrame, size: int, n_entries: int) -> DataFrame:
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], 2 * CHUNK_BYTES)):
             sets = shingle_sets(rows["text"], size)
             shingles, holders = np.concatenate(sets), np.repeat(rows["doc_id"].to_numpy(), list(map(len, sets)))
-            routes = np.where(busy.get_indexer(shingles) < 0, shingles, mixed(holders.view(np.uint64)).view(np.int64))
-            order, shards, counts = grouped(routes % n_shards)
+            routes, is_busy = shingles % n_shards, busy.get_indexer(shingles) >= 0
+            routes[is_busy] = _home(holders[is_busy], n_shards)
+            order, shards, counts = grouped(routes)
             columns = [shards, to_lists(shingles[order], counts), to_lists(holders[order], counts)]
             yield pa.record_batch(columns, ["shard", "shingles", "holders"])
 
@@ -81,12 +85,30 @@ def shared_keys(texts: DataFrame, size: int, n_entries: int) -> DataFrame:
         shared = np.flatnonzero(frequencies[codes] > 1)
         bands = np.log2(frequencies[codes[shared]]).astype(np.int64)
         keys = (bands << HASH_BITS) | (shingles[shared] % (1 << HASH_BITS))
-        order, doc_ids, counts = grouped(holders[shared])
-        return pa.table({"doc_id": doc_ids, "keys": to_lists(keys[order], counts)})
+        order, homes, counts = grouped(_home(holders[shared], n_shards))
+        lists = (to_lists(values[order], counts) for values in (keys, holders[shared]))
+        return pa.table([homes, *lists], ["home", "keys", "holders"])
 
     dealt = texts.mapInArrow(deal, "shard bigint, shingles array<bigint>, holders array<bigint>")
-    found = dealt.groupBy("shard").applyInArrow(count, "doc_id bigint, keys array<bigint>").repartition("doc_id")
-    return found.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("keys"))).alias("keys"))
+    found = dealt.groupBy("shard").applyInArrow(count, "home bigint, keys array<bigint>, holders array<bigint>")
+    waiting = wanted.withColumn("home", _home(F.col("doc_id"), n_shards))
+    schema = wanted.withColumn("keys", F.lit(None).cast("array<bigint>")).schema
+    return waiting.groupBy("home").cogroup(found.groupBy("home")).applyInArrow(_gather, schema)
+
+
+def _home(doc_id: np.ndarray | Column, n_shards: int) -> np.ndarray | Column:
+    """A hash of the id that NumPy and Spark compute alike, although they differ on negative remainders."""
+    return (doc_id % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % n_shards
+
+
+def _gather(docs: pa.Table, entries: pa.Table) -> pa.Table:
+    keys, holders = (pc.list_flatten(entries[name]).to_numpy() for name in ("keys", "holders"))
+    order = np.lexsort([keys, holders])
+    starts, ends = (np.searchsorted(holders[order], docs["doc_id"].to_numpy(), side) for side in ("left", "right"))
+    enough = ends - starts >= docs["min_keys"].to_numpy()
+    counts = (ends - starts)[enough]
+    lists = to_lists(keys[order[ranges(starts[enough], counts)]], counts)
+    return docs.drop_columns("home").filter(enough).append_column("keys", lists)
 
 
 def _busy_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
