@@ -10,11 +10,6 @@ from txnrisk.sources.batch_tables import AppendTable, KeyedTable
 from txnrisk.sources.workspace import materialize
 
 
-def payments_table(spark: SparkSession, path: str) -> AppendTable:
-    """The payments table at a path, divided by day of ``event_ts``."""
-    return AppendTable(spark, path, schemas.PAYMENTS, time_column="event_ts")
-
-
 def rejected_lines_table(spark: SparkSession, path: str) -> KeyedTable:
     """The lines of one delivery that broke a rule, as they were delivered."""
     return KeyedTable(spark, path, schemas.PAYMENT_IMPORTS, key=("line_id",))
@@ -23,8 +18,8 @@ def rejected_lines_table(spark: SparkSession, path: str) -> KeyedTable:
 def _insert_new(table: AppendTable, payments: DataFrame, order: list[str]) -> DataFrame:
     """Add and return the first payment of each key that the table lacks."""
     candidates = Lookup.of(first_per_key(payments, order), PAYMENT_KEY)
-    # Only the candidates' days are read, and for a small batch only their keys are shuffled.
-    stored = candidates.prune(table.read(table.days_of(candidates.table)).select(*PAYMENT_KEY), "event_ts")
+    # Only the candidates' hours are read, and for a small batch only their keys are shuffled.
+    stored = candidates.prune(table.read(table.chunks_of(candidates.table)).select(*PAYMENT_KEY), "event_ts")
     new = materialize(candidates.table.join(stored, PAYMENT_KEY, "left_anti"))
     if not new.isEmpty():
         table.append(new)

@@ -1,12 +1,15 @@
 """Parquet tables that jobs change one whole batch at a time.
 
-Each batch is an ordinary Spark write into a subfolder of its own, and counts only once its
-``_SUCCESS`` marker exists. Nothing is overwritten, so an interrupted job leaves the table as it was
-and can simply be run again. A table has one writer at a time.
+Each batch is an ordinary Spark write into a subfolder of its own, and counts only once a new numbered
+manifest lists it. Nothing is overwritten, so an interrupted job leaves the table as it was and can simply
+be run again. The writer merges small batches as it goes, so the manifest stays short and neither reads
+nor writes list the table's folder. A table has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -16,106 +19,151 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnrisk.functions.clock import utc_date
+from txnrisk.session import parallelism
 from txnrisk.sources import storage
 from txnrisk.sources.tables import local_table
 
-_BATCH = "batch"
-_DAY = "chunk_day"
-_REMOVED = "_removed"
-_SNAPSHOT = "snapshot"
+# This many batches of one level are merged into one of the next, so a row is rewritten a few times at most.
+MERGE_FACTOR = 8
+
+Chunks = Sequence[str | date] | None
+
+_BATCH, _CHUNK, _REMOVED = "batch", "chunk", "_removed"
+_BULK_LEVEL = 100
+_REMEMBERED_LABELS = 64
 
 
 class _Batch(NamedTuple):
-    number: int
-    label: str
-    folder: str
+    name: str
+    level: int
+    chunks: list[str]
+
+
+class _Manifest(NamedTuple):
+    version: int
+    batches: list[_Batch]
+    labels: list[str]
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows. With ``time_column``, its files are divided by that column's UTC day."""
+    """A table that only grows.
+
+    With ``chunk_column``, its files are divided into chunks named by ``chunk_of`` that column, which is the
+    UTC day unless said otherwise. With ``order``, every batch is clustered so within its chunks.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    time_column: str | None = None
+    chunk_column: str | None = None
+    chunk_of: Callable[[str], Column] = utc_date
+    order: Sequence[Column] = ()
 
     def append(self, rows: DataFrame, once: str | None = None) -> None:
-        """Add rows. A batch that carries the ``once`` label of a stored batch is a replay, and is skipped."""
-        self._add(self._conform(rows), once)
+        """Add rows. A batch that carries the ``once`` label of a recent batch is a replay, and is skipped."""
+        conformed = self._conform(rows)
+        self._add(self._clustered(conformed) if self.order else conformed, once)
 
     def load(self, rows: DataFrame) -> None:
-        """Add a batch that spans many days, such as the table's first rows."""
-        self._add(self._clustered(self._conform(rows)))
+        """Add a batch that spans many chunks, such as the table's first rows."""
+        self._add(self._clustered(self._conform(rows), parallelism(self.spark)), level=_BULK_LEVEL)
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The table's rows, or those of the given UTC dates without opening any other file."""
-        return self._read(self._live(self._batches()), days)
+    def read(self, chunks: Chunks = None) -> DataFrame:
+        """The table's rows as they are now, or those of the given chunks without listing any other."""
+        return self._read(self._manifest().batches, chunks)
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The UTC dates under which these rows would be stored."""
-        return [day for (day,) in rows.select(utc_date(self.time_column)).distinct().collect()]
+    def chunks_of(self, rows: DataFrame) -> list[str]:
+        """The chunks in which these rows would be stored."""
+        return [chunk for (chunk,) in rows.select(self._chunk()).distinct().collect()]
+
+    def chunks_from(self, first: str) -> list[str]:
+        """The stored chunks whose names do not sort before ``first``."""
+        return [chunk for batch in self._manifest().batches for chunk in batch.chunks if chunk >= first]
+
+    def exists(self) -> bool:
+        """Whether anything was ever written."""
+        return storage.exists(self.spark, self._manifest_path(1))
 
     def compact(self) -> list[str]:
-        """Rewrite all batches so far as one, and return the folders that new readers no longer need.
-
-        The snapshot takes the number of the last batch in it, so the writer can carry on meanwhile. That
-        batch is not returned, because a replay of it is recognised by its label.
-        """
-        stored = self._batches()
-        live = self._live(stored)
-        if len(live) > 1:
-            self._write(self._clustered(self._read(live, None)), live[-1].number, _SNAPSHOT)
-        return [batch.folder for batch in stored if batch.number < live[-1].number]
-
-    def _batches(self) -> list[_Batch]:
-        batches = []
-        for name in storage.finished_folders(self.spark, self.path):
-            number, _attempt, label = name.removeprefix(f"{_BATCH}=").split("_", 2)
-            batches.append(_Batch(int(number), label, f"{self.path}/{name}"))
-        return batches
-
-    @staticmethod
-    def _live(batches: list[_Batch]) -> list[_Batch]:
-        """The newest snapshot, if there is one, and all batches after it."""
-        snapshots = [batch for batch in batches if batch.label == _SNAPSHOT]
-        if not snapshots:
-            return batches
-        return [snapshots[-1], *(batch for batch in batches if batch.number > snapshots[-1].number)]
+        """Rewrite all batches as one, and return the folders that new readers no longer need."""
+        manifest = self._manifest()
+        if len(manifest.batches) > 1:
+            manifest = self._commit(manifest, self._clustered(self._read(manifest.batches, None)), _BULK_LEVEL, kept=[])
+        spent = set(storage.subfolders(self.spark, self.path, _BATCH)) - {batch.name for batch in manifest.batches}
+        return sorted(map(self._folder, spent))
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{_BATCH}={name}"
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{version:010d}.json"
+
+    def _manifest(self) -> _Manifest:
+        """Versions have no gaps, so the newest is found by bisection."""
+
+        def is_absent(version: int) -> bool:
+            return not storage.exists(self.spark, self._manifest_path(version))
+
+        absent = 1
+        while not is_absent(absent):
+            absent *= 2
+        if absent == 1:
+            return _Manifest(0, [], [])
+        version = bisect_left(range(absent), True, lo=absent // 2 + 1, key=is_absent) - 1
+        stored = json.loads(storage.read_bytes(self.spark, self._manifest_path(version)))
+        return _Manifest(version, [_Batch(*batch) for batch in stored["batches"]], stored["labels"])
+
+    def _chunk(self) -> Column:
+        return self.chunk_of(self.chunk_column).cast("string")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Give each task an equal stretch of rows in time order, so it writes few files and a busy day is split."""
-        return rows.repartitionByRange(self.time_column, rows.columns[0]) if self.time_column else rows
-
-    def _add(self, rows: DataFrame, once: str | None = None) -> None:
-        stored = self._batches()
-        if not any(batch.label == once for batch in stored):
-            self._write(rows, stored[-1].number + 1 if stored else 1, once or "changes")
-
-    def _write(self, rows: DataFrame, number: int, label: str) -> None:
-        folder = f"{self.path}/{_BATCH}={number:010d}_{uuid.uuid4().hex}_{label}"
-        if self.time_column is None:
-            writer = rows.write
-        else:
-            writer = rows.withColumn(_DAY, utc_date(self.time_column)).write.partitionBy(_DAY)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-
-    def _scan(self, batches: list[_Batch], days: Sequence[date] | None) -> DataFrame:
-        schema = f"{self.schema}, {_REMOVED} boolean, {_BATCH} string, {_DAY} date"
-        if not batches:
-            return local_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(batch.folder for batch in batches))
-        if days is None:
+    def _clustered(self, rows: DataFrame, *tasks: int) -> DataFrame:
+        """Give each task an equal stretch of rows in chunk order, so it writes few files and a busy chunk is split."""
+        if self.chunk_column is None:
             return rows
-        dates = ", ".join(f"DATE '{day}'" for day in days)
-        return rows.where(f"{_DAY} IN ({dates})" if dates else "false")
+        return rows.repartitionByRange(*tasks, self._chunk(), *(self.order or [self.chunk_column, rows.columns[0]]))
+
+    def _add(self, rows: DataFrame, once: str | None = None, level: int = 0) -> None:
+        manifest = self._manifest()
+        if once in manifest.labels:
+            return
+        labels = [*manifest.labels, once][-_REMEMBERED_LABELS:] if once else manifest.labels
+        manifest = self._commit(manifest._replace(labels=labels), rows, level, manifest.batches)
+        while [batch.level for batch in manifest.batches[-MERGE_FACTOR:]] == [level] * MERGE_FACTOR:
+            merged, level = self._clustered(self._merge(manifest.batches[-MERGE_FACTOR:], None)), level + 1
+            manifest = self._commit(manifest, merged, level, manifest.batches[:-MERGE_FACTOR])
+
+    def _commit(self, before: _Manifest, rows: DataFrame, level: int, kept: list[_Batch]) -> _Manifest:
+        name, writer = f"{before.version + 1:010d}_{uuid.uuid4().hex}", rows.write
+        if self.chunk_column:
+            chunked = rows.withColumn(_CHUNK, self._chunk())
+            writer = chunked.sortWithinPartitions(_CHUNK, *self.order).write.partitionBy(_CHUNK)
+        writer.parquet(self._folder(name))
+        batch = _Batch(name, level, storage.subfolders(self.spark, self._folder(name), _CHUNK))
+        after = _Manifest(before.version + 1, [*kept, batch], before.labels)
+        storage.publish_text(self.spark, self._manifest_path(after.version), json.dumps(after._asdict()))
+        return after
+
+    def _scan(self, batches: list[_Batch], chunks: Chunks) -> DataFrame:
+        schema = f"{self.schema}, {_REMOVED} boolean, {_BATCH} string, {_CHUNK} string"
+        folders = [self._folder(batch.name) for batch in batches]
+        if chunks is not None:
+            wanted = set(map(str, chunks))
+            held = ((batch.name, chunk) for batch in batches for chunk in wanted.intersection(batch.chunks))
+            folders = [f"{self._folder(name)}/{_CHUNK}={chunk}" for name, chunk in held]
+        if not folders:
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _read(self, batches: list[_Batch], days: Sequence[date] | None) -> DataFrame:
-        return self._scan(batches, days).drop(_REMOVED, _BATCH, _DAY)
+    def _merge(self, batches: list[_Batch], chunks: Chunks) -> DataFrame:
+        """One batch with the same effect as these."""
+        return self._scan(batches, chunks).drop(_BATCH, _CHUNK)
+
+    def _read(self, batches: list[_Batch], chunks: Chunks) -> DataFrame:
+        return self._merge(batches, chunks).drop(_REMOVED)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -124,22 +172,24 @@ class KeyedTable(AppendTable):
 
     key: tuple[str, ...]
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, once: str | None = None) -> None:
         """Insert rows with distinct keys, replacing stored ones. Doing so twice changes nothing."""
-        self.append(rows)
+        self.append(rows, once)
 
-    def replace_where(self, rows: DataFrame, condition: Column, days: Sequence[date] | None = None) -> None:
-        """Make ``rows`` the only rows that meet the condition, which lie within ``days`` if that is given."""
-        gone = self.read(days).where(condition).join(rows, list(self.key), "left_anti")
+    def replace_where(self, rows: DataFrame, condition: Column, chunks: Chunks = None) -> None:
+        """Make ``rows`` the only rows that meet the condition, which lie within ``chunks`` if that is given."""
+        gone = self.read(chunks).where(condition).join(rows, list(self.key), "left_anti")
         changes = self._conform(rows).unionByName(gone.withColumn(_REMOVED, F.lit(True)), allowMissingColumns=True)
         self._add(changes)
 
-    def _read(self, batches: list[_Batch], days: Sequence[date] | None) -> DataFrame:
-        rows = self._scan(batches[:1], days)
+    def _merge(self, batches: list[_Batch], chunks: Chunks) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
+        return self._scan(batches, chunks).withColumn("_age", age).where("_age = 1").drop("_age", _BATCH, _CHUNK)
+
+    def _read(self, batches: list[_Batch], chunks: Chunks) -> DataFrame:
+        rows = self._scan(batches[:1], chunks).drop(_BATCH, _CHUNK)
         if len(batches) > 1:
             # The oldest batch is usually by far the largest, so it is filtered and not sorted.
-            changes = self._scan(batches[1:], days)
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_BATCH)))
-            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = newest.unionByName(rows.join(changes.select(*self.key), list(self.key), "left_anti"))
-        return rows.where(F.col(_REMOVED).isNull()).drop(_REMOVED, _BATCH, _DAY)
+            changes = self._merge(batches[1:], chunks)
+            rows = changes.unionByName(rows.join(changes.select(*self.key), list(self.key), "left_anti"))
+        return rows.where(F.col(_REMOVED).isNull()).drop(_REMOVED)

@@ -1,47 +1,30 @@
-"""Payments laid out in hourly chunks and clustered by user, so that narrow reads touch little data."""
+"""Payments laid out in hourly chunks and clustered by user, so that narrow reads and loads touch little data."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import utc_clock, utc_date
-from txnrisk.session import parallelism
+from txnrisk.functions.clock import HOUR, utc_clock, utc_date
 from txnrisk.sources import schemas
+from txnrisk.sources.batch_tables import AppendTable
 
-_CHUNK = "event_hour"
 
-
-def _chunk_name(instant: Column) -> Column:
+def _hour_name(instant: str) -> Column:
     """A name such as ``2025-06-14_09``, which sorts as time does."""
     return F.concat_ws("_", utc_date(instant), F.lpad(F.hour(utc_clock(instant)), 2, "0"))
 
 
-def write_chunks(payments: DataFrame, path: str) -> None:
-    """Write a new table with one folder per UTC hour, ordered by user and then newest first.
-
-    Range partitioning gives a quiet hour one file, and cuts a busy hour or user into several.
-    """
-    order = [F.col(_CHUNK), F.col("user_id"), F.desc("event_ts"), F.col("transaction_id")]
-    chunked = payments.withColumn(_CHUNK, _chunk_name(F.col("event_ts")))
-    tasks = parallelism(payments.sparkSession)
-    chunked.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.partitionBy(_CHUNK).parquet(path)
-
-
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{schemas.PAYMENTS}, {_CHUNK} string").parquet(path)
-
-
-def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """All payments of the table."""
-    return _scan(spark, path).drop(_CHUNK)
+def payments_table(spark: SparkSession, path: str) -> AppendTable:
+    """The payments table at a path: one chunk per UTC hour, ordered by user and then newest first."""
+    order = F.col("user_id"), F.desc("event_ts"), F.col("transaction_id")
+    return AppendTable(spark, path, schemas.PAYMENTS, "event_ts", _hour_name, order)
 
 
-def read_trailing(
-    spark: SparkSession, path: str, now: datetime, span: timedelta, user_id: str | None = None
-) -> DataFrame:
+def read_trailing(table: AppendTable, now: datetime, span: timedelta, user_id: str | None = None) -> DataFrame:
     """The payments from ``now - span`` to ``now``, both included, reading only those hours' chunks."""
-    first, last = F.lit(now - span), F.lit(now)
-    in_chunks = F.col(_CHUNK).between(_chunk_name(first), _chunk_name(last))
-    payments = _scan(spark, path).where(in_chunks & F.col("event_ts").between(first, last)).drop(_CHUNK)
+    last = now.astimezone(UTC)
+    moments = [last - span, *(last - hours * HOUR for hours in range(span // HOUR + 1))]
+    stored = table.read([f"{moment.date()}_{moment.hour:02d}" for moment in moments])
+    payments = stored.where(F.col("event_ts").between(last - span, last))
     return payments if user_id is None else payments.where(F.col("user_id") == user_id)

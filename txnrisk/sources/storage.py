@@ -19,10 +19,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the subfolders in which a Spark write has run to its end."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def subfolders(spark: SparkSession, parent: str, column: str) -> list[str]:
+    """The sorted values of the subfolders named ``column=value``."""
+    file_system, pattern = _locate(spark, f"{parent}/{column}=*")
+    return sorted(found.getPath().getName().partition("=")[2] for found in file_system.globStatus(pattern) or [])
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -35,6 +41,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like ``write_text``, but readers find either the whole file or none."""
+    (file_system, location), draft = _locate(spark, path), f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a small file whole. A larger one is an error."""
     file_system, location = _locate(spark, path)
