@@ -66,7 +66,13 @@ def traffic_totals(log: DataFrame) -> DataFrame:
 
 
 def alert_rate(log: DataFrame) -> DataFrame:
-    """The share of calls that raise an alert, per sliding five minutes, for a table or a stream."""
+    """The share of calls that raise an alert, per sliding five minutes, for a table or a stream.
+
+    A table is counted per step first. A stream in update mode allows only one aggregation.
+    """
+    if not log.isStreaming:
+        counts = _per_window(log, {"requests": F.lit(True), "alerts": is_alert(F.col("score"))})
+        return counts.select("*", _alert_rate())
     windows = log.groupBy(F.window("scored_at", interval_text(METRIC_WINDOW), interval_text(METRIC_STEP)))
     return windows.agg(*_traffic()).select(F.col("window.end").alias("window_end"), "requests", "alerts", _alert_rate())
 

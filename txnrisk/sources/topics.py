@@ -9,7 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.sources import schemas, storage
+from txnrisk.sources import storage
+
+_MESSAGE_COLUMNS = ("msg_offset", "msg_partition", "arrived_at", "msg_key", "msg_value")
+# Spark puts a folder's column last. A stream that starts without files must expect it there too.
+_STORED_MESSAGES = "msg_offset bigint, arrived_at timestamp, msg_key binary, msg_value binary, msg_partition int"
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -38,9 +42,10 @@ class KafkaTopic:
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
-        """Send messages; Kafka puts equal keys into the same partition."""
+        """Send messages. Kafka puts equal keys into the same partition, so one task sends each key's in order."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.compression.type": "snappy"}
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        numbered = messages.select("msg_key", "msg_value", F.monotonically_increasing_id().alias("place"))
+        records = numbered.repartition("msg_key").sortWithinPartitions("place").drop("place").toDF("key", "value")
         records.write.format("kafka").options(**options).save()
 
 
@@ -53,17 +58,18 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        return spark.read.schema(schemas.MESSAGES).parquet(self.path)
+        return spark.read.schema(_STORED_MESSAGES).parquet(self.path).select(*_MESSAGE_COLUMNS)
 
     def stream(self, spark: SparkSession, max_files_per_batch: int | None = None) -> DataFrame:
-        """Read the messages from the beginning, and then those that are added."""
-        reader = spark.readStream.schema(schemas.MESSAGES)
+        """Read the messages from the beginning, and then those that are added. There need be none yet."""
+        storage.make_folder(spark, self.path)
+        reader = spark.readStream.schema(_STORED_MESSAGES)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self.path)
+        return reader.parquet(self.path).select(*_MESSAGE_COLUMNS)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add messages. Equal keys share a partition; offsets are unique and grow, but leave gaps.
+        """Add messages. Equal keys share a partition; offsets grow in the order of the rows, but leave gaps.
 
         Every task writes to every partition's folder, so a busy key is never gathered in one task.
         """

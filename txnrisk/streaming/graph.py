@@ -1,6 +1,7 @@
 """The stream that keeps the card-device graph current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions.clock import MINUTE
@@ -8,15 +9,22 @@ from txnrisk.models.card_features import KEY
 from txnrisk.operators import graph
 from txnrisk.operators.joins import Lookup
 from txnrisk.sources.batch_tables import KeyedTable
+from txnrisk.sources.workspace import materialize
 from txnrisk.streaming.runner import start
 
 GRAPH_TRIGGER = MINUTE
+DEVICE_BUCKETS = 32
+
+
+def _device_bucket(device: str) -> Column:
+    return F.pmod(F.xxhash64(device), F.lit(DEVICE_BUCKETS))
 
 
 def edge_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per card and device that occurred together."""
-    schema = "card1 bigint, device_info string, amount double, is_fraud int, transactions bigint"
-    return KeyedTable(spark, path, schema, key=(graph.CARD, graph.DEVICE))
+    """One row per card and device that occurred together, in buckets by device."""
+    schema = "card1 bigint, device_info string, amount double, is_fraud int, transactions bigint, last_id bigint"
+    order = F.col(graph.DEVICE), F.col(graph.CARD)
+    return KeyedTable(spark, path, schema, graph.DEVICE, _device_bucket, order, key=(graph.CARD, graph.DEVICE))
 
 
 def device_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -38,15 +46,19 @@ def start_graph(
 ) -> StreamingQuery:
     """Upsert the changed edges, and then the devices that they touch.
 
-    Edges never expire, so a large graph should use the RocksDB state store. A device is recounted from the
-    edge table and never incremented, which is why a replayed batch changes nothing.
+    The stream has no state of its own. A batch reads the identity rows in its range of ids and the buckets
+    of its devices. Its edges are merged in once, and devices are recounted, so a replay changes nothing.
     """
 
-    def update(changed: DataFrame, _label: str) -> None:
-        edges.upsert(changed)
-        touched = Lookup.of(changed.select(graph.DEVICE).distinct(), [graph.DEVICE])
-        devices.upsert(graph.device_stats(touched.prune(edges.read(), "card1")).withColumns(graph.ring_flags()))
+    def update(cards: DataFrame, label: str) -> None:
+        in_range = F.col(KEY).between(*cards.agg(F.min(KEY), F.max(KEY)).first())
+        new = materialize(graph.edges(cards.join(identity.where(in_range).select(KEY, graph.DEVICE), KEY)))
+        touched, buckets = Lookup.of(new.select(graph.DEVICE).distinct(), [graph.DEVICE]), edges.chunks_of(new)
+        if buckets:
+            known = touched.prune(edges.read(buckets), spread_by=graph.CARD).join(new, list(edges.key), "left_semi")
+            edges.upsert(materialize(graph.merge_edges(new.unionByName(known))), once=label)
+            stats = graph.device_stats(touched.prune(edges.read(buckets), spread_by=graph.CARD))
+            devices.upsert(stats.withColumns(graph.ring_flags()))
 
-    cards = transactions.select(KEY, graph.CARD, "transaction_amt", "is_fraud")
-    links = graph.edges(cards.join(identity.select(KEY, graph.DEVICE), KEY))
-    return start(links, update, checkpoint, GRAPH_TRIGGER if live else None)
+    rows = transactions.select(KEY, graph.CARD, "transaction_amt", "is_fraud")
+    return start(rows, update, checkpoint, GRAPH_TRIGGER if live else None)

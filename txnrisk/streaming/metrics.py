@@ -1,18 +1,21 @@
-"""Streams that keep health metrics current."""
+"""Streams that keep health metrics current.
+
+Every row counts, however late, because the state is only a few counters per window. With a ``lateness``,
+older windows are closed and their state is released, and ``run`` warns of what they turn away.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.functions.clock import HOUR, MINUTE, interval_text
+from txnrisk.functions.clock import MINUTE, interval_text
 from txnrisk.operators.messages import classify, quality_counters
 from txnrisk.operators.service_metrics import METRIC_STEP, alert_rate
 from txnrisk.sources.batch_tables import KeyedTable
 from txnrisk.streaming.runner import start
 
-# The state is a few counters per window, so a generous limit costs next to nothing.
-METRIC_LATENESS = HOUR
-
 
 def alert_rate_table(spark: SparkSession, path: str) -> KeyedTable:
     """The alert rate per sliding window."""
@@ -29,17 +32,23 @@ def event_quality_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, key=("minute_start",))
 
 
-def start_alert_rate(log: DataFrame, table: KeyedTable, checkpoint: str, live: bool = True) -> StreamingQuery:
+def _within(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    return rows if lateness is None else rows.withWatermark(time, interval_text(lateness))
+
+
+def start_alert_rate(
+    log: DataFrame, table: KeyedTable, checkpoint: str, live: bool = True, lateness: timedelta | None = None
+) -> StreamingQuery:
     """Upsert the five-minute windows whose share of high-risk scores has changed."""
-    calls = log.withWatermark("scored_at", interval_text(METRIC_LATENESS)) if live else log
-    return start(alert_rate(calls), lambda batch, _: table.upsert(batch), checkpoint, METRIC_STEP if live else None)
+    rates = alert_rate(_within(log, "scored_at", lateness))
+    return start(rates, lambda batch, _: table.upsert(batch), checkpoint, METRIC_STEP if live else None)
 
 
-def start_event_quality(messages: DataFrame, table: KeyedTable, checkpoint: str, live: bool = True) -> StreamingQuery:
+def start_event_quality(
+    messages: DataFrame, table: KeyedTable, checkpoint: str, live: bool = True, lateness: timedelta | None = None
+) -> StreamingQuery:
     """Upsert each minute's numbers of unusable, incomplete, badly timed, valid and late messages."""
-    classified = classify(messages)
-    if live:
-        classified = classified.withWatermark("arrived_at", interval_text(METRIC_LATENESS))
+    classified = _within(classify(messages), "arrived_at", lateness)
     counted = classified.groupBy(F.window("arrived_at", interval_text(MINUTE))).agg(*quality_counters())
     minutes = counted.withColumn("minute_start", F.col("window.start")).drop("window")
     return start(minutes, lambda batch, _: table.upsert(batch), checkpoint, METRIC_STEP if live else None)
