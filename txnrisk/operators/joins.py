@@ -81,18 +81,22 @@ class Lookup:
         return dealt.drop(SLICE_COUNT).join(repeated.drop(SLICE_COUNT), [*keys, SLICE], how).drop(SLICE)
 
 
-def asof_join(rows: DataFrame, history: DataFrame, key: str, time: str, history_order: Sequence[str]) -> DataFrame:
+def asof_join(
+    rows: DataFrame, history: DataFrame, key: str, time: str, history_order: Sequence[str], known_at: str | None = None
+) -> DataFrame:
     """Give each row the other columns of its key's last ``history`` row at or before its ``time``.
 
-    ``history_order`` starts with the history's time column; further columns break ties. Without a match
-    the added columns are null. Both sides are merged into one timeline, so no pairs are formed.
+    The last row is the greatest in ``history_order``. The history's time is the column ``known_at``, or else
+    the first of that order. Without a match the added columns are null. Both sides are merged into one
+    timeline, so no pairs are formed.
     """
+    known_at = known_at or history_order[0]
     added = [name for name in history.columns if name != key]
     ranked = F.struct(*history_order, *(name for name in added if name not in history_order))
-    versions = history.where(F.col(key).isNotNull() & F.col(history_order[0]).isNotNull())
+    versions = history.where(F.col(key).isNotNull() & F.col(known_at).isNotNull())
     # History rows have no tie-breaker, so they sort first. It lets a crowd of rows at one instant be sliced.
     timeline = rows.withColumns({"_at": F.unix_micros(time), "_tie": F.hash(*rows.columns)}).unionByName(
-        versions.select(key, F.unix_micros(history_order[0]).alias("_at"), ranked.alias("_match")),
+        versions.select(key, F.unix_micros(known_at).alias("_at"), ranked.alias("_match")),
         allowMissingColumns=True,
     )
     matched = running(timeline, [key], ["_at", "_tie"], {"_match": Running(F.max, F.col("_match"))})

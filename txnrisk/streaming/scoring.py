@@ -1,27 +1,24 @@
 """Streams that score requests as they arrive."""
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
-from functools import lru_cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.functions.clock import DAY, SECOND, utc_date
+from txnrisk.functions.clock import SECOND
 from txnrisk.models.payment_features import invalid_requests, serving_features, valid_requests
 from txnrisk.models.responses import with_verdict
 from txnrisk.models.trees import TreeModel
-from txnrisk.operators.feature_store import latest_windows, serving_snapshot, with_latest_window, with_started_window
-from txnrisk.operators.joins import Lookup
+from txnrisk.operators.feature_store import serving_snapshot, with_latest_window
+from txnrisk.operators.messages import valid_events
 from txnrisk.sources import schemas
 from txnrisk.sources.batch_tables import AppendTable, KeyedTable
-from txnrisk.sources.workspace import materialize, scratch_folder, store
 from txnrisk.streaming.features import start_velocity
-from txnrisk.streaming.runner import run, start
+from txnrisk.streaming.runner import start
+from txnrisk.streaming.serving_state import ServingState
 
 SCORING_TRIGGER = SECOND
 
@@ -49,25 +46,25 @@ class ScoringTables:
         )
 
 
-def _start(
+def _answer(
     requests: DataFrame,
     with_window: Callable[[DataFrame], DataFrame],
     model: TreeModel,
     tables: ScoringTables,
-    checkpoint: str,
-    live: bool,
-) -> StreamingQuery:
-    def answer(batch: DataFrame, label: str) -> None:
-        tables.invalid_requests.append(invalid_requests(batch), once=label)
-        features = serving_features(with_window(valid_requests(batch)), model.card.vocabulary)
-        answered = with_verdict(features, model).persist()
-        try:
-            tables.responses.append(answered, once=label)
-            tables.alerts.append(answered.where("risk_level = 'HIGH'"), once=label)
-        finally:
-            answered.unpersist()
-
-    return start(requests, answer, checkpoint, SCORING_TRIGGER if live else None)
+    label: str,
+) -> None:
+    answered = with_verdict(serving_features(with_window(valid_requests(requests)), model.card.vocabulary), model)
+    outputs = (
+        (tables.invalid_requests, invalid_requests(requests)),
+        (tables.responses, answered.persist()),
+        (tables.alerts, answered.where("risk_level = 'HIGH'")),
+    )
+    try:
+        for table, rows in outputs:
+            if not rows.isEmpty():
+                table.append(rows, once=label)
+    finally:
+        answered.unpersist()
 
 
 def start_scoring(
@@ -75,7 +72,11 @@ def start_scoring(
 ) -> StreamingQuery:
     """Answer each request once, from the velocity windows as they are when the stream starts."""
     snapshot = serving_snapshot(windows)
-    return _start(requests, lambda batch: with_latest_window(batch, snapshot), model, tables, checkpoint, live)
+
+    def answer(batch: DataFrame, label: str) -> None:
+        _answer(batch, lambda valid: with_latest_window(valid, snapshot), model, tables, label)
+
+    return start(requests, answer, checkpoint, SCORING_TRIGGER if live else None)
 
 
 def start_live_scoring(
@@ -87,34 +88,25 @@ def start_live_scoring(
     checkpoint: str,
     live: bool = True,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Run the velocity stream, and beside it a scoring stream that reads its latest days anew for every batch.
+    """Run the velocity stream, and beside it a scoring stream that takes messages and requests in order of arrival.
 
-    A request gets its user's newest window that had started when it was received, so neither a replay nor
-    an event dated in the future hands it a later one. On a backlog the features catch up first, so that
-    window is complete, and may hold events from the minutes after the request.
+    A request gets its user's newest window as it stood when the request was received: with every message
+    that had arrived by then, however old its event, and none that arrived later. That holds on a backlog
+    as on live traffic, and does not wait for the velocity stream's next batch.
     """
-    snapshots = scratch_folder(windows.spark).path
-
-    @lru_cache(maxsize=1)
-    def settled_before(day: date) -> DataFrame:
-        """Older days no longer change, so they are reduced once a day to one window per user."""
-        latest = latest_windows(windows.read(), until=datetime(day.year, day.month, day.day, tzinfo=UTC))
-        return store(latest, f"{snapshots}/{uuid.uuid4().hex}")
-
-    def with_fresh_window(batch: DataFrame) -> DataFrame:
-        first, last = batch.agg(F.min(utc_date("received_at")) - 1, F.max(utc_date("received_at"))).first()
-        if first is None:
-            return with_started_window(batch, windows.read(days=[]), time="received_at")
-        recent = windows.read([first + offset * DAY for offset in range((last - first).days + 1)])
-        callers = Lookup.of(batch.select("user_id").distinct(), ["user_id"])
-        known = materialize(callers.prune(recent.unionByName(settled_before(first)), spread_by="window_start"))
-        return with_started_window(batch, known, time="received_at")
+    state = ServingState.in_folder(windows.spark, f"{checkpoint}/serving", windows.read())
+
+    def answer(batch: DataFrame, label: str) -> None:
+        events, calls = (batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("event", "request"))
+        versions = state.versions(events.select("user_id").union(calls.select("user_id")), events)
+        _answer(calls, lambda valid: state.with_window(valid, versions), model, tables, label)
+        state.advance(versions, label)
 
+    arrivals = valid_events(messages).select(F.struct("*").alias("event"))
+    arrivals = arrivals.unionByName(requests.select(F.struct("*").alias("request")), allowMissingColumns=True)
     features = start_velocity(messages, windows, f"{checkpoint}/features", live)
     try:
-        if not live:
-            run(features)
-        return features, _start(requests, with_fresh_window, model, tables, f"{checkpoint}/scoring", live)
+        return features, start(arrivals, answer, f"{checkpoint}/scoring", SCORING_TRIGGER if live else None)
     except Exception:
         features.stop()
         raise
