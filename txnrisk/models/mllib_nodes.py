@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
+from txnrisk.models.binning import Bins
 from txnrisk.session import side_by_side
 from txnrisk.sources.workspace import scratch_folder
 
@@ -32,15 +33,20 @@ def _saved_nodes(spark: SparkSession, forests: Sequence[RandomForestRegressionMo
 
 
 def node_table(
-    spark: SparkSession, forests: Sequence[RandomForestRegressionModel], feature_names: Sequence[str], scale: float
+    spark: SparkSession,
+    forests: Sequence[RandomForestRegressionModel],
+    feature_names: Sequence[str],
+    bins: Bins,
+    scale: float,
 ) -> pa.Table:
-    """The nodes of all trees in order, with leaf values multiplied by ``scale``."""
+    """The nodes of all trees in order, with splits on bins turned into thresholds and leaves times ``scale``."""
     nodes = _saved_nodes(spark, forests)
     node_id, is_leaf = nodes.index.to_numpy(), (nodes["left"] < 0).to_numpy()
     left_id, right_id = (np.where(is_leaf, node_id, node_id - nodes["id"] + nodes[side]) for side in ("left", "right"))
-    depth = np.zeros(len(nodes), np.int32)
+    depth, threshold = np.zeros(len(nodes), np.int32), np.zeros(len(nodes))
     for parent in node_id[~is_leaf]:
         depth[[left_id[parent], right_id[parent]]] = depth[parent] + 1
+        threshold[parent] = bins.threshold(nodes["feature"][parent], nodes["threshold"][parent])
     return pa.table(
         {
             "node_id": node_id,
@@ -48,8 +54,7 @@ def node_table(
             "node_depth": depth,
             "is_leaf": is_leaf,
             "feature_name": np.where(is_leaf, "", np.array(feature_names)[nodes["feature"]]),
-            # MLlib goes left at or below its threshold; stored models go left strictly below theirs.
-            "threshold": np.where(is_leaf, 0.0, np.nextafter(nodes["threshold"], np.inf)),
+            "threshold": threshold,
             "left_id": left_id,
             "right_id": right_id,
             "leaf_value": np.where(is_leaf, scale * nodes["prediction"], 0.0),
