@@ -8,7 +8,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from txnrisk.jobs import export, feature_tables, loading, promotion
+from txnrisk.jobs import export, feature_tables, promotion
+from txnrisk.jobs.release import release_from_export
+from txnrisk.jobs.scoring import answer_requests
 from txnrisk.models.trees import TreeModel
 from txnrisk.plans import (
     cards,
@@ -23,6 +25,7 @@ from txnrisk.plans import (
     velocity,
 )
 from txnrisk.session import build_session
+from txnrisk.sources.hourly_chunks import payments_table
 from txnrisk.sources.tables import read_table
 from txnrisk.sources.topics import FolderTopic, KafkaTopic
 from txnrisk.streaming.features import start_velocity, velocity_table
@@ -36,7 +39,7 @@ QUERIES = {
 }
 
 _MAINTAINED_TABLES = {
-    "payments": loading.payments_table,
+    "payments": payments_table,
     "velocity": velocity_table,
     "rollup": feature_tables.hourly_stats_table,
 }
@@ -53,7 +56,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream_velocity(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table of velocity windows current from a topic."""
     if options.kafka:
-        messages = KafkaTopic(options.kafka).stream(spark, max_records_per_batch=options.batch_limit)
+        start = "earliest" if options.backlog else "latest"
+        messages = KafkaTopic(options.kafka).stream(spark, start, max_records_per_batch=options.batch_limit)
     else:
         messages = FolderTopic(options.folder).stream(spark, max_files_per_batch=options.batch_limit)
     table = velocity_table(spark, options.table)
@@ -76,7 +80,26 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare a candidate model with the one in production on a labelled Parquet or CSV holdout."""
     candidate, baseline = (TreeModel.load(spark, *model) for model in (options.candidate, options.baseline))
-    promotion.compare_models(spark, candidate, baseline, options.holdout, options.report)
+    promotion.compare_models(spark, candidate, baseline, options.holdout, options.report, multiline=options.multiline)
+
+
+def _promote(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Mark a saved model as the one to serve."""
+    promotion.mark_current(spark, options.registry, *options.model)
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train on an export, and promote the new model if it holds up against the current one."""
+    release_from_export(spark, options.export, options.output, options.registry)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer the requests of a data folder with the current model."""
+    model = promotion.current_model(spark, options.registry)
+    if model is None:
+        raise SystemExit(f"No model is marked as current in {options.registry}.")
+    requests, windows = (read_table(spark, options.data, name) for name in ("score_requests", "velocity_store"))
+    answer_requests(requests, windows, model, options.output)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -124,7 +147,12 @@ def _parser() -> argparse.ArgumentParser:
     compare = command("compare", _compare, "holdout", "report")
     for role in ("candidate", "baseline"):
         compare.add_argument(f"--{role}", nargs=2, required=True, metavar=("FOLDER", "NAME"))
+    compare.add_argument("--no-multiline", dest="multiline", action="store_false", help="split large CSV files")
 
+    promote = command("promote", _promote, "registry")
+    promote.add_argument("--model", nargs=2, required=True, metavar=("FOLDER", "NAME"))
+    command("release", _release, "export", "output", "registry")
+    command("score", _score, "data", "output", "registry")
     command("compact", _compact, "table").add_argument("--kind", required=True, choices=_MAINTAINED_TABLES)
     return parser
 

@@ -1,5 +1,6 @@
 """Loading the wide card data, and writing its prepared table and its graph features."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,27 @@ from txnrisk.operators.graph import GRAPH_FEATURES, CardGraph, summary
 from txnrisk.operators.profiling import narrow, plan_narrowing
 from txnrisk.operators.wide import WideTable
 from txnrisk.sources import storage
-from txnrisk.sources.files import read_dataset, write_report
+from txnrisk.sources.files import read_dataset, with_standard_names, write_report
 from txnrisk.sources.workspace import store
 
 
-def read_card_files(spark: SparkSession, transactions: str, identity: str) -> WideTable:
-    """Read both paths, as Parquet or CSV. The transactions must exist; the identity data need not."""
-    main = read_dataset(spark, transactions)
-    return WideTable(main, read_dataset(spark, identity) if storage.exists(spark, identity) else None, KEY)
+def read_card_files(
+    spark: SparkSession,
+    transactions: str,
+    identity: str,
+    columns: Mapping[str, str] | None = None,
+    multiline: bool = True,
+) -> WideTable:
+    """Read both paths, as Parquet or CSV. The transactions must exist; the identity data need not.
+
+    ``columns`` maps the library's column names to those of the files, where they differ. Without
+    ``multiline``, a large CSV file is read by many tasks, but no cell may hold a line break.
+    """
+
+    def read(path: str) -> DataFrame:
+        return with_standard_names(read_dataset(spark, path, multiline), columns)
+
+    return WideTable(read(transactions), read(identity) if storage.exists(spark, identity) else None, KEY)
 
 
 def with_completeness(wide: WideTable) -> DataFrame:

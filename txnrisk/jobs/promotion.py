@@ -1,14 +1,16 @@
 """Deciding whether a candidate model may replace the one in production."""
 
+from collections.abc import Mapping
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.models.payment_features import exported_features
 from txnrisk.models.responses import with_probabilities
 from txnrisk.models.trees import TreeModel
 from txnrisk.operators.ranking import average_precisions
 from txnrisk.sources.batch_tables import KeyedTable
-from txnrisk.sources.files import read_dataset, write_report
+from txnrisk.sources.files import read_dataset, with_standard_names, write_report
 from txnrisk.sources.tables import local_table
 
 # A candidate trained on newer data is accepted even if it is this much worse on the holdout.
@@ -32,11 +34,25 @@ class Comparison(NamedTuple):
 
 
 def compare_models(
-    spark: SparkSession, candidate: TreeModel, baseline: TreeModel, holdout: DataFrame | str, report_path: str
+    spark: SparkSession,
+    candidate: TreeModel,
+    baseline: TreeModel,
+    holdout: DataFrame | str,
+    report_path: str,
+    columns: Mapping[str, str] | None = None,
+    multiline: bool = True,
 ) -> Comparison:
-    """Score a labelled feature table, or the Parquet or CSV file at a path, and write the decision as JSON."""
-    rows = read_dataset(spark, holdout) if isinstance(holdout, str) else holdout
-    scored = with_probabilities(rows, candidate=candidate, baseline=baseline)
+    """Score labelled rows, or the Parquet or CSV file at a path, and write the decision as JSON.
+
+    Rows that lack a model's features are taken as raw transactions, from which each model derives them
+    with its own vocabulary. ``columns`` maps the library's column names to the holdout's, where they differ.
+    """
+    rows = read_dataset(spark, holdout, multiline) if isinstance(holdout, str) else holdout
+    scored = rows = with_standard_names(rows, columns)
+    for name, model in (("candidate", candidate), ("baseline", baseline)):
+        if not set(model.card.feature_names) <= set(rows.columns):
+            scored = exported_features(scored, model.card.vocabulary)
+        scored = with_probabilities(scored, **{name: model})
     comparison = Comparison.of(**average_precisions(scored, ["candidate", "baseline"]))
     write_report(spark, report_path, comparison._asdict())
     return comparison

@@ -4,7 +4,7 @@ Every step skips the features whose source column is absent or was dropped.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,9 +45,9 @@ CARD_FEATURES = (
 _DERIVED_FROM = ("transaction_amt", "transaction_dt", "addr1", "device_info", *CARD_COLUMNS, *CATEGORY_COLUMNS)
 
 
-def feature_sources(wide: WideTable) -> WideTable:
+def feature_sources(wide: WideTable, features: Sequence[str] = CARD_FEATURES) -> WideTable:
     """Only the label and the columns that the model's features come from."""
-    return wide.only({"is_fraud", *_DERIVED_FROM, *CARD_FEATURES})
+    return wide.only({"is_fraud", *_DERIVED_FROM, *features})
 
 
 def with_row_features(rows: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def fit_encoder(rows: DataFrame) -> Encoder:
     """Learn the frequencies of the identifiers and the sorted vocabularies of the categories."""
     present = set(rows.columns)
     counted = [name for name in (*CARD_COLUMNS, "uid", "device_brand") if name in present]
-    return Encoder.fit(rows, counted, {name: UNKNOWN_CATEGORY for name in CATEGORY_COLUMNS if name in present})
+    encoder = Encoder.fit(rows, counted, {name: UNKNOWN_CATEGORY for name in CATEGORY_COLUMNS if name in present})
+    return replace(encoder, absent_code=-1)
 
 
 @dataclass(frozen=True)

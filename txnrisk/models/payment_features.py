@@ -36,11 +36,16 @@ PAYMENT_FEATURES = tuple(_FEATURE_TYPES)
 # The words that stand in for a null or unlisted category and country.
 FALLBACK_WORDS = {"merchant_cat": "unknown", "country": "XX"}
 
+Vocabulary = Sequence[str] | Encoder
+
 _CALLER_FIELDS = ("transaction_id", "user_id", "ts_text", "amount", "merchant_cat", "country")
 
 
-def _word_codes(vocabulary: Sequence[str]) -> dict[str, Column]:
-    return {f"{name}_enc": vocabulary_code(F.col(name), vocabulary, word) for name, word in FALLBACK_WORDS.items()}
+def _with_codes(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    codes = {f"{name}_enc": (name, word) for name, word in FALLBACK_WORDS.items()}
+    if isinstance(vocabulary, Encoder):
+        return vocabulary.transform(rows.drop(*codes))
+    return rows.withColumns({to: vocabulary_code(F.col(name), vocabulary, word) for to, (name, word) in codes.items()})
 
 
 def _with_features(rows: DataFrame, clock: Column, derived: Mapping[str, Column]) -> DataFrame:
@@ -53,15 +58,15 @@ def _with_features(rows: DataFrame, clock: Column, derived: Mapping[str, Column]
     return rows.selectExpr(*(quoted(name) for name in rows.columns if name not in _FEATURE_TYPES), *features)
 
 
-def training_features(payments: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+def training_features(payments: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each payment with a 0/1 label and its features as they stood at its own time."""
-    signals = point_in_time_signals(payments)
-    return _with_features(signals, utc_clock("event_ts"), {"is_fraud": fraud_label(), **_word_codes(vocabulary)})
+    signals = _with_codes(point_in_time_signals(payments), vocabulary)
+    return _with_features(signals, utc_clock("event_ts"), {"is_fraud": fraud_label()})
 
 
-def exported_features(exported: DataFrame, encoder: Encoder) -> DataFrame:
+def exported_features(exported: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The label and features of exported training rows, which lack both ratios and the hourly count."""
-    return _with_features(encoder.transform(exported), utc_clock("event_ts"), {"is_fraud": fraud_label()})
+    return _with_features(_with_codes(exported, vocabulary), utc_clock("event_ts"), {"is_fraud": fraud_label()})
 
 
 def _request_fault() -> Column:
@@ -83,10 +88,10 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("fault", _request_fault()).where(F.col("fault").isNotNull())
 
 
-def serving_features(requests: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+def serving_features(requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The features of valid requests that have a stored velocity window attached.
 
     A window knows nothing beyond ten minutes, so both ratios are 1 and the hourly count repeats its count.
     """
     stand_ins = {"velocity_ratio": F.lit(1.0), "amount_spike_ratio": F.lit(1.0), "txn_count_1h": F.col("txn_count_10m")}
-    return _with_features(requests, parse_request_clock(F.col("ts_text")), stand_ins | _word_codes(vocabulary))
+    return _with_features(_with_codes(requests, vocabulary), parse_request_clock(F.col("ts_text")), stand_ins)

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.arrow import to_matrix
 from txnrisk.functions.numbers import sigmoid
-from txnrisk.sources import schemas
+from txnrisk.operators.encoding import Encoder
+from txnrisk.sources import schemas, storage
 from txnrisk.sources.tables import local_table, read_table, table_path
 
 # A model is sent to every executor; at this size it takes about 100 MB there.
 MAX_NODES = 2_000_000
 
+_ENCODER = "vocabularies"
 _CARD_FIELDS = ("model_name", "model_version", "feature_names", "vocabulary")
 
 
@@ -34,17 +36,26 @@ def stored_fields(spark: SparkSession, folder: str, name: str, *fields: Column |
 
 @dataclass(frozen=True)
 class ModelCard:
-    """What a model is called, and the inputs that it expects."""
+    """What a model is called, and the inputs that it expects.
+
+    The vocabulary is one list of words for all coded columns, or an encoder with a list for each.
+    """
 
     name: str
     version: str
     feature_names: Sequence[str]
-    vocabulary: Sequence[str] = ()
+    vocabulary: Sequence[str] | Encoder = ()
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, name: str) -> Self:
         """Read the card of a stored model."""
-        return cls(*stored_fields(spark, folder, name, *_CARD_FIELDS))
+        return cls._from_fields(spark, folder, stored_fields(spark, folder, name, *_CARD_FIELDS))
+
+    @classmethod
+    def _from_fields(cls, spark: SparkSession, folder: str, fields: Sequence) -> Self:
+        *described, words = fields
+        has_encoder = not words and storage.exists(spark, f"{folder}/{_ENCODER}")
+        return cls(*described, Encoder.load(spark, f"{folder}/{_ENCODER}") if has_encoder else words)
 
 
 @dataclass(frozen=True)
@@ -102,14 +113,18 @@ class TreeModel:
         nodes = read_table(spark, folder, "model_nodes").where(F.col("model_name") == name).drop("model_name")
         if nodes.count() > MAX_NODES:
             raise ValueError(f"The model {name!r} has more than {MAX_NODES} nodes.")
-        return cls(ModelCard(*card), base_margin, nodes.toArrow())
+        return cls(ModelCard._from_fields(spark, folder, card), base_margin, nodes.toArrow())
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model's two tables into a folder that has none."""
+        """Write the model's two tables, and its encoder if it has one, into a folder that has none."""
         card = self.card
         nodes = spark.createDataFrame(self.nodes).withColumn("model_name", F.lit(card.name))
         nodes.write.parquet(table_path(folder, "model_nodes"))
-        row = (card.name, card.version, self.base_margin, list(card.feature_names), list(card.vocabulary), b"")
+        words = card.vocabulary
+        if isinstance(words, Encoder):
+            words.save(f"{folder}/{_ENCODER}")
+            words = ()
+        row = (card.name, card.version, self.base_margin, list(card.feature_names), list(words), b"")
         local_table(spark, [row], schemas.MODEL_FILES).write.parquet(table_path(folder, "model_files"))
 
     def forest(self) -> Forest:

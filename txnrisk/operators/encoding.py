@@ -36,12 +36,13 @@ class Encoder:
 
     A ``by_position`` column gives ``<column>_enc``: the value's position, from 0, among the column's values
     in code point order. The mapping names the word that stands in for null and unseen values; if that word
-    never occurred while fitting, it takes the first unused code.
+    never occurred while fitting, it takes ``absent_code``, or else the first unused code.
     """
 
     codes: DataFrame
     by_frequency: Sequence[str]
     by_position: Mapping[str, str]
+    absent_code: int | None = None
 
     @classmethod
     def fit(
@@ -64,7 +65,8 @@ class Encoder:
 
     def transform(self, rows: DataFrame, spread_by: str = "transaction_id") -> DataFrame:
         """Add the coded columns, with one lookup for each."""
-        fallback_code = F.coalesce(F.max(F.when(F.col("is_fallback"), F.col("code"))), F.count("*"))
+        own_code = F.max(F.when(F.col("is_fallback"), F.col("code")))
+        fallback_code = F.coalesce(own_code, F.lit(self.absent_code), F.count("*"))
         measured = self.codes.groupBy("feature").agg(F.sum(row_bytes(self.codes)), F.sum("code"), fallback_code)
         figures = {feature: rest for feature, *rest in measured.collect()}
         sources = {f"{name}_freq": name for name in self.by_frequency}
@@ -85,7 +87,7 @@ class Encoder:
     def save(self, path: str) -> None:
         """Write what was learnt to a new folder."""
         self.codes.write.parquet(f"{path}/codes")
-        columns = {"by_frequency": self.by_frequency, "by_position": self.by_position}
+        columns = {"by_frequency": self.by_frequency, "by_position": self.by_position, "absent_code": self.absent_code}
         write_report(self.codes.sparkSession, f"{path}/columns.json", columns)
 
     @classmethod

@@ -52,3 +52,17 @@ SELECT transaction_id, p.user_id, event_ts, amount, merchant_cat, country, coale
 FROM payments p ASOF LEFT JOIN velocity_store w ON p.user_id = w.user_id AND event_ts >= window_start
 WHERE event_ts >= {NOW} - INTERVAL 720 HOURS
 """
+
+REPLAYED_STORE = f"""
+WITH copies AS (
+    SELECT *, time_bucket(INTERVAL 1 MINUTE, event_ts) - to_minutes(back) AS window_start,
+           window_start + INTERVAL 10 MINUTES AS window_end
+    FROM (SELECT *, unnest(range(10)) AS back FROM payments WHERE COLUMNS(*) IS NOT NULL)
+),
+fresh AS (SELECT {WINDOW_MEASURES} FROM copies GROUP BY ALL)
+SELECT user_id, window_start, window_end, {_MEASURES} FROM velocity_store ANTI JOIN fresh USING (user_id, window_start)
+UNION ALL
+SELECT user_id, window_start, window_end, txn_count_10m::INT, try_cast(total_amount_10m AS DECIMAL(12,2)),
+       unique_merchants_10m::INT, unique_countries_10m::INT
+FROM fresh
+"""

@@ -7,6 +7,7 @@ from txnrisk.jobs.cards import write_graph_features
 from txnrisk.models.card_features import KEY
 from txnrisk.operators import graph
 from txnrisk.operators.graph import GRAPH_FEATURES, CardGraph
+from txnrisk.operators.link_history import link_history
 from txnrisk.operators.sampling import in_stratified_sample, is_later_part
 from txnrisk.plans.inputs import wide_table
 from txnrisk.sources.tables import read_table, stream_table
@@ -78,3 +79,8 @@ def graph_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions, identity = stream_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "card_identity")
     run(start_graph(transactions, identity, edges, devices, f"{folder}/checkpoint", live=False))
     return devices.read()
+
+
+def account_link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every payment, how widely its user and its device were linked just before it."""
+    return link_history(read_table(spark, data_dir, "payments"))

@@ -78,3 +78,19 @@ rings AS (
 )
 SELECT * FROM members JOIN rings USING (ring_id)
 """
+
+EARLIER_LINKS = """
+WITH device_edges AS (
+    SELECT p.transaction_id, p.event_ts,
+           last(e.is_fraud IS NOT DISTINCT FROM 1 ORDER BY e.event_ts, e.transaction_id) AS fraud
+    FROM payments p JOIN payments e ON e.device_id = p.device_id AND e.event_ts < p.event_ts
+    GROUP BY p.transaction_id, p.event_ts, e.user_id
+),
+devices AS (SELECT transaction_id, event_ts, count(*) AS users, avg(fraud::INT) AS rate FROM device_edges GROUP BY ALL),
+firsts AS (SELECT user_id, min(event_ts) AS since FROM payments WHERE device_id IS NOT NULL GROUP BY user_id, device_id)
+SELECT transaction_id, event_ts, coalesce(users, 0) AS device_degree,
+       (SELECT count(*) FROM firsts f WHERE f.user_id = p.user_id AND since < p.event_ts) AS user_degree,
+       coalesce(rate, 0) AS device_fraud_rate, (device_degree > 3)::INT AS is_shared_device,
+       (device_degree > 10)::INT AS is_ring_member
+FROM payments p LEFT JOIN devices USING (transaction_id, event_ts)
+"""

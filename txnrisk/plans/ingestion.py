@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import HOUR, parse_wire_time, period_start
-from txnrisk.jobs.loading import load_lines, payments_table, rejected_lines_table
+from txnrisk.jobs.loading import load_lines, rejected_lines_table
 from txnrisk.operators import messages
+from txnrisk.operators.timeline import newest_time
 from txnrisk.operators.velocity import ANALYSIS_SPAN
 from txnrisk.plans import inputs
-from txnrisk.sources import hourly_chunks
 from txnrisk.sources.batch_tables import AppendTable
-from txnrisk.sources.tables import read_table, spread
+from txnrisk.sources.hourly_chunks import payments_table, read_trailing
+from txnrisk.sources.tables import read_table
 from txnrisk.sources.topics import FolderTopic
 from txnrisk.sources.workspace import new_folder
 from txnrisk.streaming.ingestion import accepted_table, quarantine_table, start_payments_load, start_quarantine
 from txnrisk.streaming.metrics import event_quality_table, start_event_quality
+from txnrisk.streaming.replay import publish_payments
 from txnrisk.streaming.runner import run
 
 _PLACE = ("msg_partition", "msg_offset")
@@ -52,7 +54,7 @@ def event_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stored payments onto a folder topic, and show the messages as a consumer finds them."""
     topic = FolderTopic(new_folder(spark, "publish_transactions"))
-    topic.publish(messages.to_messages(spread(read_table(spark, data_dir, "payments"))))
+    publish_payments(read_table(spark, data_dir, "payments"), topic)
     texts = topic.read(spark).select(F.col("msg_key").cast("string"), F.col("msg_value").cast("string"))
     named = texts.select("*", F.json_tuple("msg_value", "transaction_id", "timestamp").alias("transaction_id", "time"))
     return named.select("transaction_id", parse_wire_time(F.col("time")).alias("event_ts"), *texts.columns)
@@ -82,11 +84,10 @@ def payments_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the payments out in hourly chunks, and describe each chunk as it was written."""
-    path = new_folder(spark, "time_partitioned_table")
-    payments, now = inputs.payments_and_now(spark, data_dir)
-    hourly_chunks.write_chunks(payments, path)
+    table = _writable_payments(spark, data_dir, new_folder(spark, "time_partitioned_table"))
+    _, now = inputs.payments_and_now(spark, data_dir)
     return (
-        hourly_chunks.read_chunks(spark, path)
+        table.read()
         .groupBy(period_start("event_ts", HOUR).alias("chunk_start"))
         .agg(
             F.count("*").alias("row_count"),
@@ -97,3 +98,29 @@ def time_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("event_ts") >= now - ANALYSIS_SPAN).alias("recent_rows"),
         )
     )
+
+
+def store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered lines and then the topic into the hourly table, and tell what each hour gained."""
+    folder = new_folder(spark, "store_ingest")
+    table, rejected = _writable_payments(spark, data_dir, folder), rejected_lines_table(spark, f"{folder}/rejected")
+    from_files = load_lines(read_table(spark, data_dir, "payment_imports"), table, rejected)
+    before_topic = table.read()
+    run(start_payments_load(inputs.message_stream(spark, data_dir), table, f"{folder}/checkpoint", live=False))
+
+    stored, hour = table.read(), period_start("event_ts", HOUR).alias("chunk_start")
+    chunks = stored.groupBy(hour).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.sum("amount").alias("total_amount"),
+        F.count_if(F.col("is_fraud") == 1).alias("fraud_count"),
+    )
+    parts = {
+        "file_rows": from_files.where("outcome = 'inserted'"),
+        "earlier_rows": before_topic,
+        "recent_rows": read_trailing(table, newest_time(stored), ANALYSIS_SPAN),
+    }
+    for name, rows in parts.items():
+        chunks = chunks.join(rows.groupBy(hour).agg(F.count("*").alias(name)), "chunk_start", "left").fillna(0, [name])
+    added = "file_rows", (F.col("row_count") - F.col("earlier_rows")).alias("topic_rows")
+    return chunks.select("chunk_start", "row_count", *added, "user_count", "total_amount", "fraud_count", "recent_rows")

@@ -73,18 +73,19 @@ SELECT time_bucket(INTERVAL 1 MINUTE, arrived_at) AS minute_start, count(*) AS m
 FROM classed GROUP BY 1
 """
 
-PAYMENTS_WITH_STREAMED_EVENTS = f"""
+_FIRST_EVENTS = f"""
 WITH converted AS (
     SELECT * REPLACE (try_cast(amount::VARCHAR AS DECIMAL(12,2)) AS amount, try_cast(is_fraud AS SMALLINT) AS is_fraud)
     FROM ({_PARSED}) WHERE has_required_fields AND has_valid_event_ts
-),
-earliest AS (
-    SELECT * FROM converted WHERE amount IS NOT NULL AND is_fraud IS NOT NULL AND length(country) <= 2
-    QUALIFY row_number() OVER (PARTITION BY transaction_id, event_ts ORDER BY arrived_at, msg_partition, msg_offset) = 1
 )
+SELECT * FROM converted WHERE amount IS NOT NULL AND is_fraud IS NOT NULL AND length(country) <= 2
+QUALIFY row_number() OVER (PARTITION BY transaction_id, event_ts ORDER BY arrived_at, msg_partition, msg_offset) = 1
+"""
+
+PAYMENTS_WITH_STREAMED_EVENTS = f"""
 SELECT {_PAYMENT_COLUMNS} FROM payments
 UNION ALL
-SELECT {_PAYMENT_COLUMNS} FROM earliest ANTI JOIN payments USING (transaction_id, event_ts)
+SELECT {_PAYMENT_COLUMNS} FROM ({_FIRST_EVENTS}) ANTI JOIN payments USING (transaction_id, event_ts)
 """
 
 LINE_OUTCOMES = f"""
@@ -117,3 +118,24 @@ SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS chunk_start, count(*) AS row_co
        count(*) FILTER (event_ts >= (SELECT max(event_ts) FROM payments) - INTERVAL 25 HOURS) AS recent_rows
 FROM payments GROUP BY 1
 """
+
+LOADED_HOURS = f"""
+WITH earlier AS (
+    SELECT transaction_id, user_id, event_ts, amount, is_fraud, 'stored' AS origin FROM payments
+    UNION ALL
+    SELECT transaction_id, user_id, event_ts, amount, is_fraud, 'file'
+    FROM ({LINE_OUTCOMES}) JOIN (SELECT DISTINCT * FROM payment_imports) USING (line_id) WHERE outcome = 'inserted'
+),
+loaded AS (
+    FROM earlier
+    UNION ALL
+    SELECT transaction_id, user_id, event_ts, amount, is_fraud, 'topic'
+    FROM ({_FIRST_EVENTS}) ANTI JOIN earlier USING (transaction_id, event_ts)
+)
+SELECT time_bucket(INTERVAL 1 HOUR, event_ts) AS chunk_start, count(*) AS row_count,
+       count(*) FILTER (origin = 'file') AS file_rows, count(*) FILTER (origin = 'topic') AS topic_rows,
+       count(DISTINCT user_id) AS user_count, sum(amount)::DECIMAL(22,2) AS total_amount,
+       count(*) FILTER (is_fraud = 1) AS fraud_count,
+       count(*) FILTER (event_ts >= (SELECT max(event_ts) FROM loaded) - INTERVAL 25 HOURS) AS recent_rows
+FROM loaded GROUP BY 1
+"""

@@ -3,6 +3,7 @@
 import json
 import logging
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,12 @@ _CSV_LAYOUT = {"lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS
 _UNUSED_NULL_MARKER = uuid.uuid4().hex
 
 
+def with_standard_names(rows: DataFrame, columns: Mapping[str, str] | None) -> DataFrame:
+    """Rename columns, given the caller's name under each of the library's names that differs."""
+    standard = {own: name for name, own in (columns or {}).items()}
+    return rows.toDF(*(standard.get(name, name) for name in rows.columns)) if standard else rows
+
+
 def read_dataset(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a path ending in ``.parquet`` as Parquet, and any other as CSV with a header and inferred types.
 
@@ -49,6 +56,11 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**options).csv(path)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file or folder."""
+    return spark.read.options(**_CSV_DIALECT).csv(path).columns
+
+
 def write_report(spark: SparkSession, path: str, report: dict[str, Any]) -> None:
     """Write a job's findings as one new JSON file, and log them."""
     storage.write_text(spark, path, json.dumps(report, indent=2) + "\n")
