@@ -3,10 +3,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.support import records, run_sql, tuples
+from tests.support import at, records, run_sql, tuples
 from txnrisk.jobs.cards import write_graph_features
 from txnrisk.operators import graph
 from txnrisk.operators.graph import GRAPH_FEATURES, CardGraph
+from txnrisk.operators.link_history import link_history
 from txnrisk.operators.sampling import is_later_part
 from txnrisk.plans import graph_sql
 from txnrisk.plans.graph import graph_features_sampled
@@ -68,3 +69,20 @@ def test_only_sampled_rows_get_the_features_of_the_whole_graph(spark, data_dir):
         assert sum(row["is_fraud"] for row in sampled) == len(sampled) * frauds // len(rows)
         for row in rows:
             assert all(row[name] == whole[row["transaction_id"]][name] * row["sampled"] for name in GRAPH_FEATURES)
+
+
+def test_degrees_count_distinct_partners(spark):
+    links = graph.edges(uses(spark, [(1, "a", 0), (1, "a", 1), (1, "b", 0), (2, "a", 0), (3, None, 0)]))
+    expected = [("card_1", 2), ("card_2", 1), ("device_a", 2), ("device_b", 1)]
+    assert tuples(graph.node_degrees(links), "node", "degree") == expected
+
+
+def test_link_history_sees_only_earlier_payments_and_their_latest_labels(spark, any_size):
+    rows = [("ana", "", "10:00", 0), ("ana", "", "10:00", 1), ("bo", "", "11:00", None), ("ana", "", "12:00", 0)]
+    rows += [("ana", None, "13:00", 1), *((f"user{number}", "", f"14:{number:02d}", 0) for number in range(30))]
+    numbered = [(key, user, device, at(time), label) for key, (user, device, time, label) in enumerate(rows)]
+    paid = local_table(spark, numbered, "id int, payer string, terminal string, paid_at timestamp, bad int")
+    found = link_history(paid, user="payer", device="terminal", key="id", time="paid_at", label="bad")
+    expected = [(0, 0, 0, 0.0), (1, 0, 0, 0.0), (2, 1, 0, 1.0), (3, 2, 1, 0.5), (4, 0, 1, 0.0)]
+    expected += [(5 + number, 2 + number, 0, 0.0) for number in range(30)]
+    assert tuples(found, "id", "device_degree", "user_degree", "device_fraud_rate") == expected

@@ -1,5 +1,6 @@
 import csv
 import json
+import sys
 import uuid
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from txnrisk.jobs import export, feature_tables, loading
 from txnrisk.operators.messages import valid_events
 from txnrisk.operators.rollups import hourly_stats, sliding_velocity
 from txnrisk.plans.scoring import model_features
-from txnrisk.sources import files, schemas
+from txnrisk.sources import files, hourly_chunks, schemas
 from txnrisk.sources.topics import FolderTopic
 from txnrisk.streaming.features import velocity_table
 
@@ -21,7 +22,7 @@ NOON = at("12:00")
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    payments_table = loading.payments_table(spark, str(tmp_path / "payments"))
+    payments_table = hourly_chunks.payments_table(spark, str(tmp_path / "payments"))
     payments_table.append(payments(spark, [payment("ana", NOON, 5, transaction_id="stored")]))
     return payments_table
 
@@ -73,6 +74,19 @@ def test_the_first_fitting_event_of_a_new_key_is_stored(spark, stored):
         assert tuples(stored.read(), "transaction_id", "amount") == [("stored", 5), ("t1", Decimal("1.01"))]
 
 
+def test_a_load_opens_only_its_own_hours_and_range_reads_see_it(spark, tmp_path, stored):
+    for file in (tmp_path / "payments").rglob("*.parquet"):
+        file.write_bytes(b"spoiled")
+    loading.load_events(valid_events(messages(spark, [event(timestamp="2026-01-10T13:30:00Z")])), stored)
+    assert tuples(hourly_chunks.read_trailing(stored, at("14:10"), 50 * MINUTE, "ana"), "transaction_id") == [("t1",)]
+
+
+def test_a_kafka_backlog_is_read_from_its_beginning(spark, monkeypatch):
+    monkeypatch.setattr(cli.KafkaTopic, "stream", lambda _topic, _spark, start, **_limits: sys.exit(start))
+    with pytest.raises(SystemExit, match="earliest"):
+        cli.main(["stream-velocity", "--kafka", "host:9092", "--table", "none", "--checkpoint", "none", "--backlog"])
+
+
 def test_merged_windows_keep_their_creation_time(spark, tmp_path):
     store = feature_tables.velocity_store_table(spark, str(tmp_path / "store"))
     stamps = {"11:00": NOON - DAY, "11:59": None, "12:00": NOON - DAY}
@@ -137,7 +151,7 @@ def test_the_command_line_streams_a_backlog_and_compacts_its_table(spark, tmp_pa
     paths = ["--folder", topic, "--table", target, "--checkpoint", checkpoint]
     cli.main(["stream-velocity", *paths, "--backlog", "--batch-limit", "1"])
     cli.main(["compact", "--kind", "velocity", "--table", target])
-    assert len(capsys.readouterr().out.splitlines()) == 1
+    assert len(capsys.readouterr().out.splitlines()) == 2
     assert velocity_table(spark, target).read().count() == 20
 
 

@@ -99,3 +99,10 @@ def test_kafka_records_take_the_message_schema(spark):
     converted = from_kafka_records(table(spark, schema, [record]))
     assert_same_rows(converted.toArrow(), messages(spark, [event()]).toArrow())
     assert converted.dtypes == table(spark, schemas.MESSAGES, []).dtypes
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    spellings = ["1.50", "1e2", "1E999", "-0", "7" * 1200, "01", "1."]
+    values = [event(user_id="@").replace(b'"@"', spelling.encode()) for spelling in spellings]
+    found = [row["user_id"] for row in records(classify(messages(spark, values)), "msg_offset")]
+    assert found == [*spellings[:5], None, None]

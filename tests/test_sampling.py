@@ -1,10 +1,12 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.support import records, tuples
+from tests.support import payment, payments, records, tuples
 from txnrisk.operators import oversampling, sampling
+from txnrisk.operators.close_neighbours import close_neighbours
 from txnrisk.operators.neighbours import nearest_neighbours
 from txnrisk.plans import sampling as plans
 from txnrisk.plans.cards import feature_matrix
@@ -108,3 +110,35 @@ def test_oversampling_needs_two_frauds_and_a_shortfall(spark, frauds, expected):
     assert tuples(together.where("synthetic_no IS NULL"), *rows.columns) == tuples(rows, *rows.columns)
     again = oversampling.synthetic_frauds(rows.repartition(3), "id")
     assert records(again, "synthetic_no") == records(synthetic, "synthetic_no")
+
+
+def test_nine_in_ten_close_neighbours_of_unstructured_points_are_the_nearest(spark):
+    vectors = np.random.default_rng(0).normal(size=(8000, 30)).astype(np.float32)
+    found = records(close_neighbours(points(spark, vectors), 5).where("id < 300"))
+    fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[:300].astype(float)]
+    assert len(found) == 1500
+    assert np.mean([row["distance"] <= fifth[row["id"]] + 1e-9 for row in found]) >= 0.9
+
+
+@pytest.mark.parametrize("total", [500, 4000])
+def test_comparisons_per_point_do_not_grow_with_the_points(spark, monkeypatch, total):
+    def block_sizes(block, _candidates, _count):
+        return pa.table({"id": block["id"], "neighbour_id": block["tree"], "distance": [len(block) * 1.0] * len(block)})
+
+    monkeypatch.setattr("txnrisk.operators.close_neighbours.best_in_block", block_sizes)
+    vectors = np.random.default_rng(1).normal(size=(total, 30))
+    compared = close_neighbours(points(spark, vectors), 99, trees=4, block_rows=64).groupBy("id").sum("distance")
+    assert max(row[1] for row in compared.collect()) <= 4 * 64
+
+
+def test_the_newest_payments_are_cut_at_the_limit_with_ties_by_id(spark):
+    times = {"d": "11:00", "c": "12:00", "z": "12:01", "a": "11:59", "b": "12:00", "e": "12:00"}
+    stored = payments(spark, [payment("ana", time, transaction_id=key) for key, time in times.items()])
+    assert tuples(sampling.newest_payments(stored, 3), "transaction_id") == [("b",), ("c",), ("z",)]
+
+
+def test_folds_are_shuffled(labelled):
+    rows = labelled.where("is_fraud = 1")
+    folds = [[fold for _, fold in tuples(sampling.with_folds(rows, ["id"], 5, seed), "id", "fold")] for seed in (1, 2)]
+    assert max(Counter(np.diff(folds[0]) % 5).values()) < 0.3 * len(folds[0])
+    assert np.mean(np.equal(*folds)) < 0.3

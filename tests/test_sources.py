@@ -10,8 +10,8 @@ from tests.support import assert_same_rows, at, payment, payments, plan_text, re
 from txnrisk.functions.clock import DAY, HOUR, MINUTE
 from txnrisk.jobs.export import extract_payments
 from txnrisk.sources import files, hourly_chunks, schemas, storage, workspace
-from txnrisk.sources.batch_tables import AppendTable, KeyedTable
-from txnrisk.sources.database import DatabaseTable, embedded_database
+from txnrisk.sources.batch_tables import MERGE_FACTOR, AppendTable, KeyedTable
+from txnrisk.sources.database import DatabaseTable, ExistingTable, embedded_database
 from txnrisk.sources.tables import local_table
 
 SCHEMA = "name string, seen timestamp, value int"
@@ -32,6 +32,12 @@ def keyed(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, "seen", key=("name", "seen"))
 
 
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as opened:
+        yield opened
+
+
 @pytest.fixture
 def awkward_payments(spark):
     records = [payment(text, "12:00:00.000001", "-1234567890.12", merchant_cat=text, is_fraud=1) for text in AWKWARD]
@@ -60,7 +66,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed, rows):
 def test_batches_count_even_where_the_cluster_writes_no_success_markers(spark, keyed, rows):
     with session_conf(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
         keyed.load(rows(("a", NOON, 1)))
-    assert (keyed.read().count(), keyed.read(days=[]).count()) == (1, 0)
+    assert (keyed.read().count(), keyed.read(chunks=[]).count()) == (1, 0)
 
 
 def test_replacing_a_range_drops_its_other_rows(keyed, rows):
@@ -74,7 +80,7 @@ def test_compaction_keeps_the_rows_and_names_the_spent_folders(keyed, rows):
         keyed.upsert(rows(("a", NOON, value), (f"only{value}", NOON, value)))
     before = tuples(keyed.read(), "name", "value")
     spent = keyed.compact()
-    assert len(spent) == 2 and all(Path(folder).is_dir() for folder in spent)
+    assert len(spent) == 3 and all(Path(folder).is_dir() for folder in spent)
     assert not any(folder in file for folder in spent for file in keyed.read().inputFiles())
     assert tuples(keyed.read(), "name", "value") == before
     keyed.upsert(rows(("a", NOON, 9)))
@@ -90,6 +96,15 @@ def test_a_labelled_batch_is_appended_once_even_after_compaction(spark, tmp_path
     assert table.read().count() == 2
 
 
+def test_the_writer_merges_small_batches_and_removed_rows_stay_removed(keyed, rows):
+    keyed.load(rows(("gone", NOON, 0), ("old", NOON - DAY, 0)))
+    keyed.replace_where(rows(("a", NOON, 0)), F.col("seen") == NOON)
+    for value in range(MERGE_FACTOR):
+        keyed.upsert(rows(("a", NOON, value)))
+    assert tuples(keyed.read(), "name", "value") == [("a", MERGE_FACTOR - 1), ("old", 0)]
+    assert len({file.split("/")[-3] for file in keyed.read().inputFiles()}) == 3
+
+
 def test_csv_keeps_every_cell(spark, tmp_path, awkward_payments):
     files.write_csv(awkward_payments, str(tmp_path / "csv"))
     read_back = files.read_csv(spark, str(tmp_path / "csv"), schemas.PAYMENTS)
@@ -109,10 +124,11 @@ def test_datasets_are_read_by_suffix(spark, tmp_path):
 def test_hourly_chunks_are_ordered_and_pruned(spark, tmp_path):
     path = tmp_path / "chunks"
     stored = payments(spark, [payment(f"user{number % 3}", NOON - 7 * number * MINUTE) for number in range(40)])
-    hourly_chunks.write_chunks(stored, str(path))
-    assert_same_rows(hourly_chunks.read_chunks(spark, str(path)).toArrow(), stored.toArrow())
+    table = hourly_chunks.payments_table(spark, str(path))
+    table.load(stored)
+    assert_same_rows(table.read().toArrow(), stored.toArrow())
 
-    chunks = sorted(path.glob("event_hour=*"))
+    chunks = sorted(path.glob("*/chunk=*"))
     assert len(chunks) == 6
     for chunk in chunks:
         inside = [row for file in sorted(chunk.glob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
@@ -121,12 +137,11 @@ def test_hourly_chunks_are_ordered_and_pruned(spark, tmp_path):
     # Spoiling an old chunk shows that a read of the last hour never opens it.
     for file in chunks[0].glob("*.parquet"):
         file.write_bytes(b"spoiled")
-    recent = hourly_chunks.read_trailing(spark, str(path), NOON, 63 * MINUTE, user_id="user0")
+    recent = hourly_chunks.read_trailing(table, NOON, 63 * MINUTE, user_id="user0")
     assert tuples(recent, "event_ts") == [(NOON - minutes * MINUTE,) for minutes in (63, 42, 21, 0)]
 
 
-def test_the_database_applies_the_time_condition(spark, awkward_payments):
-    database = embedded_database(spark)
+def test_the_database_applies_the_time_condition(spark, database, awkward_payments):
     database.append(awkward_payments.union(payments(spark, [payment("old", NOON - 30 * DAY)])), "transactions")
     extracted = extract_payments(database)
     assert_same_rows(extracted.toArrow(), awkward_payments.toArrow())
@@ -134,8 +149,8 @@ def test_the_database_applies_the_time_condition(spark, awkward_payments):
     assert extracted.rdd.getNumPartitions() == database.connections
 
 
-def test_database_upserts_tell_similar_keys_apart(spark, rows):
-    table = DatabaseTable(embedded_database(spark), "features", SCHEMA, ("name", "seen"), "seen")
+def test_database_upserts_tell_similar_keys_apart(database, rows):
+    table = DatabaseTable(database, "features", SCHEMA, ("name", "seen"), "seen")
     for value in (1, 2, 2):
         table.create()
         table.upsert(rows(*((text, NOON, value) for text in AWKWARD[value:])))
@@ -143,6 +158,24 @@ def test_database_upserts_tell_similar_keys_apart(spark, rows):
     assert sorted((row["name"], row["value"]) for row in records(table.read())) == sorted(expected.items())
 
 
+def test_text_too_long_for_the_database_is_set_aside(spark, database, rows, tmp_path):
+    table = DatabaseTable(database, "features", SCHEMA, ("name", "seen"), "seen", 4, str(tmp_path))
+    table.create()
+    table.upsert(rows(("fits", NOON, 1), ("too long", NOON, 2), ("😀😀😀", NOON, 3)))
+    assert tuples(table.read(), "value") == [(1,)]
+    assert tuples(spark.read.parquet(str(tmp_path)), "value", "reason") == [(2, "text_too_long"), (3, "text_too_long")]
+
+
+def test_an_existing_table_keeps_its_columns_and_their_other_values(database, rows):
+    stored = rows(("a", NOON, 1), ("a ", NOON, 2)).withColumn("note", F.col("value") + 6)
+    database.append(stored, "features", "name VARCHAR(20)")
+    table = ExistingTable(database, "features", SCHEMA, ("name", "seen"), "seen")
+    for _ in range(2):
+        table.upsert(rows(("a", NOON, None), ("b", NOON, 4)))
+    assert table.read().columns == stored.columns
+    assert tuples(table.read(), "name", "value", "note") == [("a", None, 7), ("a ", 2, 8), ("b", 4, None)]
+
+
 def test_scratch_tables_go_into_the_shared_folder(spark, tmp_path):
     conf = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
     with session_conf(spark, conf):

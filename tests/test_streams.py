@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, event, messages, payment, payments, records, run_sql, table, tuples
 from txnrisk.functions.clock import MINUTE
 from txnrisk.jobs.feature_tables import hourly_stats_table
-from txnrisk.jobs.loading import payments_table
-from txnrisk.operators import service_metrics
+from txnrisk.operators import rollups, service_metrics
+from txnrisk.operators.messages import valid_events
 from txnrisk.plans import feature_store, feature_store_sql, graph_sql, ingestion_sql, inputs, scoring, scoring_sql
 from txnrisk.sources import schemas
-from txnrisk.sources.tables import read_table
+from txnrisk.sources.hourly_chunks import payments_table
+from txnrisk.sources.tables import local_table, read_table, stream_table
+from txnrisk.sources.topics import FolderTopic
 from txnrisk.streaming import features, graph, ingestion, metrics
+from txnrisk.streaming.replay import publish_payments
 from txnrisk.streaming.runner import run, start, stop_request
 from txnrisk.streaming.scoring import ScoringTables, start_live_scoring, start_scoring
 
@@ -180,41 +183,110 @@ def test_every_request_is_answered_or_set_aside_once(spark, data_dir, tmp_path,
     assert tables.invalid_requests.read().count() == requests.count() - answers.count()
 
 
+def calls(spark, *timed):
+    """Requests of one user, from pairs of an id and a time of receipt."""
+    fields = {"transaction_id": "t", "user_id": "ana", "amount": 5.0, "merchant_cat": "travel", "country": "SG"}
+    requests = [{"request_id": key, "received_at": at(when), "ts_text": "2026-01-10T12:00:45"} for key, when in timed]
+    return table(spark, schemas.SCORE_REQUESTS, [request | fields for request in requests])
+
+
 def test_live_scoring_sees_windows_written_while_it_runs(spark, small_data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(features, "VELOCITY_TRIGGER", MINUTE / 600)
-    topic, calls = Inbox(tmp_path / "topic"), Inbox(tmp_path / "calls")
+    topic, gateway = Inbox(tmp_path / "topic"), Inbox(tmp_path / "calls")
     tables, model = ScoringTables.in_folder(spark, str(tmp_path)), inputs.production_model(spark, small_data_dir)
     windows = features.velocity_table(spark, str(tmp_path / "windows"))
 
-    def call(number):
-        fields = {"transaction_id": "t", "user_id": "ana", "amount": 5.0, "merchant_cat": "travel", "country": "SG"}
-        request = {"request_id": number, "received_at": at("12:00:45"), "ts_text": "2026-01-10T12:00:45", **fields}
-        return calls.deliver(table(spark, schemas.SCORE_REQUESTS, [request]))
-
-    other_user = topic.deliver(messages(spark, [event(user_id="bo")]))
-    streams = start_live_scoring(other_user, call(1), windows, model, tables, topic.checkpoint)
+    two_days_ago = "2026-01-08T12:00:30Z"
+    other_user = messages(spark, [event(user_id="bo", timestamp=two_days_ago)])
+    sources = topic.deliver(other_user), gateway.deliver(calls(spark, (1, "12:00:45")))
+    streams = start_live_scoring(*sources, windows, model, tables, topic.checkpoint)
     try:
         wait_until(lambda: tables.responses.read().count() == 1)
-        topic.deliver(messages(spark, [event(), event(), at_minute(50)]))
-        wait_until(lambda: windows.read().count() == 30)
-        call(2)
+        topic.deliver(messages(spark, [event(timestamp=two_days_ago)] * 2))
+        wait_until(lambda: windows.read().count() == 20)
+        gateway.deliver(calls(spark, (2, "12:01")))
         wait_until(lambda: tables.responses.read().count() == 2)
     finally:
         for stream in streams:
             stream.processAllAvailable()
             stream.stop()
     seen = tuples(tables.responses.read(), "request_id", "window_start", "txn_count_10m")
-    assert seen == [(1, None, 0), (2, at("12:00"), 2)]
+    assert seen == [(1, None, 0), (2, at("2026-01-08 12:00"), 2)]
+
+
+def test_a_message_that_arrives_after_a_request_never_counts_for_it(spark, small_data_dir, tmp_path):
+    topic, gateway = Inbox(tmp_path / "topic"), Inbox(tmp_path / "calls")
+    tables, model = ScoringTables.in_folder(spark, str(tmp_path)), inputs.production_model(spark, small_data_dir)
+    windows = features.velocity_table(spark, str(tmp_path / "windows"))
+    each_second = F.timestamp_add("SECOND", F.col("msg_offset"), F.col("arrived_at"))
+    deliveries = [(0, 10, [(1, "12:01:06")]), (10, 2, [(2, "12:01:02"), (3, "12:01:10"), (4, "12:00:59")])]
+    for first, count, timed in deliveries:
+        arrivals = messages(spark, [event()] * count, first).withColumn("arrived_at", each_second)
+        sources = topic.deliver(arrivals), gateway.deliver(calls(spark, *timed))
+        run(*start_live_scoring(*sources, windows, model, tables, topic.checkpoint, live=False))
+    assert tuples(tables.responses.read(), "request_id", "txn_count_10m") == [(1, 7), (2, 3), (3, 11), (4, 0)]
+
 
+@pytest.mark.parametrize("requests", ["score_requests", "live_requests"])
+def test_a_replay_of_both_streams_gives_each_request_the_window_of_its_time(spark, data_dir, requests, monkeypatch):
+    def chosen(session, folder, name):
+        return stream_table(session, folder, name.replace("score_requests", requests))
 
-def test_a_replay_of_both_streams_gives_each_request_the_window_of_its_time(spark, data_dir):
     expected = f"""
-        WITH windows AS ({feature_store_sql.MERGED_STORE})
-        SELECT request_id, window_start, coalesce(txn_count_10m, 0)::BIGINT AS txn_count_10m
-        FROM score_requests r ASOF LEFT JOIN windows w ON r.user_id = w.user_id AND received_at >= window_start
-        WHERE request_id IN (SELECT request_id FROM ({scoring_sql.SERVING_FEATURES}))
+        WITH known AS (
+            SELECT request_id, time_bucket(INTERVAL 1 MINUTE, event_ts) AS window_start, true AS live, count(*) AS n
+            FROM {requests} r, ({ingestion_sql.VALID_EVENTS}) e JOIN txn_messages USING (msg_partition, msg_offset)
+            WHERE r.user_id = e.user_id AND arrived_at <= received_at GROUP BY 1, 2
+            UNION ALL
+            SELECT request_id, window_start, false, txn_count_10m
+            FROM {requests} JOIN velocity_store USING (user_id) WHERE window_end <= received_at
+        )
+        SELECT request_id, window_start, coalesce(n, 0) AS txn_count_10m
+        FROM ({scoring_sql.SERVING_FEATURES.replace("score_requests", requests)}) LEFT JOIN known USING (request_id)
+        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY window_start DESC, live DESC) = 1
     """
+    monkeypatch.setattr(scoring, "stream_table", chosen)
     answers = scoring.live_score_stream(spark, data_dir)
     windows_seen = answers.select("request_id", "window_start", "txn_count_10m")
     assert_same_rows(windows_seen.toArrow(), run_sql(expected, data_dir))
     assert all(0 <= row["fraud_probability"] <= 1 for row in records(answers))
+
+
+def test_a_stream_opened_on_an_empty_topic_loses_nothing(spark, tmp_path, inbox):
+    topic, target = FolderTopic(inbox.path), features.velocity_table(spark, str(tmp_path / "table"))
+    opened_first = topic.stream(spark)
+    run(features.start_velocity(opened_first, target, inbox.checkpoint, live=False))
+    topic.publish(messages(spark, [at_minute(minute, user_id=f"user{minute % 7}") for minute in range(50)]))
+    run(features.start_velocity(opened_first, target, inbox.checkpoint, live=False))
+    assert target.read().agg(F.sum("txn_count_10m")).first()[0] == 500
+    assert_same_rows(target.read().toArrow(), rollups.sliding_velocity(valid_events(topic.read(spark))).toArrow())
+
+
+def test_payments_are_published_in_time_order(spark, small_data_dir, inbox):
+    publish_payments(read_table(spark, small_data_dir, "payments").repartition(4), FolderTopic(inbox.path))
+    times = [time for _, time in tuples(valid_events(FolderTopic(inbox.path).read(spark)), "msg_offset", "event_ts")]
+    assert times and times == sorted(times)
+
+
+@pytest.mark.parametrize(("lateness", "counted"), [(None, 40), (60 * MINUTE, 20)])
+def test_a_log_row_two_hours_late_is_counted_or_reported(spark, tmp_path, inbox, caplog, lateness, counted):
+    target = metrics.alert_rate_table(spark, str(tmp_path / "table"))
+    for moment in ("12:00", "10:00"):
+        stream = inbox.deliver(table(spark, schemas.SCORE_LOG, [{"scored_at": at(moment)}]))
+        query = metrics.start_alert_rate(stream, target, inbox.checkpoint, live=lateness is None, lateness=lateness)
+        if lateness is None:
+            wait_until(lambda started=query: started.lastProgress)
+            query.stop()
+        run(query)
+    assert target.read().agg(F.sum("requests")).first()[0] == counted
+    assert ("dropped 20 late" in caplog.text) == (lateness is not None)
+
+
+def test_a_graph_batch_writes_only_the_devices_that_it_touched(spark, tmp_path, inbox, as_if_large):
+    tables = graph.edge_table(spark, str(tmp_path / "edges")), graph.device_table(spark, str(tmp_path / "devices"))
+    identity = local_table(spark, list(enumerate("abca")), "transaction_id bigint, device_info string")
+    for ids in (spark.range(3), spark.range(3, 4)):
+        cards = ids.selectExpr("id AS transaction_id", "id AS card1", "1D AS transaction_amt", "0 AS is_fraud")
+        run(graph.start_graph(inbox.deliver(cards), identity, *tables, inbox.checkpoint, live=False))
+    last_batch = spark.read.parquet(str(max((tmp_path / "devices").glob("batch=*"))))
+    assert tuples(last_batch, "device_info", "device_degree") == [("a", 2)]

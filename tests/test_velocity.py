@@ -5,6 +5,7 @@ import pytest
 from tests.support import at, event, messages, payment, payments, records, table, tuples
 from txnrisk.functions.clock import DAY, HOUR, MICROSECOND, MINUTE
 from txnrisk.operators import baselines, feature_store, rollups, velocity
+from txnrisk.operators.joins import Lookup
 from txnrisk.operators.messages import valid_events
 from txnrisk.sources import schemas
 from txnrisk.sources.tables import local_table
@@ -117,3 +118,20 @@ def test_training_rows_fill_numbers_but_not_text(spark):
     rows = feature_store.training_rows(paid, table(spark, schemas.VELOCITY_STORE, stored), NOW)
     found = tuples(rows, "user_id", "country", "is_fraud", "txn_count_10m", "total_amount_10m")
     assert found == [("ana", None, 0, 4, Decimal(0)), ("bo", None, 0, 0, Decimal(0))]
+
+
+def test_pruning_removes_inactive_users_at_every_size(spark, history, any_size):
+    active = Lookup.of(local_table(spark, [("steady",), ("new",)], "user_id string"), ["user_id"])
+    assert tuples(active.prune(history, "transaction_id"), "user_id") == [("new",)] + [("steady",)] * 19
+    assert active.exclude(history, "transaction_id").count() == history.count() - 20
+
+
+def test_the_backtest_counts_flags_on_labelled_payments(spark):
+    rows = [payment(user, YESTERDAY, 10, is_fraud=0) for user in ("ana", "bo")]
+    rows += [payment("ana", "11:00", 51, is_fraud=1), payment("bo", "11:00", 50, is_fraud=0)]
+    rows += [payment("new", "11:00", 99, is_fraud=1), payment("ana", "11:01", 99)]
+    found = velocity.backtest_flags(payments(spark, rows))
+    assert tuples(found, *found.columns) == [
+        ("amount_spike_flag", 1, 1, 0.2, 1.0, 0.5),
+        ("high_velocity_flag", 2, 1, 0.4, 0.5, 0.5),
+    ]
