@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.arrow import to_lists
 from txnrisk.llm.documents import shares, whole_text, without_ids
 from txnrisk.llm.kneser_ney import longest_grams, order_of, suffixes
-from txnrisk.llm.texts import CHUNK_BYTES, begins_run, chunks, grouped, starts_of
+from txnrisk.llm.texts import CHUNK_BYTES, begins_run, grouped, map_chunks, runs_up_to, starts_of
 from txnrisk.operators.joins import Lookup
 from txnrisk.operators.quantiles import describe
 from txnrisk.sources.workspace import keeps_only_result
@@ -75,21 +75,23 @@ def score(
 
     @F.arrow_udf("binary")
     def compressed(batch: pa.Array) -> pa.Array:
-        return pa.array(map(zstandard.ZstdCompressor(1).compress, batch.cast(pa.binary()).to_pylist()), pa.binary())
+        compress = zstandard.ZstdCompressor(1).compress
+        return map_chunks(lambda chunk: pa.array([compress(text.as_buffer()) for text in chunk], pa.binary()), batch)
 
     def ask(block: pa.Table) -> pa.Table:
-        _, grams, shards, counts = _questions(_unpacked(block), order, n_shards)
+        _, grams, shards, counts = _questions(block, order, n_shards)
         asker = pa.repeat(block["block"][0], len(shards))
         return pa.table({"shard": shards, "asker": asker, "grams": to_lists(grams, counts)})
 
     def total(block: pa.Table, answers: pa.Table) -> pa.Table:
         weights = answers.sort_by("shard")["weights"].combine_chunks().flatten().to_numpy()
-        n_symbols, log_probability = _sum_weights(_unpacked(block), weights, order, n_shards)
+        n_symbols, log_probability = _sum_weights(block, weights, order, n_shards)
         named = block.select(["doc_id", "lang"])
         return named.append_column("n_symbols", [n_symbols]).append_column("log_probability", [log_probability])
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
-    blocks = texts.select(block, "doc_id", "lang", compressed("text").alias("text")).repartition(n_blocks, "block")
+    packed = F.octet_length("text").alias("n_bytes"), compressed("text").alias("text")
+    blocks = texts.select(block, "doc_id", "lang", *packed).repartition(n_blocks, "block")
     questions = blocks.groupBy("block").applyInArrow(ask, "shard bigint, asker bigint, grams array<bigint>")
     shards = model.select((F.col("gram") % _SHARD_PRIME % n_shards).alias("shard"), "gram", "weight")
     answers = (
@@ -105,23 +107,23 @@ def score(
     return totals.withColumn("perplexity", F.exp(-F.col("log_probability") / F.col("n_symbols")))
 
 
-def _unpacked(block: pa.Table) -> pa.Array:
-    decompress = zstandard.ZstdDecompressor().decompress
-    return pa.array((decompress(text.as_py()) for text in block["text"]), pa.large_binary())
-
-
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[begins_run(ordered)]
 
 
-def _grams_by_chunk(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (longest_grams(texts[chunk], order) for chunk in chunks(texts, CHUNK_BYTES // 2))
+def _grams_by_chunk(block: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Only one chunk of a block's texts is unpacked at a time."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for chunk in runs_up_to(block["n_bytes"].to_numpy(), CHUNK_BYTES // 2):
+        yield longest_grams(pa.array(map(decompress, block["text"][chunk].to_pylist()), pa.large_binary()), order)
 
 
-def _questions(texts: pa.Array, order: int, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _questions(block: pa.Table, order: int, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct longest n-grams; those of all orders by shard; the shards; and the count of each."""
-    longest = _distinct(np.concatenate([_distinct(grams) for grams, _ in _grams_by_chunk(texts, order)]))
+    longest = np.zeros(0, np.int64)
+    for found, _ in _grams_by_chunk(block, order):
+        longest = _distinct(np.concatenate([longest, found]))
     grams = _distinct(np.concatenate([endings for _, endings in suffixes(longest, order)]))
     by_shard, shards, counts = grouped(grams % _SHARD_PRIME % n_shards)
     return longest, grams[by_shard], shards, counts
@@ -135,14 +137,14 @@ def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
     return questions.drop_columns("grams").append_column("weights", to_lists(weights, asked.value_lengths().to_numpy()))
 
 
-def _sum_weights(texts: pa.Array, weights: np.ndarray, order: int, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+def _sum_weights(block: pa.Table, weights: np.ndarray, order: int, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Answers carry no keys: the block puts its questions together again, in the same order."""
-    longest, asked, _, _ = _questions(texts, order, n_shards)
+    longest, asked, _, _ = _questions(block, order, n_shards)
     asked_places, longest_places, sums = pd.Index(asked), pd.Index(longest), np.zeros(len(longest))
     for long_enough, endings in suffixes(longest, order):
         sums[long_enough] += weights[asked_places.get_indexer(endings)]
     sizes, totals = [], []
-    for grams, counts in _grams_by_chunk(texts, order):
+    for grams, counts in _grams_by_chunk(block, order):
         sizes.append(counts - 1)
         totals.append(np.add.reduceat(sums[longest_places.get_indexer(grams)], starts_of(counts)))
     return np.concatenate(sizes), np.concatenate(totals)

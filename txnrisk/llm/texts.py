@@ -11,17 +11,30 @@ import xxhash
 CHUNK_BYTES = 2 << 20
 
 _SHARING_BYTES = 32 << 20
+_UNIT_BATCH_BYTES = 64 << 10
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, which bounds the memory of the arrays made from them."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
-    start = 0
-    while start < len(texts):
+    return runs_up_to(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+
+
+def runs_up_to(sizes: np.ndarray, max_bytes: int) -> Iterator[slice]:
+    """Runs of consecutive rows whose sizes stay within a limit; a larger row is a run of its own."""
+    ends, start = np.cumsum(sizes + 1, dtype=np.int64), 0
+    release_memory()
+    while start < len(sizes):
         stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + max_bytes, "right")))
         yield slice(start, stop)
         start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker serves many tasks, and each allocator would otherwise hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_chunks(convert: Callable[[pa.Array], pa.Array], texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> pa.Array:
@@ -120,15 +133,20 @@ def encode_by_units(
     """
     for run in chunks(texts, _SHARING_BYTES):
         parts = [slice(run.start + chunk.start, run.start + chunk.stop) for chunk in chunks(texts[run])]
-        units, first_units = zip(*(_units(texts[part], separable) for part in parts), strict=True)
-        coded = pa.chunked_array(units).dictionary_encode().combine_chunks()
-        known, done = map_chunks(encode, coded.dictionary, CHUNK_BYTES // 8), 0
+        coded, first_units = _coded_units([texts[part] for part in parts], separable)
+        release_memory()
+        known, done = map_chunks(encode, coded.dictionary, _UNIT_BATCH_BYTES), 0
         for part, firsts in zip(parts, first_units, strict=True):
             per_unit = known.take(coded.indices.slice(done, firsts[-1]))
             yield part, pa.ListArray.from_arrays(per_unit.offsets.take(firsts), per_unit.values)
             done += firsts[-1]
 
 
+def _coded_units(parts: list[pa.Array], separable: np.ndarray) -> tuple[pa.DictionaryArray, tuple[np.ndarray, ...]]:
+    units, first_units = zip(*(_units(texts, separable) for texts in parts), strict=True)
+    return pa.chunked_array(units).dictionary_encode().combine_chunks(), first_units
+
+
 def _units(texts: pa.Array, separable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The units of all texts in a row, and the offsets that bound each text's units."""
     data, bounds = text_bytes(texts)
