@@ -7,6 +7,20 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.joins import Lookup
 
+SMALL_BATCH_BYTES = 4 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Pass rows to Python a few megabytes at a time from now on, unless the session has chosen a size itself.
+
+    Spark's default of 10,000 rows is tens of megabytes of documents. Buffers of that size lie outside the
+    executor's heap, and over a long application their remains add up to hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SMALL_BATCH_BYTES))
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as the operators see it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
