@@ -42,22 +42,46 @@ def test_any_ids_decode_as_in_the_library(model, library):
     assert model.decode(pa.array([None, [None], [-1], [32000]], pa.list_(pa.int32()))).to_pylist() == [None] * 4
 
 
-def test_a_unigram_model_with_rewrite_rules_and_no_byte_fallback(tmp_path):
-    draw, proto = random.Random(2), ModelProto()
+def with_rewrite_rules(proto):
     proto.normalizer_spec.ParseFromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec())
     spec = proto.normalizer_spec
     spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = True
+    return proto
+
+
+def compiled_both_ways(proto, folder, user_defined=()):
+    for piece in user_defined:
+        proto.pieces.add(piece=piece, type=ModelProto.SentencePiece.USER_DEFINED)
+    (path := folder / "made_up.model").write_bytes(proto.SerializeToString())
+    return PieceModel.from_file(path), SentencePieceProcessor(model_file=str(path))
+
+
+def test_user_defined_pieces_are_neither_rewritten_nor_merged(tmp_path):
+    proto = with_rewrite_rules(ModelProto.FromString(tokenizer_file(PIECE_MODEL_FILE).read_bytes()))
+    added = ["<turn>", "<turn>>", "n><t", "\n\n", "ﬁne", "▁qq", "zq", "qzq"]
+    model, library = compiled_both_ways(proto, tmp_path, added)
+
+    texts = jumbles([*added, *"<>\n  qzﬁ漢", "turn", "the", "ing", "e\N{COMBINING ACUTE ACCENT}"], 6000)
+    ids = model.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert set(library.piece_to_id(added)) <= set(ids.flatten().to_pylist())
+    assert model.decode(ids).to_pylist() == [library.decode(found) for found in ids.to_pylist()]
+
+
+@pytest.mark.parametrize("user_defined", [(), ("bb", "abb", "bbab", "ﬁb", "漢z")])
+def test_a_unigram_model_with_rewrite_rules_and_no_byte_fallback(tmp_path, user_defined):
+    draw, proto = random.Random(2), with_rewrite_rules(ModelProto())
     proto.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
     for piece in ["▁", "a", "b", "f", "é", "ab", "ba", "aba", "▁a", "▁ab", "b▁a", "fi", "fia", "aé"]:
         proto.pieces.add(piece=piece, score=-draw.uniform(1, 9))
-    (path := tmp_path / "made_up.model").write_bytes(proto.SerializeToString())
-    model, library = PieceModel.from_file(path), SentencePieceProcessor(model_file=str(path))
+    proto.pieces.add(piece="aa", score=-1, type=ModelProto.SentencePiece.UNUSED)
+    model, library = compiled_both_ways(proto, tmp_path, user_defined)
 
     texts = jumbles([*"aabb  \n\tzﬁａ漢\x01", "e\N{COMBINING ACUTE ACCENT}"], 3000)
-    ids, scores = model.encode(pa.array(texts)), [piece.score for piece in proto.pieces]
+    ids = model.encode(pa.array(texts))
     for found, expected in zip(ids.to_pylist(), library.encode(texts), strict=True):
         # Two paths through the same pieces in another order weigh the same, up to rounding.
-        assert sorted(found, key=scores.__getitem__) == sorted(expected, key=scores.__getitem__)
+        assert sorted(found) == sorted(expected)
     assert model.decode(ids).to_pylist() == [library.decode(library.encode(text)) for text in texts]
 
 

@@ -1,21 +1,29 @@
 """The normaliser of a SentencePiece model: its rewrite rules and its handling of spaces."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from txnrisk.llm.transducer import NO_LABEL, Lexicon, code_points
+from txnrisk.llm.texts import starts_of
+from txnrisk.llm.transducer import Lexicon, code_points
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 class Normaliser:
-    """A functional transducer: each input has one output, so composing with it is applying it."""
+    """A functional transducer: each input has one output, so composing with it is applying it.
 
-    def __init__(self, character_map: bytes, trims: bool, adds_prefix: bool, marks_spaces: bool) -> None:
-        rules = dict(_rewrite_rules(character_map))
+    The ``protected`` strings are never rewritten, even by a longer rule that begins with one of them.
+    """
+
+    def __init__(
+        self, character_map: bytes, protected: Iterable[str], trims: bool, adds_prefix: bool, marks_spaces: bool
+    ) -> None:
+        kept = tuple(protected)
+        rules = {source: target for source, target in _rewrite_rules(character_map) if not source.startswith(kept)}
+        rules |= {source: source for source in kept}
         self._rules = Lexicon({source: number for number, source in enumerate(rules)})
         self._replacements = list(rules.values())
         self.trims, self.adds_prefix, self._space = trims, adds_prefix, SPACE_MARK if marks_spaces else " "
@@ -34,17 +42,14 @@ class Normaliser:
 
     def _rewritten(self, texts: pa.Array) -> pa.Array:
         codes, lengths = code_points(texts)
-        spans, rules = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int64)
-        for length, starts, labels in self._rules.compose(codes, lengths):
-            found = labels != NO_LABEL
-            spans[starts[found]], rules[starts[found]] = length, labels[found]
-        results = []
-        for text, end in zip(texts.to_pylist(), np.cumsum(lengths), strict=True):
-            origin, parts, done = end - len(text), [], 0
-            for start in np.flatnonzero(spans[origin:end]):
-                if start >= done:
-                    parts += [text[done:start], self._replacements[rules[origin + start]]]
-                    done = start + spans[origin + start]
+        starts, ends, rules = self._rules.longest_matches(codes, lengths)
+        origins, results = starts_of(lengths), []
+        firsts, lasts = np.searchsorted(starts, [origins, origins + lengths])
+        for text, origin, first, last in zip(texts.to_pylist(), origins, firsts, lasts, strict=True):
+            parts, done = [], 0
+            for match in range(first, last):
+                parts += [text[done : starts[match] - origin], self._replacements[rules[match]]]
+                done = ends[match] - origin
             results.append("".join(parts) + text[done:])
         return pa.array(results, pa.string())
 

@@ -4,6 +4,9 @@ A model is compiled once into a cascade: its normaliser, a lexicon of its pieces
 other characters, and an acceptor that weighs the pieces. For a unigram model a piece weighs its negated
 score; for a BPE model see ``merge_order``. Encoding composes each input with the cascade and takes the
 shortest path, and gives the ids of the ``sentencepiece`` library. Nothing is shuffled.
+
+User-defined pieces pass the normaliser unchanged. A unigram model prefers them to all others, and a BPE
+model takes them leftmost and longest first and never merges them.
 """
 
 from pathlib import Path
@@ -23,6 +26,8 @@ from txnrisk.llm.transducer import Lexicon, code_points, shortest_paths
 
 # In a unigram model, an unknown character scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
+# In a unigram model, a user-defined piece scores this much for each byte after its first.
+_USER_DEFINED_BONUS = 0.1
 # The code points from which UTF-8 needs two, three and four bytes.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
@@ -33,6 +38,7 @@ class PieceModel(NamedTuple):
 
     normaliser: Normaliser
     lexicon: Lexicon
+    user_defined: Lexicon
     merge_order: MergeOrder | None
     costs: np.ndarray
     unknown: int
@@ -41,6 +47,7 @@ class PieceModel(NamedTuple):
     surfaces: pa.Array
     begins_with_space: np.ndarray
     is_control: np.ndarray
+    is_user_defined: np.ndarray
 
     @classmethod
     def from_file(cls, path: str | Path) -> Self:
@@ -54,8 +61,9 @@ class PieceModel(NamedTuple):
         labels, byte_labels, is_bpe = of_kind(kinds.NORMAL), of_kind(kinds.BYTE), spec.model_type == spec.BPE
         if not (is_bpe or spec.model_type == spec.UNIGRAM) or spec.treat_whitespace_as_suffix:
             raise ValueError("Only unigram and BPE models that mark a space before its word can be compiled.")
-        if of_kind(kinds.USER_DEFINED) or of_kind(kinds.UNUSED) or proto.denormalizer_spec.precompiled_charsmap:
-            raise ValueError("User-defined pieces, unused pieces and denormalisation rules cannot be compiled.")
+        user_defined, unused = of_kind(kinds.USER_DEFINED), of_kind(kinds.UNUSED)
+        if (is_bpe and unused) or proto.denormalizer_spec.precompiled_charsmap:
+            raise ValueError("Unused BPE pieces and denormalisation rules cannot be compiled.")
         if is_bpe and not set("".join(labels)) <= labels.keys():
             raise ValueError("Every character of a BPE piece must be a piece itself.")
 
@@ -63,21 +71,26 @@ class PieceModel(NamedTuple):
         byte_ids = [byte_labels[f"<0x{byte:02X}>"] for byte in range(256)] if spec.byte_fallback else []
         costs = np.array([-piece.score for piece in proto.pieces])
         costs[unknown] = costs[list(labels.values())].max() + _UNKNOWN_PENALTY
+        costs[list(user_defined.values())] = [_USER_DEFINED_BONUS * (1 - len(piece.encode())) for piece in user_defined]
         merge_order = MergeOrder(labels, -costs) if is_bpe else None
-        surfaces = {label: piece.replace(SPACE_MARK, " ").encode() for piece, label in labels.items()}
+        usable = {piece: label for piece, label in labels.items() if not is_bpe or merge_order.reachable[label]}
+        spelled = labels | user_defined | unused
+        surfaces = {label: piece.replace(SPACE_MARK, " ").encode() for piece, label in spelled.items()}
         surfaces |= {label: bytes([byte]) for byte, label in enumerate(byte_ids)} | {unknown: spec.unk_surface.encode()}
         spacing = rules.remove_extra_whitespaces, rules.add_dummy_prefix, rules.escape_whitespaces
         return cls(
-            Normaliser(rules.precompiled_charsmap, *spacing),
-            Lexicon({piece: label for piece, label in labels.items() if not is_bpe or merge_order.reachable[label]}),
+            Normaliser(rules.precompiled_charsmap, user_defined, *spacing),
+            Lexicon(usable | user_defined),
+            Lexicon(user_defined),
             merge_order,
             costs,
             unknown,
             np.array(byte_ids, np.int32),
-            _never_in_one_piece(list(labels)),
+            _never_in_one_piece([*labels, *user_defined]),
             pa.array([surfaces.get(label, b"") for label in range(len(costs))], pa.binary()),
             np.array([piece.piece.startswith(SPACE_MARK) for piece in proto.pieces]),
             np.array([piece.type == kinds.CONTROL for piece in proto.pieces]),
+            np.array([piece.type == kinds.USER_DEFINED for piece in proto.pieces]),
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -93,8 +106,8 @@ class PieceModel(NamedTuple):
 
     def _search(self, units: pa.Array) -> pa.ListArray:
         codes, lengths = code_points(units)
-        weigh = self.merge_order.weigh if self.merge_order else lambda _, label: self.costs[label]
-        lasts, labels = shortest_paths(self.lexicon, codes, lengths, self.unknown, weigh)
+        parts = self._cut_at_user_defined(codes, lengths) if self.merge_order else lengths
+        lasts, labels = shortest_paths(self.lexicon, codes, parts, self.unknown, self._weigh)
         widths, fallen_back = np.ones(len(labels), np.int64), (labels == self.unknown) & bool(len(self.byte_ids))
         spelled = codes[lasts[fallen_back]]
         widths[fallen_back] = np.searchsorted(_UTF8_STEPS, spelled, "right") + 1
@@ -103,6 +116,16 @@ class PieceModel(NamedTuple):
         arcs_before = np.searchsorted(lasts, np.insert(np.cumsum(lengths), 0, 0))
         return pa.ListArray.from_arrays(np.insert(np.cumsum(widths), 0, 0)[arcs_before].astype(np.int32), ids)
 
+    def _cut_at_user_defined(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The lengths of the inputs once every user-defined piece is an input of its own."""
+        starts, ends, _ = self.user_defined.longest_matches(codes, lengths)
+        return np.diff(np.sort(np.concatenate([np.cumsum(lengths), starts, ends])), prepend=0)
+
+    def _weigh(self, previous: np.ndarray, label: np.ndarray) -> np.ndarray:
+        if self.merge_order is None:
+            return self.costs[label]
+        return np.where(self.is_user_defined[label], -1, self.merge_order.weigh(previous, label))
+
     def _merge_unknown(self, lists: pa.ListArray) -> pa.ListArray:
         """Without byte fallback, a run of unknown characters is one id."""
         if len(self.byte_ids):

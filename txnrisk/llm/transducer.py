@@ -51,6 +51,21 @@ class Lexicon:
             alive = (states > 0) & (starts + length < input_ends[starts])
             starts, states = starts[alive], states[alive]
 
+    def longest_matches(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts, ends and labels of the entries that are found leftmost and longest first, without overlaps."""
+        ends, matched = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.int32)
+        for length, starts, labels in self.compose(codes, lengths):
+            found = labels != NO_LABEL
+            ends[starts[found]], matched[starts[found]] = starts[found] + length, labels[found]
+        done = 0
+        for start in np.flatnonzero(ends):
+            if start < done:
+                ends[start] = 0
+            else:
+                done = ends[start]
+        starts = np.flatnonzero(ends)
+        return starts, ends[starts], matched[starts]
+
 
 def shortest_paths(
     lexicon: Lexicon,
