@@ -5,20 +5,29 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import SparkSession
 
 from txnrisk.models.binning import Bins
-from txnrisk.session import side_by_side
 from txnrisk.sources.workspace import scratch_folder
 
 
+def _ensemble(spark: SparkSession, forests: Sequence[RandomForestRegressionModel]) -> GBTRegressionModel:
+    """All trees as one model, because saving takes three jobs whatever the size. Only the JVM has this constructor."""
+    gateway, models = spark.sparkContext._gateway, spark._jvm.org.apache.spark.ml.regression
+    found = [tree for forest in forests for tree in forest._java_obj.trees()]
+    trees = gateway.new_array(models.DecisionTreeRegressionModel, len(found))
+    weights = gateway.new_array(gateway.jvm.double, len(found))
+    for number, tree in enumerate(found):
+        trees[number], weights[number] = tree, 1.0
+    return GBTRegressionModel(models.GBTRegressionModel("boosted", trees, weights))
+
+
 def _saved_nodes(spark: SparkSession, forests: Sequence[RandomForestRegressionModel]) -> pd.DataFrame:
     """MLlib shows covers and gains only in a saved model, whose nodes are numbered depth first from 0."""
-    folder, stages = scratch_folder(spark).path, range(len(forests))
-    side_by_side(spark, lambda stage: forests[stage].save(f"{folder}/{stage}"), stages)
-    nodes = spark.read.parquet(*(f"{folder}/{stage}/data" for stage in stages)).selectExpr(
-        "int(split_part(_metadata.file_path, '/', -3)) AS stage",
+    folder = f"{scratch_folder(spark).path}/model"
+    _ensemble(spark, forests).save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
         "treeID AS tree",
         "nodeData.id AS id",
         "nodeData.leftChild AS left",
@@ -29,7 +38,7 @@ def _saved_nodes(spark: SparkSession, forests: Sequence[RandomForestRegressionMo
         "nodeData.impurityStats[0] AS cover",
         "nodeData.gain AS gain",
     )
-    return nodes.toArrow().to_pandas().sort_values(["stage", "tree", "id"], ignore_index=True)
+    return nodes.toArrow().to_pandas().sort_values(["tree", "id"], ignore_index=True)
 
 
 def node_table(
