@@ -152,6 +152,16 @@ def test_alert_rates_survive_a_replay(spark, small_data_dir, tmp_path, inbox):
     assert_same_rows(target.read().toArrow(), service_metrics.alert_rate(log).toArrow())
 
 
+def test_alert_windows_join_calls_of_different_batches_across_midnight(spark, tmp_path, inbox):
+    target = metrics.alert_rate_table(spark, str(tmp_path / "table"))
+    for calls in ({"2026-01-10 00:01": 0.9, "2026-01-10 12:00": 0.9}, {"2026-01-09 23:59": 0.1}):
+        log = table(spark, schemas.SCORE_LOG, [{"scored_at": at(time), "score": calls[time]} for time in calls])
+        run(metrics.start_alert_rate(inbox.deliver(log), target, inbox.checkpoint, live=False))
+    rates = [rate for _, rate in tuples(target.read(), "window_end", "alert_rate_pct")]
+    assert rates == [0] * 8 + [50] * 12 + [100] * 28
+    assert spark.read.parquet(str(max((tmp_path / "table").glob("batch=*")))).count() == 20
+
+
 def test_the_graph_does_not_depend_on_the_order_of_arrival(spark, data_dir, tmp_path, inbox):
     tables = graph.edge_table(spark, str(tmp_path / "edges")), graph.device_table(spark, str(tmp_path / "devices"))
     cards = read_table(spark, data_dir, "card_txns").select("transaction_id", "card1", "transaction_amt", "is_fraud")
@@ -279,7 +289,7 @@ def test_a_log_row_two_hours_late_is_counted_or_reported(spark, tmp_path, inbox,
             query.stop()
         run(query)
     assert target.read().agg(F.sum("requests")).first()[0] == counted
-    assert ("dropped 20 late" in caplog.text) == (lateness is not None)
+    assert ("dropped 1 late" in caplog.text) == (lateness is not None)
 
 
 def test_a_graph_batch_writes_only_the_devices_that_it_touched(spark, tmp_path, inbox, as_if_large):

@@ -13,7 +13,7 @@ from txnrisk.operators.alerts import episodes
 from txnrisk.operators.quantiles import describe
 from txnrisk.operators.ranking import average_precision
 from txnrisk.operators.running import Running, running
-from txnrisk.operators.timeline import sliding_counts
+from txnrisk.operators.timeline import sliding_counts, sliding_sums
 from txnrisk.sources.workspace import materialize
 
 METRIC_WINDOW = 5 * MINUTE
@@ -65,16 +65,21 @@ def traffic_totals(log: DataFrame) -> DataFrame:
     return running(rates, [], ["minute_start"], {f"{name}_total": Running(F.sum, F.col(name)) for name in counters})
 
 
+def traffic_per_step(log: DataFrame) -> DataFrame:
+    """The ``requests`` and ``alerts`` of the 15 seconds from each ``step_start``, for a table or a stream."""
+    steps = log.groupBy(F.window("scored_at", interval_text(METRIC_STEP))).agg(*_traffic())
+    return steps.select(F.col("window.start").alias("step_start"), "requests", "alerts")
+
+
+def alert_rate_from_steps(steps: DataFrame) -> DataFrame:
+    """``alert_rate`` from the rows of ``traffic_per_step``."""
+    windows = sliding_sums(steps, "step_start", METRIC_WINDOW, METRIC_STEP, ["requests", "alerts"])
+    return windows.select("*", _alert_rate())
+
+
 def alert_rate(log: DataFrame) -> DataFrame:
-    """The share of calls that raise an alert, per sliding five minutes, for a table or a stream.
-
-    A table is counted per step first. A stream in update mode allows only one aggregation.
-    """
-    if not log.isStreaming:
-        counts = _per_window(log, {"requests": F.lit(True), "alerts": is_alert(F.col("score"))})
-        return counts.select("*", _alert_rate())
-    windows = log.groupBy(F.window("scored_at", interval_text(METRIC_WINDOW), interval_text(METRIC_STEP)))
-    return windows.agg(*_traffic()).select(F.col("window.end").alias("window_end"), "requests", "alerts", _alert_rate())
+    """The share of calls that raise an alert, per sliding five minutes."""
+    return alert_rate_from_steps(traffic_per_step(log))
 
 
 def score_histogram(log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import from_micros, micros, period_number
+from txnrisk.functions.clock import from_micros, micros, period_number, period_start
 
 
 def time_range(rows: DataFrame, time: str = "event_ts") -> tuple[datetime, datetime]:
@@ -43,12 +43,19 @@ def sliding_counts(
     One row per key and ``window_end`` that holds a row; a window excludes its end. Rows are counted per
     step first, so only those counts are copied into the overlapping windows.
     """
-    per_step = rows.groupBy(*keys, period_number(time, step).alias("_step")).agg(
+    per_step = rows.groupBy(*keys, period_start(time, step).alias("_step")).agg(
         *(F.count_if(condition).alias(name) for name, condition in conditions.items())
     )
-    ends = F.explode(F.sequence(F.col("_step") + 1, F.col("_step") + width // step))
+    return sliding_sums(per_step, "_step", width, step, list(conditions), keys)
+
+
+def sliding_sums(
+    steps: DataFrame, time: str, width: timedelta, step: timedelta, counters: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add up counters that were taken per step, into the windows of ``sliding_counts``."""
+    number = period_number(time, step)
     return (
-        per_step.withColumn("_end", ends)
+        steps.withColumn("_end", F.explode(F.sequence(number + 1, number + width // step)))
         .groupBy(*keys, F.timestamp_micros(F.col("_end") * micros(step)).alias("window_end"))
-        .agg(*(F.sum(name).alias(name) for name in conditions))
+        .agg(*(F.sum(name).alias(name) for name in counters))
     )

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.functions.clock import MINUTE, interval_text
+from txnrisk.functions.clock import MINUTE, interval_text, shift
 from txnrisk.operators.messages import classify, quality_counters
-from txnrisk.operators.service_metrics import METRIC_STEP, alert_rate
+from txnrisk.operators.service_metrics import METRIC_STEP, METRIC_WINDOW, alert_rate_from_steps, traffic_per_step
 from txnrisk.sources.batch_tables import KeyedTable
 from txnrisk.streaming.runner import start
 
@@ -39,9 +39,22 @@ def _within(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame
 def start_alert_rate(
     log: DataFrame, table: KeyedTable, checkpoint: str, live: bool = True, lateness: timedelta | None = None
 ) -> StreamingQuery:
-    """Upsert the five-minute windows whose share of high-risk scores has changed."""
-    rates = alert_rate(_within(log, "scored_at", lateness))
-    return start(rates, lambda batch, _: table.upsert(batch), checkpoint, METRIC_STEP if live else None)
+    """Upsert the five-minute windows whose share of high-risk scores has changed.
+
+    The stream counts each call once, in its 15-second step. The steps are kept in a subfolder of the table,
+    and a batch adds up the windows around those that it changed, reading only their days.
+    """
+    schema = "step_start timestamp, requests bigint, alerts bigint"
+    steps = KeyedTable(table.spark, f"{table.path}/steps", schema, "step_start", key=("step_start",))
+    reach = F.explode(F.array(*(shift("step_start", span) for span in (-METRIC_WINDOW, METRIC_WINDOW))))
+
+    def update_windows(changed: DataFrame, _: str) -> None:
+        steps.upsert(changed)
+        nearby = steps.read(steps.chunks_of(changed.select(reach.alias("step_start"))))
+        table.upsert(alert_rate_from_steps(nearby).join(alert_rate_from_steps(changed), "window_end", "left_semi"))
+
+    counted = traffic_per_step(_within(log, "scored_at", lateness))
+    return start(counted, update_windows, checkpoint, METRIC_STEP if live else None)
 
 
 def start_event_quality(
