@@ -1,8 +1,9 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, event, messages, payment, payments, records, table, tuples
+from tests.support import assert_same_rows, at, event, messages, payment, payments, records, table, tuples
 from txnrisk.functions.clock import DAY, HOUR, MICROSECOND, MINUTE
 from txnrisk.operators import baselines, feature_store, rollups, velocity
 from txnrisk.operators.joins import Lookup
@@ -105,6 +106,18 @@ def test_each_event_lies_in_ten_windows(windows):
     assert tuples(feature_store.latest_windows(windows), "window_start", "total_amount_10m") == [(at("12:05"), 20)]
 
 
+def test_values_seen_on_both_sides_of_an_hour_count_once(spark):
+    rows = [
+        payment("ana", hour + minutes * MINUTE, merchant_cat=f"kind{minutes % 4}", country=f"C{minutes % 3}")
+        for hour in (NOW, at("1969-12-31 23:00"))
+        for minutes in range(-15, 75)
+        if minutes % 7
+    ]
+    events = payments(spark, rows).withColumn("amount", F.col("amount").cast("double"))
+    by_sets = rollups.streaming_velocity(events, exact=True)
+    assert_same_rows(rollups.sliding_velocity(events).toArrow(), by_sets.toArrow())
+
+
 def test_only_closed_windows_keep_the_future_out(spark, windows):
     paid = payments(spark, [payment("ana", "12:00:30"), payment("ana", "12:05")])
     started, closed = feature_store.with_started_window(paid, windows), feature_store.with_closed_window(paid, windows)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import HOUR, MINUTE, interval_text, period_start, utc_date
+from txnrisk.functions.clock import HOUR, MINUTE, interval_text, period_number, period_start, shift, utc_date
 
 VELOCITY_WINDOW = 10 * MINUTE
 VELOCITY_SLIDE = MINUTE
@@ -37,14 +37,17 @@ def hourly_stats(payments: DataFrame) -> DataFrame:
     return stats.select("user_id", F.col("window.start").alias("bucket"), *measures)
 
 
-def _velocity_windows(rows: DataFrame, count: Column, distinct: Callable[[str], Column]) -> DataFrame:
+def _copied_into_windows(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("window", F.window("event_ts", *map(interval_text, (VELOCITY_WINDOW, VELOCITY_SLIDE))))
+
+
+def _velocity_windows(copies: DataFrame, count: Column, distinct: Callable[[str], Column]) -> DataFrame:
     measures = {
         "txn_count_10m": count,
         "total_amount_10m": F.round(F.sum("amount"), 2),
         "unique_merchants_10m": distinct("merchant_cat").cast("bigint"),
         "unique_countries_10m": distinct("country").cast("bigint"),
     }
-    copies = rows.withColumn("window", F.window("event_ts", *map(interval_text, (VELOCITY_WINDOW, VELOCITY_SLIDE))))
     windows = copies.groupBy("user_id", "window").agg(*(measure.alias(name) for name, measure in measures.items()))
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
     return windows.select("user_id", *bounds, *measures)
@@ -54,20 +57,26 @@ def sliding_velocity(events: DataFrame) -> DataFrame:
     """Per user, ten-minute windows that start every minute: count, total, distinct categories and countries.
 
     Events are merged per minute first, so a burst of any size is a few rows from then on. A value is counted
-    only at its first sighting in a window, which turns the distinct counts into plain counts.
+    only at its first sighting in a window, which turns the distinct counts into plain counts. The windows that
+    start in one hour are worked out apart from the others, so no task sees a user's whole history.
     """
     minutes = events.groupBy(
         "user_id", period_start("event_ts", VELOCITY_SLIDE).alias("event_ts"), "merchant_cat", "country"
     ).agg(F.count("*").alias("events"), F.sum("amount").alias("amount"))
+    first_start = shift("event_ts", VELOCITY_SLIDE - VELOCITY_WINDOW)
+    hours = F.sequence(period_number(first_start, HOUR), period_number("event_ts", HOUR))
+    hourly = minutes.withColumn("hour", F.explode(hours)).repartition("user_id", "hour")
     sightings = {
-        f"{name}_last_seen": F.lag("event_ts").over(Window.partitionBy("user_id", name).orderBy("event_ts"))
+        f"{name}_last_seen": F.lag("event_ts").over(Window.partitionBy("user_id", "hour", name).orderBy("event_ts"))
         for name in ("merchant_cat", "country")
     }
 
     def first_sightings(name: str) -> Column:
         return F.count("*") - F.count_if(F.col(f"{name}_last_seen") >= F.col("window.start"))
 
-    return _velocity_windows(minutes.withColumns(sightings), F.sum("events"), first_sightings)
+    starts_in_hour = period_number("window.start", HOUR) == F.col("hour")
+    copies = _copied_into_windows(hourly.withColumns(sightings)).where(starts_in_hour)
+    return _velocity_windows(copies, F.sum("events"), first_sightings)
 
 
 def _set_size(name: str) -> Column:
@@ -85,4 +94,4 @@ def streaming_velocity(events: DataFrame, exact: bool = False) -> DataFrame:
     Distinct values are counted by a sketch, which bounds each window's state at a few kilobytes. With
     ``exact`` the state holds the window's distinct category and country codes themselves.
     """
-    return _velocity_windows(events, F.count("*"), _set_size if exact else _sketch_size)
+    return _velocity_windows(_copied_into_windows(events), F.count("*"), _set_size if exact else _sketch_size)
