@@ -75,8 +75,8 @@ class Slices:
         sliced = self._attach(rows, self._table(rows)).withColumns({SLICE: F.lit(0), _PLACE: F.struct(*order)})
         # A binary search, unrolled into projections so that it stays inside generated code.
         for bit in reversed(range(max(map(len, self.cuts[_CUTS])).bit_length())):
-            passed = F.get(_CUTS, F.col(SLICE) + (2**bit - 1)) <= F.col(_PLACE)
-            sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**bit).otherwise(0))
+            passed = f"get({_CUTS}, {SLICE} + {2**bit - 1}) <= {_PLACE}"
+            sliced = sliced.withColumn(SLICE, F.expr(f"{SLICE} + if({passed}, {2**bit}, 0)"))
         return sliced.withColumn(SLICE_COUNT, F.coalesce(F.array_size(_CUTS), F.lit(0)) + 1).drop(_CUTS, _PLACE)
 
     def _table(self, rows: DataFrame) -> DataFrame:
