@@ -42,6 +42,18 @@ def foreign_package(path, archives, archive_method=zipfile.ZIP_STORED):
     return path
 
 
+def package_of(path, contents):
+    with zipfile.ZipFile(path, "w") as package:
+        for name, content in contents.items():
+            package.writestr(name, content)
+    return path
+
+
+def payloads_and_errors(spark, path):
+    found = records(read_records(read_index(paths(spark, path))), "offset")
+    return [row["payload"] for row in found if not row["error"]], sum(bool(row["error"]) for row in found)
+
+
 def test_pages_make_the_round_trip_with_each_payload_stored_once(spark, tmp_path, any_size):
     htmls = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 300_000), *[prose(1, 50)] * 40]
     rows = [(number, f"http://a.example/{number} é\r\nX: y", html) for number, html in enumerate(htmls)]
@@ -91,3 +103,43 @@ def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
     found = records(read_records(read_index(paths(spark, mixed, deflated, cut, empty))), "path", "offset")
     assert [row["payload"] for row in found] == [b"sound", None, None, b"sound", None, None, None]
     assert all((row["error"] is None) == (row["payload"] is not None) for row in found)
+
+
+def test_a_damaged_index_line_spares_the_lines_after_it(spark, tmp_path):
+    one = record("text/plain", b"sound")
+    place = {"filename": "a.warc", "offset": 0, "length": len(one)}
+    entries = [[], place | {"offset": None}, place | {"offset": 2**70}, place | {"filename": "absent"}]
+    lines = ["junk", *(f"key 2026 {json.dumps(entry)}" for entry in [*entries, place | {"url": "\ud800", "mime": 7}])]
+    path = package_of(tmp_path / "a", {"archive/a.warc": one, "indexes/a.cdxj": "\n".join(lines)})
+    assert payloads_and_errors(spark, path) == ([b"sound"], 5)
+
+
+def test_a_classic_index_is_read_by_its_legend(spark, tmp_path):
+    unlisted, listed = record("text/plain", b"unlisted"), record("text/plain", b"listed")
+    index = f" CDX N b a m S V g\nexample,a)/ 2026 http://a.example/ text/plain {len(listed)} {len(unlisted)} a.warc\n"
+    path = package_of(tmp_path / "a", {"archive/a.warc": unlisted + listed, "indexes/index.cdx": index})
+    assert tuples(read_index(paths(spark, path)), "url", "mime") == [("http://a.example/", "text/plain")]
+    assert payloads_and_errors(spark, path) == ([b"listed"], 0)
+
+
+def test_archives_that_no_index_mentions_are_walked_in_place(spark, tmp_path):
+    payloads = [b"", b"\r\n\r\nWARC/1.0\r\n\r\n", prose(0, 300_000).encode(), *(b"%d" % n for n in range(500))]
+    plain = [record("text/plain", payload) for payload in payloads]
+    contents = {
+        "archive/a.warc": b"".join(plain),
+        "b.warc.gz": b"".join(map(gzip.compress, plain)),
+        "archive/empty.warc": b"",
+    }
+    assert payloads_and_errors(spark, package_of(tmp_path / "a", contents)) == (payloads * 2, 0)
+
+
+def test_a_walk_reports_what_it_cannot_reach(spark, tmp_path):
+    one = record("text/plain", b"sound")
+    contents = {
+        "indexes/index.cdx.gz": b"not compressed",
+        "archive/cut.warc.gz": gzip.compress(one) + gzip.compress(one)[:-9],
+        "archive/cut.warc": one + one[:-6],
+        "archive/junk.warc": one + b"junk",
+        "archive/together.warc.gz": gzip.compress(one + one),
+    }
+    assert payloads_and_errors(spark, package_of(tmp_path / "a", contents)) == ([b"sound"] * 3, 5)

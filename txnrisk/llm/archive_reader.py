@@ -5,10 +5,9 @@ can be filtered like any other. ``read_records`` then reads just those ranges, d
 package of any size is shared among many tasks. Paths are absolute, or URIs that ``pyarrow.fs`` opens.
 """
 
-import json
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, groupby
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from txnrisk.functions.numbers import floor_div
+from txnrisk.llm.archive_index import locate_records
 from txnrisk.llm.warc_records import read_record
-from txnrisk.llm.zip_directory import GZIP_WINDOW, STORED, blocks, data_offset, inflated, members
 from txnrisk.operators.joins import Lookup
 from txnrisk.session import parallelism
 from txnrisk.sources.workspace import materialize
@@ -37,7 +36,6 @@ _HEADER_COLUMNS = {
     "refers_to": "warc-refers-to",
     "url": "warc-target-uri",
 }
-_INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _BASE32_DIGITS, _BASE32_ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _BATCH_ROWS = 10_000
 
@@ -46,8 +44,11 @@ def read_index(packages: DataFrame) -> DataFrame:
     """One row per indexed record of each distinct, non-null ``path``.
 
     The columns are ``path``, the record's ``offset`` and ``length`` in the package, ``url``, ``mime`` and
-    ``error``. Damage to a directory or an index ends that package with a row that has only a path and an
-    error. A file that cannot be opened fails the task.
+    ``error``. Indexes are CDXJ or classic CDX. An archive that no index mentions is walked where it lies, which
+    gives all its records, without a ``mime``.
+
+    A damaged directory, index, index line or archive gives a row with an error and no range, and spares the
+    other parts. A file that cannot be opened fails the task.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,37 +106,7 @@ def _open(path: str) -> pa.NativeFile:
 
 def _index_rows(path: str) -> Iterator[dict]:
     with _open(path) as file:
-        try:
-            yield from (entry | {"path": path} for entry in _index_entries(file))
-        except (ValueError, LookupError, zlib.error) as damage:
-            yield {"path": path, "error": repr(damage)}
-
-
-def _index_entries(file: pa.NativeFile) -> Iterator[dict]:
-    listed = {member.name: member for member in members(file)}
-    archives = {name.removeprefix("archive/"): listed[name] for name in listed if name.startswith("archive/")}
-    starts = {name: data_offset(file, member) for name, member in archives.items()}
-    indexes = [listed[name] for name in listed if name.startswith("indexes/") and name.endswith(_INDEX_SUFFIXES)]
-    if not indexes:
-        raise ValueError("The package has no index.")
-    for index in indexes:
-        content = blocks(file, index)
-        for line in _lines(inflated(content, GZIP_WINDOW) if index.name.endswith(".gz") else content):
-            entry = json.loads(line.split(b" ", 2)[2])
-            name, offset, length, error = entry["filename"], int(entry["offset"]), int(entry["length"]), None
-            if archives[name].method != STORED:
-                error = f"{name} is compressed as a whole, so its records have no range."
-            elif not 0 <= offset <= offset + length <= archives[name].size:
-                error = f"The range lies outside {name}."
-            yield entry | {"offset": starts[name] + offset, "length": length, "error": error}
-
-
-def _lines(content: Iterable[bytes]) -> Iterator[bytes]:
-    """The lines of an index, without blank ones and those that describe the index itself."""
-    rest = b""
-    for block in chain(content, [b"\n"]):
-        *lines, rest = (rest + block).split(b"\n")
-        yield from (line for line in lines if line.strip() and not line.startswith(b"!"))
+        yield from (entry | {"path": path} for entry in locate_records(file))
 
 
 def _adjacent(entries: Iterator[dict]) -> list[list[dict]]:

@@ -3,13 +3,18 @@
 import base64
 import gzip
 import hashlib
-from collections.abc import Mapping
+import zlib
+from collections.abc import Iterator, Mapping
+from io import BufferedReader
+
+from txnrisk.llm.zip_directory import GZIP_WINDOW
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BREAK, _BLANK_LINE = b"\r\n", b"\r\n\r\n"
 _GZIP_SIGNATURE = b"\x1f\x8b"
 _GZIP_LEVEL = 3
+_MAX_HEAD_BYTES = 1 << 20
 
 
 def labelled_digest(content: bytes) -> str:
@@ -35,9 +40,8 @@ def read_record(stored: bytes) -> tuple[dict[str, str], bytes]:
     The payload of an HTTP message is its body, freed of chunk framing. Any other block is its own payload.
     """
     head, _, rest = (gzip.decompress(stored) if stored.startswith(_GZIP_SIGNATURE) else stored).partition(_BLANK_LINE)
-    headers = _fields(head)
-    size = int(headers.get("content-length", -1))
-    if not head.startswith(b"WARC/") or not 0 <= size <= len(rest):
+    headers, size = _record_head(head)
+    if size > len(rest):
         raise ValueError("The range holds no complete WARC record.")
     if not headers.get("content-type", "").startswith("application/http"):
         return headers, rest[:size]
@@ -46,6 +50,48 @@ def read_record(stored: bytes) -> tuple[dict[str, str], bytes]:
     return headers, _unchunked(body) if is_chunked else body
 
 
+def walk_records(archive: BufferedReader) -> Iterator[tuple[int, dict[str, str]]]:
+    """The stored length and the headers of each record in turn, in bounded memory. Damage raises an error."""
+    while opening := archive.peek():
+        yield _pass_compressed(archive) if opening[0] == _GZIP_SIGNATURE[0] else _pass_plain(archive)
+
+
+def _pass_compressed(archive: BufferedReader) -> tuple[int, dict[str, str]]:
+    stream, opening, stored_bytes, full_bytes = zlib.decompressobj(GZIP_WINDOW), b"", 0, 0
+    while not stream.eof:
+        if not (pending := archive.peek()):
+            raise ValueError("The last record is cut off.")
+        block = stream.decompress(pending)
+        stored_bytes += len(archive.read(len(pending) - len(stream.unused_data)))
+        opening += block[: _MAX_HEAD_BYTES - len(opening)]
+        full_bytes += len(block)
+    head = opening.partition(_BLANK_LINE)[0]
+    headers, size = _record_head(head)
+    if full_bytes > len(head) + size + 2 * len(_BLANK_LINE):
+        raise ValueError("Several records are compressed together, so they have no range.")
+    return stored_bytes, headers
+
+
+def _pass_plain(archive: BufferedReader) -> tuple[int, dict[str, str]]:
+    head = b""
+    while not head.endswith(_BLANK_LINE) and (line := archive.readline(_MAX_HEAD_BYTES - len(head))):
+        head += line
+    headers, size = _record_head(head.removesuffix(_BLANK_LINE))
+    passed, end = len(head), len(head) + size + len(_BLANK_LINE)
+    while block := archive.read(min(end - passed, _MAX_HEAD_BYTES)):
+        passed += len(block)
+    return passed, headers
+
+
+def _record_head(head: bytes) -> tuple[dict[str, str], int]:
+    """A record's headers and the size of its block."""
+    headers = _fields(head)
+    size = int(headers.get("content-length", -1))
+    if not head.startswith(b"WARC/") or size < 0:
+        raise ValueError("No WARC record begins here.")
+    return headers, size
+
+
 def _fields(head: bytes) -> dict[str, str]:
     unfolded = head.replace(b"\r\n ", b" ").replace(b"\r\n\t", b" ").decode(errors="replace")
     pairs = (line.partition(":") for line in unfolded.split("\r\n")[1:])
