@@ -83,6 +83,12 @@ def test_junk_goes_while_clean_rows_and_their_columns_stay(spark, model):
     assert (kept.columns, tuples(kept, "doc_id")) == (docs.columns, [(one,) for one in [None, *range(10), 11, 11]])
 
 
+def test_rows_with_a_null_or_shared_id_each_get_their_own_verdict(spark, model, any_size):
+    clean, junk = [prose(seed, 50) for seed in range(200, 212)], "QZX### 0xFF WWW!! " * 9
+    docs = documents(spark, [*clean, junk, junk], ids=[None, *range(11), None, 3], langs=[None] * 14)
+    assert sorted(row["text"] for row in records(keep_fluent(docs, model))) == sorted(clean)
+
+
 def test_empty_tables(spark, model):
     assert classify(documents(spark, []), model).count() == 0
     scores = records(score(documents(spark, ["some text", None]), train(documents(spark, []))))

@@ -11,11 +11,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.arrow import to_lists
-from txnrisk.llm.documents import shares, whole_text, without_ids
+from txnrisk.llm.documents import shares, whole_text
 from txnrisk.llm.kneser_ney import longest_grams, order_of, suffixes
 from txnrisk.llm.texts import CHUNK_BYTES, begins_run, grouped, map_chunks, runs_up_to, starts_of
 from txnrisk.operators.joins import Lookup
@@ -36,9 +36,17 @@ def keep_fluent(
 ) -> DataFrame:
     """The documents that ``classify`` keeps, with their columns unchanged.
 
-    Rows that share a ``doc_id`` go if one of them is rejected, and rows without one stay.
+    Every row is judged by its own text and language, even if its ``doc_id`` is null or repeated.
     """
-    return without_ids(docs, classify(docs, model, quantile, tolerance).where(~F.col("kept")))
+
+    # Structs are equal even where their fields are null.
+    def identity(text_hash: Column) -> Column:
+        return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", text_hash).alias("identity")
+
+    verdicts = classify(docs, model, quantile, tolerance)
+    rejected = Lookup.of(verdicts.where(~F.col("kept")).select(identity(F.col("text_hash"))).distinct(), ["identity"])
+    rows = docs.select(identity(_text_hash()), F.struct("*").alias("row"))
+    return rejected.exclude(rows, spread_by="identity").select("row.*")
 
 
 @keeps_only_result
@@ -64,7 +72,8 @@ def score(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``lang``, ``n_symbols``, ``log_probability`` and ``perplexity`` per symbol.
 
-    The symbols are the bytes of the whole ``text`` and its end, so a null or empty text has one.
+    The symbols are the bytes of the whole ``text`` and its end, so a null or empty text has one. The column
+    ``text_hash`` tells apart rows that share an id.
     """
     spark = docs.sparkSession
     n_grams, order = model.agg(F.count("*"), F.max(order_of(F.col("gram")))).first()
@@ -86,12 +95,12 @@ def score(
     def total(block: pa.Table, answers: pa.Table) -> pa.Table:
         weights = answers.sort_by("shard")["weights"].combine_chunks().flatten().to_numpy()
         n_symbols, log_probability = _sum_weights(block, weights, order, n_shards)
-        named = block.select(["doc_id", "lang"])
+        named = block.select(["doc_id", "lang", "text_hash"])
         return named.append_column("n_symbols", [n_symbols]).append_column("log_probability", [log_probability])
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
     packed = F.octet_length("text").alias("n_bytes"), compressed("text").alias("text")
-    blocks = texts.select(block, "doc_id", "lang", *packed).repartition(n_blocks, "block")
+    blocks = texts.select(block, "doc_id", "lang", _text_hash(), *packed).repartition(n_blocks, "block")
     questions = blocks.groupBy("block").applyInArrow(ask, "shard bigint, asker bigint, grams array<bigint>")
     shards = model.select((F.col("gram") % _SHARD_PRIME % n_shards).alias("shard"), "gram", "weight")
     answers = (
@@ -102,11 +111,15 @@ def score(
     totals = (
         blocks.groupBy("block")
         .cogroup(answers.repartition(n_blocks, "asker").groupBy("asker"))
-        .applyInArrow(total, "doc_id bigint, lang string, n_symbols bigint, log_probability double")
+        .applyInArrow(total, "doc_id bigint, lang string, text_hash bigint, n_symbols bigint, log_probability double")
     )
     return totals.withColumn("perplexity", F.exp(-F.col("log_probability") / F.col("n_symbols")))
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text("text")).alias("text_hash")
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[begins_run(ordered)]

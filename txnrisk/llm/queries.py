@@ -47,7 +47,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the trusted ones, and whether its language's limit keeps it."""
     docs = _documents(spark, data_dir)
-    return perplexity.classify(docs, trusted_model(docs, read_table(spark, data_dir, "labels")))
+    return perplexity.classify(docs, trusted_model(docs, read_table(spark, data_dir, "labels"))).drop("text_hash")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
