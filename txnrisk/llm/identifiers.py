@@ -1,11 +1,12 @@
-"""Personal identifiers that can be told by their form.
+"""Personal identifiers that can be told by their form, or that are given by name.
 
 Matches are leftmost and do not overlap within a kind. One that fails its check is dropped, and no shorter
 match is tried in its place. The quantifiers are possessive and a match never starts in the middle of a
 run that has failed already, so a search takes linear time and no stack, however long the text.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -43,6 +44,10 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
+def _plain_words(text: Column) -> Column:
+    return F.lower(F.regexp_replace(text, r"(?U)\s+", " "))
+
+
 def _is_ip(text: Column) -> Column:
     return F.forall(F.split(text, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
@@ -68,6 +73,18 @@ KINDS = (
 )
 
 
+def named(name: str, phrases: Iterable[str]) -> Kind:
+    """A kind whose entities are listed, such as people or diagnoses.
+
+    A phrase matches as whole words, in any case and with any white space between them; the longest wins.
+    """
+    spellings = {r"\s++".join(map(re.escape, phrase.split())) for phrase in phrases} - {""}
+    if not spellings:
+        raise ValueError("At least one phrase must hold a word.")
+    choices, in_word = "|".join(sorted(spellings, key=lambda one: (-len(one), one))), r"[\p{L}\p{M}\p{N}]"
+    return Kind(name, f"(?iU)(?<!{in_word})(?:{choices})(?!{in_word})", canonical=_plain_words)
+
+
 def holds_identifier(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
     """Whether a text has a match of some kind that passes its check."""
     return reduce(or_, (F.coalesce(F.exists(kind.matches(text), kind.check), F.lit(False)) for kind in kinds))
