@@ -93,6 +93,13 @@ def test_a_late_event_counts_only_in_open_windows_after_a_restart(spark, tmp_pat
     assert query.lastProgress.stateOperators[0].numRowsTotal == 15
 
 
+def test_a_small_batch_of_windows_is_stored_as_one_file(spark, tmp_path, inbox):
+    target = features.velocity_table(spark, str(tmp_path / "windows"))
+    stream = inbox.deliver(messages(spark, [at_minute(30, user_id=f"user {number}") for number in range(40)]))
+    run(features.start_velocity(stream, target, inbox.checkpoint, live=False))
+    assert (target.read().count(), len(target.read().inputFiles())) == (400, 1)
+
+
 def test_a_batch_without_valid_events_writes_nothing(spark, tmp_path, inbox):
     target = features.velocity_table(spark, str(tmp_path / "table"))
     run(features.start_velocity(inbox.deliver(messages(spark, [None])), target, inbox.checkpoint, live=False))

@@ -9,7 +9,8 @@ SMALL_FILE_BYTES = 256 * 1024 * 1024
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Asking for the class by its whole name takes one call into the JVM instead of one per package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
