@@ -120,6 +120,16 @@ def test_nine_in_ten_close_neighbours_of_unstructured_points_are_the_nearest(spa
     assert np.mean([row["distance"] <= fifth[row["id"]] + 1e-9 for row in found]) >= 0.9
 
 
+@pytest.mark.parametrize(("total", "width", "is_exact"), [(4000, 12, False), (520, 300, True)])
+def test_nine_in_ten_are_the_nearest_where_the_first_trees_fall_short(spark, total, width, is_exact):
+    vectors = np.random.default_rng(2).normal(size=(total, width)).astype(np.float32)
+    fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors.astype(float)]
+    found = records(close_neighbours(points(spark, vectors), 5, block_rows=64))
+    recall = np.mean([row["distance"] <= fifth[row["id"]] + 1e-9 for row in found])
+    assert len({(row["id"], row["neighbour_id"]) for row in found}) == len(found) == 5 * total
+    assert recall >= 0.9 and (recall == 1) == is_exact
+
+
 @pytest.mark.parametrize("total", [500, 4000])
 def test_comparisons_per_point_do_not_grow_with_the_points(spark, monkeypatch, total):
     def block_sizes(block, _candidates, _count):
