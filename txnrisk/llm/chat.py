@@ -33,7 +33,8 @@ def format_conversations(
 
     The loss spans hold the texts of the trained roles, in code points from 0 with the end excluded. A
     conversation beyond either limit goes on in further rows with greater ``part``, cut between turns, so
-    that no task has to hold it whole.
+    that no task has to hold it whole. The parts concatenate to exactly the uncut text, so one may begin
+    inside a message; its ``continued_role`` is then that message's role, and otherwise null.
 
     A null role or text is empty. Null turns come first, equal turns go by role and then by text, and
     repeated rows are repeated turns. The rows without a ``conv_id`` form one conversation.
@@ -41,25 +42,51 @@ def format_conversations(
     order = ["turn", "role", "text"]
     rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
     totals = {"chars": Running(F.sum, F.length("text")), "turns": Running(F.sum, F.lit(1))}
-    preceded = running(rows, ["conv_id"], order, totals, include_current=False)
-    part = floor_div(F.col("chars"), max_part_chars) + floor_div(F.col("turns"), max_part_turns)
-    parts = preceded.groupBy("conv_id", F.coalesce(part, F.lit(0)).alias("part"))
-    framed = parts.agg(_framed(_merged(F.sort_array(F.collect_list(F.struct(*order))))).alias("turns"))
+    previous = {"previous": Running(F.max, F.struct(*order))}
+    preceded = running(rows, ["conv_id"], order, totals | previous, include_current=False)
+
+    def part_after(chars: Column, count: Column) -> Column:
+        return F.coalesce(floor_div(chars, max_part_chars) + floor_div(count, max_part_turns), F.lit(0))
+
+    own = part_after(F.col("chars"), F.col("turns"))
+    earlier = part_after(F.col("chars") - F.length("previous.text"), F.col("turns") - 1)
+    continues = (own != earlier) & (F.col("previous.role") == F.col("role"))
+    # A turn that carries a message across a cut also tells the part before to leave that message open.
+    told = F.explode(F.when(continues, F.array(own, earlier)).otherwise(F.array(own)))
+    is_own = F.col("part") == own
+    grouped = preceded.withColumn("part", told).groupBy("conv_id", "part")
+    parts = grouped.agg(
+        _merged(F.sort_array(F.collect_list(F.when(is_own, F.struct(*order))))).alias("messages"),
+        F.max(F.when(is_own & continues, F.col("role"))).alias("continued_role"),
+        F.bool_or(~is_own).alias("ends_open"),
+    )
+    begins_open = F.col("continued_role").isNotNull()
+    framed = parts.withColumn("turns", _framed(F.col("messages"), begins_open, F.col("ends_open")))
     text = F.array_join(F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], turn["tail"])), "")
     spans = _loss_spans(F.col("turns"), trained_roles)
-    return framed.select("conv_id", "part", text.alias("text"), spans.alias("loss_spans"))
+    return framed.select("conv_id", "part", text.alias("text"), spans.alias("loss_spans"), "continued_role")
 
 
-def read_turns(text: Column) -> Column:
-    """The turns of a formatted text, as an array of ``role`` and ``text``."""
+def read_turns(text: Column, continued_role: Column | None = None) -> Column:
+    """The turns of a formatted text, as an array of ``role`` and ``text``.
 
-    def turns_of(lines: Column) -> Column:
+    A part that begins inside a message does not name its role, which is null unless ``continued_role`` gives it.
+    """
+
+    def turns_of(role: Column, bodies: Column) -> Column:
+        texts = _split(bodies, SEPARATOR)
+        return F.transform(texts, lambda body: F.struct(role.alias("role"), unescape(body).alias("text")))
+
+    def opened(lines: Column) -> Column:
         role = unescape(F.replace(F.substr(lines[0], F.lit(len(START) + 1)), F.lit(LINE_BREAK), F.lit("\n")))
-        bodies = _split(lines[1], SEPARATOR)
-        return F.transform(bodies, lambda body: F.struct(role.alias("role"), unescape(body).alias("text")))
+        return turns_of(role, lines[1])
 
-    messages = F.filter(_split(text, END), lambda message: message != "")
-    return F.flatten(F.transform(F.transform(messages, lambda message: F.split(message, "\n", 2)), turns_of))
+    def read(message: Column) -> Column:
+        continued = turns_of(F.lit(continued_role).cast("string"), F.substr(message, F.lit(len(SEPARATOR) + 1)))
+        whole = F.transform(F.array(F.split(message, "\n", 2)), opened)[0]
+        return F.when(message.startswith(SEPARATOR), continued).otherwise(whole)
+
+    return F.flatten(F.transform(F.filter(_split(text, END), lambda message: message != ""), read))
 
 
 def trained_text(text: Column, loss_spans: Column) -> Column:
@@ -93,18 +120,23 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _framed(messages: Column) -> Column:
-    """Each turn's ``role`` and escaped ``body``, with the markers of its ``head`` and ``tail``."""
+def _framed(messages: Column, begins_open: Column, ends_open: Column) -> Column:
+    """Each turn's ``role`` and escaped ``body``, with the markers of its ``head`` and ``tail``.
+
+    With ``begins_open`` an earlier part starts the first message; with ``ends_open`` a later one ends the last.
+    """
 
-    def frame_message(message: Column) -> Column:
+    def frame_message(message: Column, number: Column) -> Column:
+        starts, ends = ~begins_open | (number > 0), ~ends_open | (number < F.size(messages) - 1)
         role_line = F.replace(escape(message["role"]), F.lit("\n"), F.lit(LINE_BREAK))
+        opening = F.concat(F.lit(START), role_line, F.lit("\n"))
 
         def frame(text: Column, place: Column) -> Column:
             return F.struct(
                 message["role"].alias("role"),
-                F.when(place == 0, F.concat(F.lit(START), role_line, F.lit("\n"))).otherwise(SEPARATOR).alias("head"),
+                F.when(starts & (place == 0), opening).otherwise(SEPARATOR).alias("head"),
                 escape(text).alias("body"),
-                F.when(place == F.size(message["texts"]) - 1, END).otherwise("").alias("tail"),
+                F.when(ends & (place == F.size(message["texts"]) - 1), END).otherwise("").alias("tail"),
             )
 
         return F.transform(message["texts"], frame)
