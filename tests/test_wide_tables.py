@@ -3,7 +3,7 @@ import json
 import numpy as np
 import pytest
 
-from tests.support import records, run_sql, tuples
+from tests.support import records, run_sql, session_conf, tuples
 from txnrisk.jobs.cards import prepare_dataset, read_card_files, with_completeness
 from txnrisk.models.card_features import CARD_FEATURES, CardPreparation, feature_matrix
 from txnrisk.operators import profiling
@@ -125,3 +125,14 @@ def test_approximate_quartiles_of_the_card_tables(spark, odd_data_dir):
 def test_approximate_quartiles_of_far_more_values_than_the_sketch_holds(spark):
     (row,) = records(profiling.approximate_profile(WideTable(spark.range(500_000).toDF("transaction_id"))))
     assert_quartiles_are_close(row, np.arange(500_000))
+
+
+def test_a_wide_join_has_as_many_tasks_as_its_cells_need(spark):
+    cells = (f"id + {number} AS v{number}" for number in range(98))
+    main = spark.range(600, numPartitions=1).selectExpr("nullif(id DIV 2, 7) AS transaction_id", *cells)
+    extra = spark.range(200, 400).selectExpr("id AS transaction_id", "string(id) AS device_info")
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    with session_conf(spark, {"spark.txnrisk.maxTaskCells": str(600 * 100 // tasks)}):
+        joined = WideTable(main, extra).joined()
+    assert joined.rdd.getNumPartitions() >= tasks
+    assert records(joined, "v0") == records(main.join(extra, "transaction_id", "left"), "v0")
