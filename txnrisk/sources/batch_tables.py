@@ -9,6 +9,7 @@ nor writes list the table's folder. A table has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -75,7 +76,8 @@ class AppendTable:
 
     def chunks_of(self, rows: DataFrame) -> list[str]:
         """The chunks in which these rows would be stored."""
-        return [chunk for (chunk,) in rows.select(self._chunk()).distinct().collect()]
+        chunks = rows.select(self._chunk().alias(_CHUNK)).distinct()
+        return [chunk for (chunk,) in chunks.select(F.col(_CHUNK).cast("string")).collect()]
 
     def chunks_from(self, first: str) -> list[str]:
         """The stored chunks whose names do not sort before ``first``."""
@@ -115,7 +117,8 @@ class AppendTable:
         return _Manifest(version, [_Batch(*batch) for batch in stored["batches"]], stored["labels"])
 
     def _chunk(self) -> Column:
-        return self.chunk_of(self.chunk_column).cast("string")
+        """In its own type: dates sort much faster than their names, which all begin alike."""
+        return self.chunk_of(self.chunk_column)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
@@ -190,6 +193,15 @@ class KeyedTable(AppendTable):
         rows = self._scan(batches[:1], chunks).drop(_BATCH, _CHUNK)
         if len(batches) > 1:
             # The oldest batch is usually by far the largest, so it is filtered and not sorted.
-            changes = self._merge(batches[1:], chunks)
-            rows = changes.unionByName(rows.join(changes.select(*self.key), list(self.key), "left_anti"))
+            changed = self._scan(batches[1:], chunks).select(*self.key)
+            rows = self._newest(batches[1:], chunks).unionByName(rows.join(changed, list(self.key), "left_anti"))
         return rows.where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+
+    def _newest(self, batches: list[_Batch], chunks: Chunks) -> DataFrame:
+        """Where the key decides the chunk, a chunk that only one batch holds is read without being merged."""
+        holders = Counter(chunk for batch in batches for chunk in batch.chunks)
+        wanted = set(holders if chunks is None else map(str, chunks))
+        alone = {chunk for chunk in wanted if holders[chunk] == 1}
+        if not alone or self.chunk_column not in self.key:
+            return self._merge(batches, chunks)
+        return super()._merge(batches, sorted(alone)).unionByName(self._merge(batches, sorted(wanted - alone)))

@@ -1,25 +1,33 @@
 """Repairing the velocity store by sending stored payments through the topic again."""
 
-from itertools import pairwise
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import MICROSECOND
+from txnrisk.functions.clock import EPOCH, micros
+from txnrisk.functions.numbers import floor_div
 from txnrisk.operators.messages import to_messages
 from txnrisk.operators.timeline import time_range
 from txnrisk.sources.topics import FolderTopic, KafkaTopic
+from txnrisk.sources.workspace import materialize, scratch_scope
 from txnrisk.streaming.features import WindowTarget, start_velocity
 from txnrisk.streaming.runner import run
 
 REPLAY_STEPS = 3
 
+# All windows of a step stay in the executors' memory until its end, so a longer history takes more steps.
+_STEP_PAYMENTS_PER_CORE = 400_000
+# With so many windows in one row of state, a payment changes at most two rows instead of ten.
+_BUNDLE = 10
+
 
 def publish_payments(payments: DataFrame, topic: FolderTopic | KafkaTopic) -> None:
     """Publish payments oldest first, so that each user's messages are in the order of their events."""
     topic.publish(to_messages(payments.orderBy("event_ts", "transaction_id")))
 
 
+@scratch_scope()
 def replay_history(
     payments: DataFrame,
     topic: FolderTopic | KafkaTopic,
@@ -32,9 +40,16 @@ def replay_history(
 
     A stretch is published only when the one before has been consumed, so no event is ever behind the
     stream's watermark, whichever partition it lies in. The stream must not limit the size of its batches.
+    There are at least ``steps`` stretches, of equal length.
     """
     oldest, newest = time_range(payments)
-    cuts = [*(oldest + (newest - oldest) * step // steps for step in range(steps)), newest + MICROSECOND]
-    for start, end in pairwise(cuts):
-        publish_payments(payments.where((F.col("event_ts") >= start) & (F.col("event_ts") < end)), topic)
-        run(start_velocity(messages, target, checkpoint, live=False, close_windows=True, exact=True))
+    cores = payments.sparkSession.sparkContext.defaultParallelism
+    steps = max(steps, math.ceil(payments.count() / (_STEP_PAYMENTS_PER_CORE * cores)))
+    elapsed = F.unix_micros("event_ts") - micros(oldest - EPOCH)
+    numbered = payments.withColumn("_step", floor_div(elapsed, micros(newest - oldest) // steps + 1))
+    if steps > REPLAY_STEPS:
+        # Stored in this order, each step skips the rows of the others instead of reading the whole history.
+        numbered = materialize(numbered.sortWithinPartitions("_step"))
+    for step in range(steps):
+        publish_payments(numbered.where(F.col("_step") == step).drop("_step"), topic)
+        run(start_velocity(messages, target, checkpoint, live=False, close_windows=True, exact=True, bundle=_BUNDLE))
